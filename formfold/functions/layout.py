@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from formfold.functions.values import layout_amount, strict_int
 
 CELL_SEP = r" \| "
+WS_EDGES = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
 LINE_SEP = "\n"
 
 
@@ -31,7 +32,8 @@ class Field:
 
 
 def trim_ws(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (Unicode white space included)."""
+    return F.regexp_replace(text, WS_EDGES, "")
 
 
 def cells(line: Column) -> Column:

@@ -37,4 +37,4 @@ def round_money(value: Column, places: int = 2) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Non-null text that is empty after trimming white space."""
-    return text.isNotNull() & text.rlike(r"^\s*$")
+    return text.isNotNull() & text.rlike(r"(?U)^[\s\x{1C}-\x{1F}]*\z")
