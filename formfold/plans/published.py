@@ -487,7 +487,7 @@ SELECT * FROM (
       CASE WHEN miles_in IS NOT NULL AND miles_out IS NOT NULL AND miles_out < miles_in
            THEN 'odometer_backwards' END,
       CASE WHEN total_charges IS NULL THEN 'total_charges_missing' END,
-      CASE WHEN total_due IS NULL THEN 'total_due_missing' END], x -> x IS NOT NULL) AS failed_rules
+      CASE WHEN total_due IS NULL THEN 'total_due_missing' END], lambda x: x IS NOT NULL) AS failed_rules
   FROM repair_orders)
 WHERE len(failed_rules) > 0
 """
