@@ -17,7 +17,7 @@ from formfold.operators import (backends, chunking, duplicates, elements, envelo
 from formfold.plans.pipeline import TABLE_DESCRIPTIONS
 from formfold.presets import INVOICES, REPAIR_ORDER_INSTRUCTIONS, REPAIR_ORDERS
 from formfold.session import new_run_dir
-from formfold.sources.tables import Tables, refresh_table
+from formfold.sources.tables import Tables, refresh_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -34,16 +34,16 @@ def parse_documents(spark, tables_dir, output_dir=None):
     """Parse every readable file into layout elements; store the parsed table (one row
     per file, unreadable files as error rows) and return its elements."""
     stored = refresh_table(parsing.parse_documents(_t(spark, tables_dir).doc_files),
-                           f"{_out(spark, output_dir, 'parse')}/parsed_documents",
-                           description=TABLE_DESCRIPTIONS["parsed_documents"])
+                           table_path(_out(spark, output_dir, "parse"), "parsed_docs"),
+                           description=TABLE_DESCRIPTIONS["parsed_docs"])
     return parsing.parsed_elements(stored)
 
 
 def quarantine_unreadable_files(spark, tables_dir, output_dir=None):
     """Store the parsed table with its error rows and list the unreadable files."""
     stored = refresh_table(parsing.parse_documents(_t(spark, tables_dir).doc_files),
-                           f"{_out(spark, output_dir, 'parse')}/parsed_documents",
-                           description=TABLE_DESCRIPTIONS["parsed_documents"])
+                           table_path(_out(spark, output_dir, "parse"), "parsed_docs"),
+                           description=TABLE_DESCRIPTIONS["parsed_docs"])
     return parsing.quarantined(stored)
 
 
@@ -82,8 +82,8 @@ def element_type_profile(spark, tables_dir):
 def chunk_repair_orders(spark, tables_dir, output_dir=None):
     """Chunk every parsed file by order marker; replace the chunk table and return it."""
     chunks = chunking.chunk_records(_t(spark, tables_dir).parsed_docs, REPAIR_ORDERS.marker)
-    return refresh_table(chunks, f"{_out(spark, output_dir, 'chunks')}/record_chunks",
-                         description=TABLE_DESCRIPTIONS["record_chunks"])
+    return refresh_table(chunks, table_path(_out(spark, output_dir, "chunks"), "ro_chunks"),
+                         description=TABLE_DESCRIPTIONS["ro_chunks"])
 
 
 def chunk_invoices(spark, tables_dir):
@@ -116,8 +116,8 @@ def extract_order_headers(spark, tables_dir, output_dir=None):
     """Store one envelope per chunk (failures kept), then read its header fields."""
     stored = refresh_table(
         extraction.extract_envelopes(_t(spark, tables_dir).ro_chunks, REPAIR_ORDERS),
-        f"{_out(spark, output_dir, 'extract')}/extractions",
-        description=TABLE_DESCRIPTIONS["extractions"])
+        table_path(_out(spark, output_dir, "extract"), "ro_extractions"),
+        description=TABLE_DESCRIPTIONS["ro_extractions"])
     return envelopes.envelope_headers(stored)
 
 
@@ -161,7 +161,7 @@ def envelope_field_coverage(spark, tables_dir):
 
 def _flatten(spark, tables_dir, output_dir, table, flatten):
     out = _out(spark, output_dir, "publish")
-    return refresh_table(flatten(_t(spark, tables_dir).ro_extractions), f"{out}/{table}",
+    return refresh_table(flatten(_t(spark, tables_dir).ro_extractions), table_path(out, table),
                          description=TABLE_DESCRIPTIONS[table])
 
 

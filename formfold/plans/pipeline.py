@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from formfold.operators import chunking, envelopes, extraction, parsing
 from formfold.presets import REPAIR_ORDERS, LayoutPreset
 from formfold.sources.files import read_documents, relative_to
-from formfold.sources.tables import refresh_table
+from formfold.sources.tables import refresh_table, table_path
 
 TABLE_DESCRIPTIONS = {
-    "parsed_documents": "One row per document file: layout elements, or the parse error",
-    "record_chunks": "One text chunk per record number per file",
-    "extractions": "Extraction envelope per chunk; failed extractions kept with their error",
+    "parsed_docs": "One row per document file: layout elements, or the parse error",
+    "ro_chunks": "One text chunk per record number per file",
+    "ro_extractions": "Extraction envelope per chunk; failed extractions kept with their error",
     "repair_orders": "One row per successfully extracted order: vehicle, mileage, totals",
     "service_lines": "One row per service line of every successfully extracted order",
     "parts_detail": "One row per part used on a service line",
@@ -41,26 +41,15 @@ class PublishedTables:
     parts: DataFrame
 
 
-def process_files(files: DataFrame, preset: LayoutPreset = REPAIR_ORDERS):
-    """Lazy plans of the six tables for a DataFrame of files (no writes)."""
-    parsed = parsing.parse_documents(files)
-    chunks = chunking.chunk_records(parsed.where(F.col("outcome") == "parsed"), preset.marker,
-                                    preset.number_column, preset.content_column)
-    extracted = extraction.extract_envelopes(chunks, preset)
-    return parsed, chunks, extracted
-
-
 def publish(extracted: DataFrame, output_dir: str, register: bool = False) -> tuple:
     """Replace the three published tables from a stored envelope table."""
-    out = output_dir.rstrip("/")
-    name = (lambda n: n) if register else (lambda n: None)
-    orders = refresh_table(envelopes.flatten_orders(extracted), f"{out}/repair_orders",
-                           name("repair_orders"), TABLE_DESCRIPTIONS["repair_orders"])
-    lines = refresh_table(envelopes.flatten_lines(extracted), f"{out}/service_lines",
-                          name("service_lines"), TABLE_DESCRIPTIONS["service_lines"])
-    parts = refresh_table(envelopes.flatten_parts(extracted), f"{out}/parts_detail",
-                          name("parts_detail"), TABLE_DESCRIPTIONS["parts_detail"])
-    return orders, lines, parts
+    def store(df, table):
+        return refresh_table(df, table_path(output_dir, table), table if register else None,
+                             TABLE_DESCRIPTIONS[table])
+
+    return (store(envelopes.flatten_orders(extracted), "repair_orders"),
+            store(envelopes.flatten_lines(extracted), "service_lines"),
+            store(envelopes.flatten_parts(extracted), "parts_detail"))
 
 
 def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
@@ -68,27 +57,29 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
                  register: bool = True) -> PublishedTables:
     """One triggered run from ``source_folder`` to the six tables under ``output_dir``.
 
+    Tables are stored as ``<output_dir>/<name>.parquet`` with the names
+    ``parsed_docs``, ``ro_chunks``, ``ro_extractions``, ``repair_orders``,
+    ``service_lines`` and ``parts_detail``, so every report and document job
+    runs on a run's output folder directly.
+
     With ``relative_paths`` the stored ``path`` is the file's path below the
     folder (beginning ``/``), so tables do not depend on where the folder is
     mounted.  With ``register`` the tables are also registered in the session
     catalog with their descriptions.
     """
-    out = output_dir.rstrip("/")
+    def store(df, table):
+        return refresh_table(df, table_path(output_dir, table), table if register else None,
+                             TABLE_DESCRIPTIONS[table])
+
     files = read_documents(spark, source_folder)
     if relative_paths:
         files = files.withColumn("path", relative_to(F.col("path"), source_folder))
-    parsed_plan, _, _ = process_files(files, preset)
-    name = (lambda n: n) if register else (lambda n: None)
-    parsed = refresh_table(parsed_plan, f"{out}/parsed_documents", name("parsed_documents"),
-                           TABLE_DESCRIPTIONS["parsed_documents"])
-    chunks = refresh_table(
-        chunking.chunk_records(parsed.where(F.col("outcome") == "parsed"), preset.marker,
-                               preset.number_column, preset.content_column),
-        f"{out}/record_chunks", name("record_chunks"), TABLE_DESCRIPTIONS["record_chunks"])
-    extracted = refresh_table(extraction.extract_envelopes(chunks, preset),
-                              f"{out}/extractions", name("extractions"),
-                              TABLE_DESCRIPTIONS["extractions"])
-    orders, lines, parts = publish(extracted, out, register)
+    parsed = store(parsing.parse_documents(files), "parsed_docs")
+    chunks = store(chunking.chunk_records(parsed.where(F.col("outcome") == "parsed"),
+                                          preset.marker, preset.number_column,
+                                          preset.content_column), "ro_chunks")
+    extracted = store(extraction.extract_envelopes(chunks, preset), "ro_extractions")
+    orders, lines, parts = publish(extracted, output_dir, register)
     return PublishedTables(parsed, chunks, extracted, orders, lines, parts)
 
 

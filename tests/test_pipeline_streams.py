@@ -71,7 +71,7 @@ def test_incremental_runs_equal_one_batch_run(spark, doc_rows, tmp_path):
     _same(publish.read_batched(spark, out, "repair_orders"), batch.orders)
     _same(publish.read_batched(spark, out, "service_lines"), batch.lines)
     _same(publish.read_batched(spark, out, "parts_detail"), batch.parts)
-    chunks = publish.read_batched(spark, out, "record_chunks")
+    chunks = publish.read_batched(spark, out, "ro_chunks")
     assert chunks.count() == chunks.select("path", "ro_number").distinct().count()
 
 
