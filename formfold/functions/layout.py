@@ -2,24 +2,33 @@
 
 A chunk is split into lines at ``\\n``; a line into cells at `` | ``; a cell
 ``Label: value`` has the label before its first ``": "`` and the value after
-it, trimmed of white space.  Every function here returns a JVM-side
-expression (higher-order array functions), so extraction needs no Python
-worker.
+it, trimmed of white space.
+
+:func:`with_layout` splits each chunk once into flat per-cell arrays of
+labels and values plus the index of each line's first cell.  A field is then
+found with ``array_position`` (native code, no lambda per cell), and a block
+of lines or a single line is a ``slice`` of those arrays.  All of it runs in
+the JVM, inside the chunk's row: no shuffle and no Python worker.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formfold.functions.values import layout_amount, strict_int
+from formfold.functions.columns import evaluate_once
+from formfold.functions.values import WHITESPACE, layout_amount, strict_int
 
-CELL_SEP = r" \| "
-WS_EDGES = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
+CELL_SEP = " | "
+CELL_SEP_PATTERN = r" \| "
 LINE_SEP = "\n"
 
+#: Columns added by :func:`with_layout`.
+LAYOUT_COLUMNS = ("_first", "_labels", "_values", "_cell_lines", "_starts", "_nlines",
+                  "_ncells")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -33,34 +42,46 @@ class Field:
 
 def trim_ws(text: Column) -> Column:
     """Remove leading and trailing white space (Unicode white space included)."""
-    return F.regexp_replace(text, WS_EDGES, "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
-def cells(line: Column) -> Column:
-    """ARRAY<STRUCT<raw, label, value>> of one line."""
-    def cell(c: Column) -> Column:
+def with_layout(df: DataFrame, text_column: str) -> DataFrame:
+    """Add the per-chunk layout arrays (see module docstring), each computed once."""
+    def cell(c: Column, i: Column) -> Column:
         at = F.instr(c, ": ")
-        return F.struct(
-            c.alias("raw"),
-            F.when(at > 0, F.substring(c, F.lit(1), at - 1)).alias("label"),
-            F.when(at > 0, trim_ws(F.substring(c, at + 2, F.length(c)))).alias("value"))
-    return F.transform(F.split(line, CELL_SEP), cell)
-
-
-def line_cells(text: Column) -> Column:
-    """ARRAY<ARRAY<cell>>: the cells of every line of a text."""
-    return F.transform(F.split(text, LINE_SEP), cells)
-
-
-def first_value(cell_list: Column, label: str) -> Column:
+        return F.struct(i.alias("line"),
+                        F.when(at > 0, F.substring(c, F.lit(1), at - 1)).alias("label"),
+                        F.when(at > 0, trim_ws(F.substring(c, at + 2, F.length(c))))
+                        .alias("value"))
+
+    staged = evaluate_once(df, _lines=F.split(F.col(text_column), LINE_SEP))
+    lines = F.col("_lines")
+    staged = evaluate_once(
+        staged,
+        _cells=F.flatten(F.transform(lines, lambda ln, i: F.transform(
+            F.split(ln, CELL_SEP_PATTERN), lambda c: cell(c, i)))),
+        _first=F.transform(lines, lambda ln: F.substring_index(ln, CELL_SEP, 1)),
+        _nlines=F.size(lines))
+    cells = F.col("_cells")
+    starts = F.filter(F.transform(cells, lambda c, k: F.when(
+        (k == 0) | (c.getField("line") != F.get(cells, k - 1).getField("line")), k)
+        .otherwise(-1)), lambda k: k >= 0)
+    return evaluate_once(
+        staged,
+        _labels=F.transform(cells, lambda c: c.getField("label")),
+        _values=F.transform(cells, lambda c: c.getField("value")),
+        _cell_lines=F.transform(cells, lambda c: c.getField("line")),
+        _starts=starts,
+        _ncells=F.size(cells)).drop("_lines", "_cells")
+
+
+def value_in(labels: Column, values: Column, label: str) -> Column:
     """Value of the first cell with exactly ``label``; NULL when there is none."""
-    return F.get(F.filter(cell_list, lambda c: c.getField("label") == label), 0) \
-        .getField("value")
+    return F.get(values, F.array_position(labels, label) - 1)
 
 
-def has_label(cell_list: Column, label: str) -> Column:
-    return F.exists(cell_list, lambda c: F.coalesce(c.getField("label") == label,
-                                                    F.lit(False)))
+def has_label(labels: Column, label: str) -> Column:
+    return F.coalesce(F.array_contains(labels, label), F.lit(False))
 
 
 def typed(value: Column, kind: str) -> Column:
@@ -71,43 +92,67 @@ def typed(value: Column, kind: str) -> Column:
     return value
 
 
-def field_values(cell_list: Column, fields: list[Field]) -> list[Column]:
+def field_values(labels: Column, values: Column, fields) -> list[Column]:
     """One typed column per field, each from the first cell with its label."""
-    return [typed(first_value(cell_list, f.label), f.kind).alias(f.name) for f in fields]
-
-
-def first_cell(line: Column) -> Column:
-    """Raw text of a line's first cell."""
-    return F.get(line, 0).getField("raw")
-
-
-def line_positions(lines: Column, predicate) -> Column:
-    """Ascending positions of the lines satisfying ``predicate``."""
-    return F.filter(F.transform(lines, lambda cs, i: F.when(predicate(cs), i).otherwise(-1)),
-                    lambda i: i >= 0)
-
-
-def blocks(lines: Column, opener_pattern: str, end_label: str | None) -> Column:
-    """ARRAY<STRUCT<key, lines>>: a block opens at a line whose first cell matches
-    ``opener_pattern`` (its first group is the block key) and runs up to the next
-    opener or the first later line holding an ``end_label`` cell."""
-    opens = line_positions(lines, lambda cs: F.coalesce(
-        first_cell(cs).rlike(opener_pattern), F.lit(False)))
-    ends = (line_positions(lines, lambda cs: has_label(cs, end_label)) if end_label
-            else F.array().cast("array<int>"))
-    n = F.size(lines)
+    return [typed(value_in(labels, values, f.label), f.kind).alias(f.name) for f in fields]
+
+
+def _cell_range(first_line: Column, stop_line: Column) -> tuple[Column, Column]:
+    start = F.get(F.col("_starts"), first_line)
+    stop = F.coalesce(F.get(F.col("_starts"), stop_line), F.col("_ncells"))
+    return start, stop
+
+
+def span(first_line: Column, stop_line: Column) -> Column:
+    """STRUCT<labels, values> of the cells of lines ``[first_line, stop_line)``."""
+    start, stop = _cell_range(first_line, stop_line)
+    return F.struct(F.slice(F.col("_labels"), start + 1, stop - start).alias("labels"),
+                    F.slice(F.col("_values"), start + 1, stop - start).alias("values"))
+
+
+def lines_starting(first_cell: str, first_line: Column | None = None,
+                   stop_line: Column | None = None) -> Column:
+    """Spans of the lines in ``[first_line, stop_line)`` whose first cell is exactly
+    ``first_cell`` (the whole chunk by default)."""
+    lo = first_line if first_line is not None else F.lit(0)
+    hi = stop_line if stop_line is not None else F.col("_nlines")
+    picked = F.filter(F.sequence(lo, hi - 1),
+                      lambda li: F.coalesce(F.get(F.col("_first"), li) == first_cell,
+                                            F.lit(False)))
+    return F.transform(picked, lambda li: span(li, li + 1))
+
+
+def with_blocks(df: DataFrame, opener_pattern: str, end_label: str | None,
+                item_first_cell: str | None) -> DataFrame:
+    """Add ``_blocks``: ARRAY<STRUCT<key, labels, values, items>> of a laid-out chunk.
+
+    A block opens at a line whose first cell matches ``opener_pattern`` (its
+    first group is the key) and runs up to the next opener or the first later
+    line holding an ``end_label`` cell.  ``items`` are the spans of the block's
+    lines starting with ``item_first_cell``.
+    """
+    opens = F.filter(F.transform("_first", lambda f, i: F.when(
+        F.coalesce(f.rlike(opener_pattern), F.lit(False)), i).otherwise(-1)),
+        lambda i: i >= 0)
+    if end_label:
+        ends = F.filter(F.transform("_labels", lambda lab, k: F.when(
+            lab == end_label, F.get(F.col("_cell_lines"), k)).otherwise(-1)),
+            lambda li: li >= 0)
+    else:
+        ends = F.array().cast("array<int>")
+    staged = evaluate_once(df, _opens=opens, _ends=ends)
 
     def block(o: Column, k: Column) -> Column:
-        next_open = F.coalesce(F.get(opens, k + 1), n)
-        next_end = F.coalesce(F.get(F.filter(ends, lambda e: e > o), 0), n)
+        next_open = F.coalesce(F.get(F.col("_opens"), k + 1), F.col("_nlines"))
+        next_end = F.coalesce(F.get(F.filter("_ends", lambda e: e > o), 0), F.col("_nlines"))
         stop = F.least(next_open, next_end)
+        whole = span(o, stop)
+        items = (lines_starting(item_first_cell, o, stop) if item_first_cell
+                 else F.array().cast("array<struct<labels:array<string>,values:array<string>>>"))
         return F.struct(
-            F.regexp_extract(first_cell(F.get(lines, o)), opener_pattern, 1).alias("key"),
-            F.slice(lines, o + 1, stop - o).alias("lines"))
-
-    return F.transform(opens, block)
-
+            F.regexp_extract(F.get(F.col("_first"), o), opener_pattern, 1).alias("key"),
+            whole.getField("labels").alias("labels"),
+            whole.getField("values").alias("values"),
+            items.alias("items"))
 
-def lines_starting(lines: Column, first: str) -> Column:
-    """The lines whose first cell is exactly ``first``."""
-    return F.filter(lines, lambda cs: F.coalesce(first_cell(cs) == first, F.lit(False)))
+    return evaluate_once(staged, _blocks=F.transform("_opens", block)).drop("_opens", "_ends")

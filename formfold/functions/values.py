@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: White space characters, as Python's ``str.strip`` defines them.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
 #: Text accepted as an integer: optional minus sign, then ASCII digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
 #: Text accepted as a plain decimal number (no exponent, no separators).
@@ -37,4 +40,4 @@ def round_money(value: Column, places: int = 2) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Non-null text that is empty after trimming white space."""
-    return text.isNotNull() & text.rlike(r"(?U)^[\s\x{1C}-\x{1F}]*\z")
+    return text.isNotNull() & (F.btrim(text, F.lit(WHITESPACE)) == "")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formfold.functions.columns import evaluate_once
 from formfold.operators.elements import (RecordMarker, drop_boilerplate, element_array,
                                          explode_elements, first_page, forward_fill,
                                          assemble_records, detect_markers)
@@ -53,14 +54,13 @@ def record_groups(parsed: DataFrame, marker: RecordMarker,
     Output: ``path, number, elems ARRAY<STRUCT<id, content, type, page>>``.
     """
     keep = _kept(drop_types)
-    step1 = parsed.select("path", _sorted_elements(element_array(parsed, column)).alias("s"))
+    step1 = evaluate_once(parsed.select("path", element_array(parsed, column).alias("_e")),
+                          s=_sorted_elements(F.col("_e"))).drop("_e")
     s = F.col("s")
     # Positions of marker elements, ascending.
-    step2 = step1.select(
-        "path", "s",
-        F.filter(F.transform(s, lambda e, i: F.when(
-            marker.matches(e.getField("type"), e.getField("content")), i).otherwise(-1)),
-            lambda i: i >= 0).alias("m"))
+    step2 = evaluate_once(step1, m=F.filter(F.transform(s, lambda e, i: F.when(
+        marker.matches(e.getField("type"), e.getField("content")), i).otherwise(-1)),
+        lambda i: i >= 0))
     m = F.col("m")
     # One segment per marker: the marker and the elements up to the next marker.
     segments = F.transform(m, lambda p, k: F.struct(
@@ -69,14 +69,12 @@ def record_groups(parsed: DataFrame, marker: RecordMarker,
         k.alias("seg"),
         F.filter(F.slice(s, p + 1, F.coalesce(F.get(m, k + 1), F.size(s)) - p), keep)
         .alias("elems")))
-    step3 = step2.select("path", F.array_sort(segments).alias("t"))
+    step3 = evaluate_once(step2, t=F.array_sort(segments)).select("path", "t")
     t = F.col("t")
     # Start positions of each run of equal numbers in the sorted segments.
-    step4 = step3.select(
-        "path", "t",
-        F.filter(F.transform(t, lambda x, i: F.when(
-            (i == 0) | (x.getField("number") != F.get(t, i - 1).getField("number")), i)
-            .otherwise(-1)), lambda i: i >= 0).alias("g"))
+    step4 = evaluate_once(step3, g=F.filter(F.transform(t, lambda x, i: F.when(
+        (i == 0) | (x.getField("number") != F.get(t, i - 1).getField("number")), i)
+        .otherwise(-1)), lambda i: i >= 0))
     g = F.col("g")
     groups = F.transform(g, lambda start, j: F.struct(
         F.get(t, start).getField("number").alias("number"),

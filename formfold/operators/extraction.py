@@ -2,10 +2,10 @@
 
 The rule backend compiles a :class:`~formfold.presets.LayoutPreset` into
 column expressions: header fields from the first labelled cell of the chunk,
-numbered blocks (service lines) cut by array slicing, and item lines inside
-each block.  Parts attach to their own line because they are read from that
-line's block only, and order totals never leak into a line because a block
-ends at the totals line.
+numbered blocks (service lines) as slices of the chunk's cells, and item
+lines inside each block.  Parts attach to their own line because they are
+read from that line's block only, and order totals never leak into a line
+because a block ends at the totals line.
 
 :func:`extract_envelopes` packs the same values into the nested envelope
 ``{"error_message": ..., "response": {field: {"value": ...}, ...}}`` used
@@ -17,71 +17,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formfold.functions.layout import (Field, blocks, field_values, has_label, line_cells,
-                                       lines_starting, typed, first_value)
+from formfold.functions.layout import (Field, field_values, has_label, lines_starting,
+                                       typed, value_in, with_blocks, with_layout)
 from formfold.functions.values import strict_int
 from formfold.presets import LayoutPreset
 
 MISSING_REQUIRED = "required field missing: "
 
 
-def _with_cells(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
-    return chunks.withColumn("_lines", line_cells(F.col(preset.content_column)))
+def _cells() -> tuple[Column, Column]:
+    """The laid-out chunk's label and value arrays."""
+    return F.col("_labels"), F.col("_values")
 
 
-def _all_cells() -> Column:
-    return F.flatten(F.col("_lines"))
-
-
-def _required_error(preset: LayoutPreset, cells: Column) -> Column:
+def _required_error(preset: LayoutPreset) -> Column:
     """Error text naming the first missing required label, else NULL."""
+    labels, _ = _cells()
     err = F.lit(None).cast("string")
     for label in reversed(preset.required):
-        err = F.when(~has_label(cells, label), F.lit(MISSING_REQUIRED + label)).otherwise(err)
+        err = F.when(~has_label(labels, label), F.lit(MISSING_REQUIRED + label)).otherwise(err)
     return err
 
 
+def _complete(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
+    """Laid-out chunks that hold every required label."""
+    staged = with_layout(chunks, preset.content_column)
+    labels, _ = _cells()
+    ok = F.lit(True)
+    for label in preset.required:
+        ok = ok & has_label(labels, label)
+    return staged.where(ok) if preset.required else staged
+
+
 def extract_headers(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
     """One row per chunk: the header fields and ``error_message`` (set exactly when a
     required label is missing; the other fields are still filled)."""
-    staged = _with_cells(chunks, preset).withColumn("_cells", _all_cells())
-    cells = F.col("_cells")
+    staged = with_layout(chunks, preset.content_column)
     return staged.select("path", preset.number_column,
-                         *field_values(cells, list(preset.header)),
-                         _required_error(preset, cells).alias("error_message"))
-
-
-def _complete(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
-    staged = _with_cells(chunks, preset)
-    if not preset.required:
-        return staged
-    flat = _all_cells()
-    ok = F.lit(True)
-    for label in preset.required:
-        ok = ok & has_label(flat, label)
-    return staged.where(ok)
+                         *field_values(*_cells(), preset.header),
+                         _required_error(preset).alias("error_message"))
 
 
 def _block_rows(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
-    complete = _complete(chunks, preset)
-    return complete.select("path", preset.number_column,
-                           F.posexplode(blocks(F.col("_lines"), preset.block_opener,
-                                               preset.block_end_label))
-                           .alias("_block_pos", "_block"))
+    staged = with_blocks(_complete(chunks, preset), preset.block_opener,
+                         preset.block_end_label, preset.item_first_cell)
+    return staged.select("path", preset.number_column, F.explode("_blocks").alias("_b"))
 
 
 def extract_blocks(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
     """One row per numbered block (service line) of every complete chunk."""
-    rows = _block_rows(chunks, preset).withColumn(
-        "_cells", F.flatten(F.col("_block").getField("lines")))
-    return rows.select("path", preset.number_column,
-                       strict_int(F.col("_block").getField("key")).alias(preset.block_key),
-                       *field_values(F.col("_cells"), list(preset.block_fields)))
+    b = F.col("_b")
+    return _block_rows(chunks, preset).select(
+        "path", preset.number_column,
+        strict_int(b.getField("key")).alias(preset.block_key),
+        *field_values(b.getField("labels"), b.getField("values"), preset.block_fields))
+
 
+def _item_struct(fields: tuple[Field, ...], rename: dict | None = None):
+    rename = rename or {}
 
-def _item_struct(fields: tuple[Field, ...]):
-    def item(line: Column) -> Column:
-        return F.struct(*[typed(first_value(line, f.label), f.kind).alias(f.name)
+    def item(span: Column) -> Column:
+        return F.struct(*[typed(value_in(span.getField("labels"), span.getField("values"),
+                                         f.label), f.kind).alias(rename.get(f.name, f.name))
                           for f in fields])
     return item
 
@@ -90,25 +87,22 @@ def extract_block_items(chunks: DataFrame, preset: LayoutPreset,
                         carry: tuple[str, ...] = ("op_code", "technician")) -> DataFrame:
     """One row per item line inside a block, with the block's key and ``carry`` fields."""
     carried = [f for f in preset.block_fields if f.name in carry]
-    rows = _block_rows(chunks, preset).withColumn(
-        "_cells", F.flatten(F.col("_block").getField("lines")))
-    items = F.transform(lines_starting(F.col("_block").getField("lines"),
-                                       preset.item_first_cell),
-                        _item_struct(preset.item_fields))
-    return rows.select("path", preset.number_column,
-                       strict_int(F.col("_block").getField("key")).alias(preset.block_key),
-                       *field_values(F.col("_cells"), carried),
-                       F.explode(items).alias("_item")) \
-        .select("path", preset.number_column, preset.block_key, *[f.name for f in carried],
-                "_item.*")
+    b = F.col("_b")
+    items = F.transform(b.getField("items"), _item_struct(preset.item_fields))
+    rows = _block_rows(chunks, preset).select(
+        "path", preset.number_column,
+        strict_int(b.getField("key")).alias(preset.block_key),
+        *field_values(b.getField("labels"), b.getField("values"), carried),
+        F.explode(items).alias("_item"))
+    return rows.select("path", preset.number_column, preset.block_key,
+                       *[f.name for f in carried], "_item.*")
 
 
 def extract_items(chunks: DataFrame, preset: LayoutPreset,
                   seq_column: str = "item_seq") -> DataFrame:
     """One row per item line of a chunk (no blocks), numbered from 1 in chunk order."""
     staged = _complete(chunks, preset)
-    items = F.transform(lines_starting(F.col("_lines"), preset.item_first_cell),
-                        _item_struct(preset.item_fields))
+    items = F.transform(lines_starting(preset.item_first_cell), _item_struct(preset.item_fields))
     return (staged.select("path", preset.number_column,
                           F.posexplode(items).alias("_pos", "_item"))
             .select("path", preset.number_column,
@@ -117,8 +111,16 @@ def extract_items(chunks: DataFrame, preset: LayoutPreset,
 
 # --------------------------------------------------------------------------- envelopes
 
-def _wrap(value: Column) -> Column:
-    return F.struct(value.alias("value"))
+def _wrapped(value: Column, name: str) -> Column:
+    return F.struct(value.alias("value")).alias(name)
+
+
+#: Response names that differ from the published column names.
+RESPONSE_NAMES = {"vehicle_year": "year", "part_description": "description"}
+
+
+def _is_total(f: Field) -> bool:
+    return f.name.startswith("total_") or f.name == "sales_tax"
 
 
 def extract_envelopes(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
@@ -127,42 +129,39 @@ def extract_envelopes(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
     The response mirrors the preset's extraction schema, with every scalar
     wrapped as ``{"value": x}``.  Block items nest inside their block.
     """
-    staged = _with_cells(chunks, preset).withColumn("_cells", _all_cells())
-    cells = F.col("_cells")
-    header = {f.name: typed(first_value(cells, f.label), f.kind) for f in preset.header}
-    schema_names = {"vehicle_year": "year"}
-    response = [_wrap(F.col(preset.number_column)).alias(preset.number_column)]
-    for f in preset.header:
-        if f.name.startswith("total_") or f.name == "sales_tax":
-            continue
-        response.append(_wrap(header[f.name]).alias(schema_names.get(f.name, f.name)))
+    staged = with_layout(chunks, preset.content_column)
+    if preset.block_opener:
+        staged = with_blocks(staged, preset.block_opener, preset.block_end_label,
+                             preset.item_first_cell)
+
+    def header(f: Field) -> Column:
+        return _wrapped(typed(value_in(*_cells(), f.label), f.kind),
+                        RESPONSE_NAMES.get(f.name, f.name))
+
+    response = [_wrapped(F.col(preset.number_column), preset.number_column)]
+    response += [header(f) for f in preset.header if not _is_total(f)]
     if preset.block_opener:
         def line(b: Column) -> Column:
-            bcells = F.flatten(b.getField("lines"))
-            parts = F.transform(
-                lines_starting(b.getField("lines"), preset.item_first_cell),
-                lambda ln: F.struct(*[
-                    _wrap(typed(first_value(ln, f.label), f.kind))
-                    .alias("description" if f.name == "part_description" else f.name)
-                    for f in preset.item_fields]))
-            body = [_wrap(strict_int(b.getField("key"))).alias(preset.block_key)]
+            labels, values = b.getField("labels"), b.getField("values")
+            body = [_wrapped(strict_int(b.getField("key")), preset.block_key)]
             for f in preset.block_fields:
-                body.append(_wrap(typed(first_value(bcells, f.label), f.kind)).alias(f.name))
+                body.append(_wrapped(typed(value_in(labels, values, f.label), f.kind), f.name))
                 if f.name == "labor_cost":
+                    parts = F.transform(b.getField("items"), lambda span: F.struct(*[
+                        _wrapped(typed(value_in(span.getField("labels"),
+                                                span.getField("values"), p.label), p.kind),
+                                 RESPONSE_NAMES.get(p.name, p.name))
+                        for p in preset.item_fields]))
                     body.append(parts.alias("parts"))
             return F.struct(*body)
-        lines = F.transform(blocks(F.col("_lines"), preset.block_opener,
-                                   preset.block_end_label), line)
-        response.append(lines.alias("service_lines"))
+        response.append(F.transform("_blocks", line).alias("service_lines"))
     elif preset.item_first_cell:
-        items = F.transform(lines_starting(F.col("_lines"), preset.item_first_cell),
-                            lambda ln: F.struct(*[_wrap(typed(first_value(ln, f.label), f.kind))
-                                                  .alias(f.name) for f in preset.item_fields]))
+        items = F.transform(lines_starting(preset.item_first_cell), lambda span: F.struct(*[
+            _wrapped(typed(value_in(span.getField("labels"), span.getField("values"), f.label),
+                           f.kind), f.name) for f in preset.item_fields]))
         response.append(items.alias("items"))
-    for f in preset.header:
-        if f.name.startswith("total_") or f.name == "sales_tax":
-            response.append(_wrap(header[f.name]).alias(f.name))
-    envelope = F.struct(_required_error(preset, cells).alias("error_message"),
+    response += [header(f) for f in preset.header if _is_total(f)]
+    envelope = F.struct(_required_error(preset).alias("error_message"),
                         F.struct(*response).alias("response"))
-    return staged.select("path", preset.number_column,
-                         F.to_json(envelope).alias("extracted"))
+    return staged.select("path", preset.number_column, F.to_json(envelope).alias("extracted"))
+

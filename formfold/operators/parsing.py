@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formfold.operators.elements import ELEMENTS_DDL, PARSED_DDL
+from formfold.functions.values import WHITESPACE
 from formfold.sources.files import is_hidden
 
 FOOTER_PATTERN = r"^Page [0-9]+ of [0-9]+\z"
-BLANK_PATTERN = r"(?U)^[\s\x{1C}-\x{1F}]*\z"
 PDF_MAGIC_HEX = "25504446"  # the bytes '%PDF'
 
 OUTCOME_MESSAGES = {
@@ -60,7 +60,8 @@ def text_elements(text: Column) -> Column:
             F.endswith(ln, F.lit("\r")), F.substring(ln, F.lit(1), F.length(ln) - 1))
             .otherwise(ln))
         return F.struct(page_no.cast("bigint").alias("page"),
-                        F.filter(lines, lambda ln: ~ln.rlike(BLANK_PATTERN)).alias("lines"))
+                        F.filter(lines, lambda ln: F.btrim(ln, F.lit(WHITESPACE)) != "")
+                        .alias("lines"))
 
     pages = F.transform(F.split(text, "\f"), page_lines)
 
