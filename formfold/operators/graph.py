@@ -32,16 +32,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                           .groupBy("a").agg(F.min("label").alias("nb"))
                           .withColumnRenamed("a", "node"))
         stepped = (labels.join(via_neighbours, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nb", "label")).alias("label")))
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("nb", "label")).alias("label")))
         jumped = (stepped.alias("x")
                   .join(stepped.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-                  .select(F.col("x.node").alias("node"),
+                  .select(F.col("x.node").alias("node"), F.col("x.old").alias("old"),
                           F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label")))
                           .alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

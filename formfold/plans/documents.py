@@ -33,7 +33,7 @@ def _out(spark, output_dir, label):
 def parse_documents(spark, tables_dir, output_dir=None):
     """Parse every readable file into layout elements; store the parsed table (one row
     per file, unreadable files as error rows) and return its elements."""
-    stored = refresh_table(parsing.parse_documents(_t(spark, tables_dir).doc_files),
+    stored = refresh_table(parsing.parse_documents(_t(spark, tables_dir).spread("doc_files")),
                            table_path(_out(spark, output_dir, "parse"), "parsed_docs"),
                            description=TABLE_DESCRIPTIONS["parsed_docs"])
     return parsing.parsed_elements(stored)
@@ -41,14 +41,14 @@ def parse_documents(spark, tables_dir, output_dir=None):
 
 def quarantine_unreadable_files(spark, tables_dir, output_dir=None):
     """Store the parsed table with its error rows and list the unreadable files."""
-    stored = refresh_table(parsing.parse_documents(_t(spark, tables_dir).doc_files),
+    stored = refresh_table(parsing.parse_documents(_t(spark, tables_dir).spread("doc_files")),
                            table_path(_out(spark, output_dir, "parse"), "parsed_docs"),
                            description=TABLE_DESCRIPTIONS["parsed_docs"])
     return parsing.quarantined(stored)
 
 
 def duplicate_file_content(spark, tables_dir):
-    return duplicates.duplicate_file_content(_t(spark, tables_dir).doc_files)
+    return duplicates.duplicate_file_content(_t(spark, tables_dir).spread("doc_files"))
 
 
 def parse_scanned_documents(spark, tables_dir):
@@ -57,7 +57,7 @@ def parse_scanned_documents(spark, tables_dir):
     The shipped recognizer reads text layers; image-only scans come back as
     error rows until a recognition model is supplied.
     """
-    parsed = parsing.parse_with_backend(_t(spark, tables_dir).doc_files,
+    parsed = parsing.parse_with_backend(_t(spark, tables_dir).spread("doc_files"),
                                         backends.TextLayerRecognizer)
     elems = F.col("parsed.document.elements")
     return parsed.select("path", (F.col("outcome") == "parsed").alias("parsed_ok"),
@@ -68,36 +68,36 @@ def parse_scanned_documents(spark, tables_dir):
 # --------------------------------------------------------------------------- parsed files
 
 def document_elements(spark, tables_dir):
-    return elements.explode_elements(_t(spark, tables_dir).parsed_docs)
+    return elements.explode_elements(_t(spark, tables_dir).spread("parsed_docs"))
 
 
 def record_markers(spark, tables_dir):
-    return elements.record_markers(_t(spark, tables_dir).parsed_docs, REPAIR_ORDERS.marker)
+    return elements.record_markers(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker)
 
 
 def element_type_profile(spark, tables_dir):
-    return elements.element_type_profile(_t(spark, tables_dir).parsed_docs)
+    return elements.element_type_profile(_t(spark, tables_dir).spread("parsed_docs"))
 
 
 def chunk_repair_orders(spark, tables_dir, output_dir=None):
     """Chunk every parsed file by order marker; replace the chunk table and return it."""
-    chunks = chunking.chunk_records(_t(spark, tables_dir).parsed_docs, REPAIR_ORDERS.marker)
+    chunks = chunking.chunk_records(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker)
     return refresh_table(chunks, table_path(_out(spark, output_dir, "chunks"), "ro_chunks"),
                          description=TABLE_DESCRIPTIONS["ro_chunks"])
 
 
 def chunk_invoices(spark, tables_dir):
-    return chunking.chunk_records(_t(spark, tables_dir).parsed_docs, INVOICES.marker,
+    return chunking.chunk_records(_t(spark, tables_dir).spread("parsed_docs"), INVOICES.marker,
                                   INVOICES.number_column, INVOICES.content_column)
 
 
 def files_without_records(spark, tables_dir):
-    return chunking.files_without_records(_t(spark, tables_dir).parsed_docs,
+    return chunking.files_without_records(_t(spark, tables_dir).spread("parsed_docs"),
                                           REPAIR_ORDERS.marker)
 
 
 def order_page_spans(spark, tables_dir):
-    return chunking.record_page_spans(_t(spark, tables_dir).parsed_docs, REPAIR_ORDERS.marker)
+    return chunking.record_page_spans(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker)
 
 
 def extract_invoice_items(spark, tables_dir):
@@ -109,24 +109,24 @@ def extract_invoice_items(spark, tables_dir):
 
 def extract_repair_orders(spark, tables_dir):
     """Full nested extraction of every chunk into one JSON envelope per row."""
-    return extraction.extract_envelopes(_t(spark, tables_dir).ro_chunks, REPAIR_ORDERS)
+    return extraction.extract_envelopes(_t(spark, tables_dir).spread("ro_chunks"), REPAIR_ORDERS)
 
 
 def extract_order_headers(spark, tables_dir, output_dir=None):
     """Store one envelope per chunk (failures kept), then read its header fields."""
     stored = refresh_table(
-        extraction.extract_envelopes(_t(spark, tables_dir).ro_chunks, REPAIR_ORDERS),
+        extraction.extract_envelopes(_t(spark, tables_dir).spread("ro_chunks"), REPAIR_ORDERS),
         table_path(_out(spark, output_dir, "extract"), "ro_extractions"),
         description=TABLE_DESCRIPTIONS["ro_extractions"])
     return envelopes.envelope_headers(stored)
 
 
 def extract_service_lines_text(spark, tables_dir):
-    return extraction.extract_blocks(_t(spark, tables_dir).ro_chunks, REPAIR_ORDERS)
+    return extraction.extract_blocks(_t(spark, tables_dir).spread("ro_chunks"), REPAIR_ORDERS)
 
 
 def extract_line_parts_text(spark, tables_dir):
-    return extraction.extract_block_items(_t(spark, tables_dir).ro_chunks, REPAIR_ORDERS)
+    return extraction.extract_block_items(_t(spark, tables_dir).spread("ro_chunks"), REPAIR_ORDERS)
 
 
 def repair_order_model():
@@ -141,27 +141,27 @@ def repair_order_model():
 
 def extract_with_model_backend(spark, tables_dir, make_model=repair_order_model):
     """Fill the extraction schema from every chunk with a model backend, one call per chunk."""
-    return backends.extract_with_backend(_t(spark, tables_dir).ro_chunks, make_model,
+    return backends.extract_with_backend(_t(spark, tables_dir).spread("ro_chunks"), make_model,
                                          REPAIR_ORDERS.schema_json, REPAIR_ORDER_INSTRUCTIONS)
 
 
 def duplicate_chunks_across_files(spark, tables_dir):
-    return duplicates.duplicate_chunks(_t(spark, tables_dir).ro_chunks)
+    return duplicates.duplicate_chunks(_t(spark, tables_dir).spread("ro_chunks"))
 
 
 # --------------------------------------------------------------------------- envelopes
 
 def extraction_failures(spark, tables_dir):
-    return envelopes.failures(_t(spark, tables_dir).ro_extractions)
+    return envelopes.failures(_t(spark, tables_dir).spread("ro_extractions"))
 
 
 def envelope_field_coverage(spark, tables_dir):
-    return envelopes.field_coverage(_t(spark, tables_dir).ro_extractions)
+    return envelopes.field_coverage(_t(spark, tables_dir).spread("ro_extractions"))
 
 
 def _flatten(spark, tables_dir, output_dir, table, flatten):
     out = _out(spark, output_dir, "publish")
-    return refresh_table(flatten(_t(spark, tables_dir).ro_extractions), table_path(out, table),
+    return refresh_table(flatten(_t(spark, tables_dir).spread("ro_extractions")), table_path(out, table),
                          description=TABLE_DESCRIPTIONS[table])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from formfold.operators import chunking, envelopes, extraction, parsing
 from formfold.presets import REPAIR_ORDERS, LayoutPreset
 from formfold.sources.files import read_documents, relative_to
-from formfold.sources.tables import refresh_table, table_path
+from formfold.sources.tables import refresh_table, spread, table_path
 
 TABLE_DESCRIPTIONS = {
     "parsed_docs": "One row per document file: layout elements, or the parse error",
@@ -74,7 +74,7 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
     files = read_documents(spark, source_folder)
     if relative_paths:
         files = files.withColumn("path", relative_to(F.col("path"), source_folder))
-    parsed = store(parsing.parse_documents(files), "parsed_docs")
+    parsed = store(parsing.parse_documents(spread(files)), "parsed_docs")
     chunks = store(chunking.chunk_records(parsed.where(F.col("outcome") == "parsed"),
                                           preset.marker, preset.number_column,
                                           preset.content_column), "ro_chunks")
@@ -120,7 +120,7 @@ def merge_orders_by_file(spark: SparkSession, table_dir: str, extracted_batch: D
     flattened ones; other files keep theirs.  Applying a batch twice gives the
     same table.
     """
-    new_rows = envelopes.flatten_orders(extracted_batch)
+    new_rows = envelopes.flatten_orders(spread(extracted_batch))
     batch_files = extracted_batch.select(F.col("path").alias("source_file"))
     current = read_current(spark, table_dir)
     if current is None:

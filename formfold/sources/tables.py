@@ -16,6 +16,21 @@ DOCUMENT_TABLES = ("doc_files", "parsed_docs", "ro_chunks", "ro_extractions",
                    "repair_orders", "service_lines", "parts_detail")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before heavy per-row work.
+
+    A table stored as one large file with one row group scans as a single
+    partition, which would leave every core but one idle while rows are parsed
+    or extracted.  Only then are rows redistributed round-robin; a scan that
+    already has enough partitions (any large table) is returned unchanged, so
+    no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -37,6 +52,10 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
 
+    def spread(self, name: str) -> DataFrame:
+        """A table whose rows carry heavy per-row work, spread over the cluster."""
+        return spread(read_table(self.spark, self.tables_dir, name))
+
 
 def refresh_table(df: DataFrame, path: str, name: str | None = None,
                   description: str | None = None,
