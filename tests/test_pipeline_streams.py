@@ -119,3 +119,23 @@ def test_stream_flatten_equals_batch(spark, odd, tmp_path):
     _same(publish.read_batched(spark, out, "repair_orders"), envelopes.flatten_orders(env))
     _same(publish.read_batched(spark, out, "parts_detail"), envelopes.flatten_parts(env))
     _same(publish.read_batched(spark, out, "extraction_quarantine"), envelopes.failures(env))
+
+
+def test_empty_and_late_files(spark, tmp_path):
+    root = tmp_path / "folder"
+    (root / "a").mkdir(parents=True)
+    (root / "a" / "empty.pdf").write_bytes(b"")
+    (root / "a" / "x y(copy).pdf").write_bytes(b"RO 1\nTotal Due: 1.00")
+    got = {r.path: r.length for r in read_documents(spark, str(root))
+           .select(relative_to(F.col("path"), str(root)).alias("path"), "length").collect()}
+    assert got == {"/a/empty.pdf": 0, "/a/x y(copy).pdf": 20}
+
+    parsed, ckpt = str(tmp_path / "parsed"), str(tmp_path / "ck")
+    ingest.run_ingest(spark, str(root), parsed, ckpt)
+    late = root / "a" / "late.pdf"
+    late.write_bytes(b"RO 2")
+    old = late.stat().st_mtime - 400 * 86400
+    os.utime(late, (old, old))
+    ingest.run_ingest(spark, str(root), parsed, ckpt)
+    paths = {r.path for r in spark.read.parquet(parsed).select("path").collect()}
+    assert {"/a/x y(copy).pdf", "/a/late.pdf"} <= paths
