@@ -109,6 +109,33 @@ def extract_items(chunks: DataFrame, preset: LayoutPreset,
                     (F.col("_pos") + 1).cast("int").alias(seq_column), "_item.*"))
 
 
+def reconcile_item_totals(chunks: DataFrame, preset: LayoutPreset, total_label: str,
+                          amount_label: str, tolerance: float = 0.01) -> DataFrame:
+    """Records whose printed total differs from the sum of their item amounts.
+
+    ``path, <number>, n_items, stated_total, summed, delta``; ``summed`` skips
+    unreadable amounts and records without a readable amount never appear.  A
+    missing total counts as 0 in the test and leaves ``delta`` NULL.  Worked
+    out inside each chunk's row: no shuffle.
+    """
+    staged = with_layout(chunks, preset.content_column)
+    labels, values = _cells()
+    amounts = F.filter(F.transform(lines_starting(preset.item_first_cell), lambda span: typed(
+        value_in(span.getField("labels"), span.getField("values"), amount_label), "amount")),
+        lambda a: a.isNotNull())
+    summed = F.when(F.size(amounts) > 0,
+                    F.aggregate(amounts, F.lit(0.0), lambda acc, a: acc + a))
+    stated = typed(value_in(labels, values, total_label), "amount")
+    n_items = F.size(lines_starting(preset.item_first_cell))
+    rows = staged.select("path", preset.number_column, n_items.alias("n_items"),
+                         stated.alias("stated_total"), summed.alias("_summed"))
+    gap = F.coalesce(F.col("stated_total"), F.lit(0.0)) - F.col("_summed")
+    return (rows.where(F.col("_summed").isNotNull() & (F.abs(gap) > tolerance))
+            .select("path", preset.number_column, "n_items", "stated_total",
+                    F.round("_summed", 2).alias("summed"),
+                    F.round(F.col("stated_total") - F.col("_summed"), 2).alias("delta")))
+
+
 # --------------------------------------------------------------------------- envelopes
 
 def _wrapped(value: Column, name: str) -> Column:

@@ -105,6 +105,13 @@ def extract_invoice_items(spark, tables_dir):
     return extraction.extract_items(chunks, INVOICES)
 
 
+def invoice_totals_check(spark, tables_dir):
+    """Invoices whose printed total differs from the sum of their item amounts by more
+    than one cent: the invoice counterpart of the order reconciliation."""
+    return extraction.reconcile_item_totals(chunk_invoices(spark, tables_dir), INVOICES,
+                                            "Invoice Total", "Amount")
+
+
 # --------------------------------------------------------------------------- chunks
 
 def extract_repair_orders(spark, tables_dir):
