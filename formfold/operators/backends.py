@@ -6,7 +6,7 @@ the key columns and the text or bytes cross into Python, in Arrow batches.
 Exceptions become per-row errors in the envelope; the job never fails on one
 bad record.
 
-Two small reference backends ship with the package: :class:`LabelledTextModel`
+Two small built-in backends ship with the package: :class:`LabelledTextModel`
 reads ``Label: value`` layouts guided by the extraction schema (it stands in
 for a language model and agrees with the rule backend on printed layouts),
 and :class:`TextLayerRecognizer` reads files that carry a text layer and
@@ -56,7 +56,7 @@ def extract_with_backend(chunks: DataFrame, make_model: Callable[[], ExtractionM
     return chunks.select(*key_list, text_column).mapInPandas(run, schema_ddl)
 
 
-# --------------------------------------------------------------------------- reference backends
+# --------------------------------------------------------------------------- built-in backends
 
 _CELL_SPLIT = re.compile(r" \| ")
 _INT = re.compile(r"^-?[0-9]+$")

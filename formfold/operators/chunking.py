@@ -134,9 +134,8 @@ def chunk_records_by_window(parsed: DataFrame, marker: RecordMarker,
     The window and the aggregate share one exchange on ``path``.
     """
     rows = detect_markers(explode_elements(parsed), marker, "_marker")
-    filled = forward_fill(rows, "_marker", ["path"], ["element_id", "element_content"],
-                          number_column)
+    order = ["element_id", "element_content", "element_type", "page_id"]
+    filled = forward_fill(rows, "_marker", ["path"], order, number_column)
     kept = drop_boilerplate(filled, number_column, drop_types)
-    return assemble_records(kept, ["path", number_column],
-                            ["element_id", "element_content"], sep=sep,
+    return assemble_records(kept, ["path", number_column], order, sep=sep,
                             output=content_column)

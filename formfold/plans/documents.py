@@ -137,7 +137,7 @@ def extract_line_parts_text(spark, tables_dir):
 
 
 def repair_order_model():
-    """The reference extraction model for repair-order layouts (see backends)."""
+    """The built-in extraction model for repair-order layouts (see backends)."""
     labels = {f.name: f.label for f in REPAIR_ORDERS.header}
     labels["year"] = labels.pop("vehicle_year")
     labels.update({f.name: f.label for f in REPAIR_ORDERS.block_fields})

@@ -29,9 +29,15 @@ def first_page(e):
     return boxes[0]["page_id"] if boxes else None
 
 
+def _nulls_first(v):
+    return (v is not None, v if v is not None else "")
+
+
 def sorted_elements(elems):
+    """By id, then content, then type, then page; NULL before any value."""
     return sorted((e for e in elems if e is not None),
-                  key=lambda e: (e["id"], e["content"] is not None, e["content"] or ""))
+                  key=lambda e: (e["id"], _nulls_first(e["content"]), _nulls_first(e["type"]),
+                                 _nulls_first(first_page(e))))
 
 
 def record_number(e, marker=MARKER_RO):
