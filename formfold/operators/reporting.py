@@ -381,14 +381,15 @@ def approx_labor_hours_quantiles(lines: DataFrame, accuracy: int = 1000) -> Data
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.02) -> DataFrame:
     """Keys holding at least ``share`` of the rows whose ``key`` is non-null.
 
-    Counting is one aggregation with map-side partial counts, so a key holding
-    a third of all rows is summed locally in every task before the shuffle;
-    the total is a scalar subquery over the same scan.  Counts are exact.
+    One aggregation with map-side partial counts, so a key holding a third of
+    all rows is summed locally in every task before the shuffle.  The total is
+    a scalar subquery over the same per-key counts, whose shuffle Spark reuses,
+    so the input is scanned once.  Counts are exact.
     """
-    present = df.where(F.col(key).isNotNull())
-    total = present.select(F.count(F.lit(1))).scalar()
-    return (present.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
-            .where(F.col("est_rows") >= total * F.lit(share)))
+    counts = (df.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).cast("double").alias("est_rows")))
+    total = counts.select(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= total * F.lit(share))
 
 
 def approx_heavy_parts(parts: DataFrame, share: float = 0.02) -> DataFrame:
