@@ -182,3 +182,106 @@ def flatten_service_lines(spark, tables_dir, output_dir=None):
 
 def flatten_parts_detail(spark, tables_dir, output_dir=None):
     return _flatten(spark, tables_dir, output_dir, "parts_detail", envelopes.flatten_parts)
+
+
+# --------------------------------------------------------------------------- DuckDB statements
+# Each states a job's result over the same tables (registered as views under
+# their names), independently of Spark; the tests compare the two.
+
+_ELEMENTS = """
+  SELECT path, e.id AS element_id, e.type AS element_type, e.content AS element_content,
+         e.bbox[1].page_id AS page_id, e.confidence AS confidence
+  FROM parsed_docs, unnest(parsed.document.elements) AS t(e)
+  WHERE e IS NOT NULL
+"""
+
+DOCUMENT_ELEMENTS_SQL = f"SELECT * FROM ({_ELEMENTS})"
+
+RECORD_MARKERS_SQL = f"""
+SELECT path, element_id, regexp_extract(element_content, '^RO ([0-9]+)', 1) AS ro_number, page_id
+FROM ({_ELEMENTS})
+WHERE element_type = 'text' AND regexp_matches(element_content, '^RO [0-9]+')
+"""
+
+ELEMENT_TYPE_PROFILE_SQL = f"""
+SELECT path, element_type, COUNT(*) AS n_elements,
+       COUNT(*) FILTER (WHERE element_content IS NULL) AS n_null_content,
+       COUNT(DISTINCT page_id) AS n_pages
+FROM ({_ELEMENTS}) GROUP BY path, element_type
+"""
+
+FILES_WITHOUT_RECORDS_SQL = f"""
+SELECT path, CASE WHEN parsed.document.elements IS NULL THEN 'unparsed'
+                  WHEN len(parsed.document.elements) = 0 THEN 'empty'
+                  ELSE 'no_marker' END AS reason
+FROM parsed_docs
+WHERE path NOT IN (SELECT path FROM ({_ELEMENTS})
+                   WHERE element_type = 'text' AND regexp_matches(element_content, '^RO [0-9]+'))
+"""
+
+
+def _assigned(marker: str) -> str:
+    return f"""
+  SELECT path, element_id, element_type, element_content, page_id,
+         last_value(CASE WHEN element_type = 'text' AND regexp_matches(element_content, '^{marker}')
+                         THEN regexp_extract(element_content, '^{marker}', 1) END IGNORE NULLS)
+           OVER (PARTITION BY path
+                 ORDER BY element_id, element_content NULLS FIRST, element_type NULLS FIRST,
+                          page_id NULLS FIRST
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS number
+  FROM ({_ELEMENTS})
+"""
+
+
+def _kept(marker: str) -> str:
+    return f"""
+  SELECT * FROM ({_assigned(marker)})
+  WHERE number IS NOT NULL AND element_type IS NOT NULL AND element_type <> 'page_footer'
+    AND element_content IS NOT NULL
+"""
+
+
+_ORDER = "element_id, element_content NULLS FIRST, element_type NULLS FIRST, page_id NULLS FIRST"
+
+CHUNK_REPAIR_ORDERS_SQL = f"""
+SELECT path, number AS ro_number, string_agg(element_content, chr(10) ORDER BY {_ORDER}) AS ro_content
+FROM ({_kept('RO ([0-9]+)')}) GROUP BY path, number
+"""
+
+CHUNK_INVOICES_SQL = f"""
+SELECT path, number AS invoice_number,
+       string_agg(element_content, chr(10) ORDER BY {_ORDER}) AS invoice_content
+FROM ({_kept('INVOICE ([0-9]+)')}) GROUP BY path, number
+"""
+
+ORDER_PAGE_SPANS_SQL = f"""
+SELECT path, number AS ro_number, COUNT(*) AS n_elements, MIN(page_id) AS first_page,
+       MAX(page_id) AS last_page, COUNT(DISTINCT page_id) AS n_pages
+FROM ({_kept('RO ([0-9]+)')}) GROUP BY path, number
+"""
+
+DUPLICATE_CHUNKS_ACROSS_FILES_SQL = """
+SELECT ro_number, COUNT(DISTINCT path) AS n_files, list_sort(list_distinct(list(path))) AS files
+FROM ro_chunks GROUP BY ro_number, ro_content HAVING COUNT(DISTINCT path) >= 2
+"""
+
+DUPLICATE_FILE_CONTENT_SQL = """
+WITH f AS (SELECT path, content FROM doc_files WHERE length > 0),
+     g AS (SELECT content, MIN(path) AS first_path, COUNT(DISTINCT path) AS n_copies
+           FROM f GROUP BY content HAVING COUNT(DISTINCT path) >= 2)
+SELECT f.path, g.first_path, g.n_copies FROM f JOIN g ON f.content = g.content
+"""
+
+# Parse outcome of a file row: empty, scan, encoding or parsed, for non-hidden names.
+FILE_OUTCOMES_SQL = """
+SELECT path, length,
+       CASE WHEN length = 0 OR octet_length(content) = 0 THEN 'empty'
+            WHEN starts_with(hex(content), '25504446') THEN 'scan'
+            WHEN try(decode(content)) IS NULL THEN 'encoding'
+            ELSE 'parsed' END AS outcome
+FROM doc_files WHERE NOT regexp_matches(path, '/[_.][^/]*$')
+"""
+
+QUARANTINE_UNREADABLE_FILES_SQL = f"""
+SELECT path, outcome AS reason FROM ({FILE_OUTCOMES_SQL}) WHERE outcome <> 'parsed'
+"""
