@@ -285,3 +285,78 @@ FROM doc_files WHERE NOT regexp_matches(path, '/[_.][^/]*$')
 QUARANTINE_UNREADABLE_FILES_SQL = f"""
 SELECT path, outcome AS reason FROM ({FILE_OUTCOMES_SQL}) WHERE outcome <> 'parsed'
 """
+
+
+def _json_int(j: str, path: str) -> str:
+    s = f"json_extract_string({j}, '{path}')"
+    return (f"CASE json_type({j}, '{path}') WHEN 'BIGINT' THEN TRY_CAST({s} AS INTEGER) "
+            f"WHEN 'UBIGINT' THEN TRY_CAST({s} AS INTEGER) "
+            f"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '-?[0-9]+') "
+            f"THEN TRY_CAST({s} AS INTEGER) END END")
+
+
+def _json_number(j: str, path: str) -> str:
+    s = f"json_extract_string({j}, '{path}')"
+    return (f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN TRY_CAST({s} AS DOUBLE) "
+            f"WHEN json_type({j}, '{path}') = 'VARCHAR' AND "
+            f"regexp_full_match({s}, '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({s} AS DOUBLE) END")
+
+
+def _json_text(j: str, path: str) -> str:
+    return (f"CASE json_type({j}, '{path}') WHEN 'VARCHAR' THEN json_extract_string({j}, '{path}') "
+            f"WHEN 'NULL' THEN NULL ELSE CAST(json_extract({j}, '{path}') AS VARCHAR) END")
+
+
+def _json_leaf(j: str, path: str, kind: str) -> str:
+    return {"int": _json_int, "amount": _json_number}.get(kind, _json_text)(j, path)
+
+
+_KEPT_ENVELOPES = """
+  SELECT path, ro_number, extracted AS j FROM ro_extractions
+  WHERE extracted IS NULL OR (json_valid(extracted) AND
+        coalesce(json_type(extracted, '$.error_message'), 'NULL') = 'NULL')
+"""
+
+FLATTEN_REPAIR_ORDERS_SQL = "SELECT ro_number, " + ", ".join(
+    f"{_json_leaf('j', f'$.response.{src}.value', kind)} AS {out}"
+    for out, src, kind in envelopes.ORDER_FIELDS) + f", path AS source_file FROM ({_KEPT_ENVELOPES})"
+
+_LINES = f"""
+  SELECT ro_number, unnest(json_extract(j, '$.response.service_lines[*]')) AS l
+  FROM ({_KEPT_ENVELOPES})
+  WHERE json_type(j, '$.response.service_lines') = 'ARRAY'
+"""
+
+FLATTEN_SERVICE_LINES_SQL = "SELECT ro_number, " + ", ".join(
+    f"{_json_leaf('l', f'$.{src}.value', kind)} AS {out}"
+    for out, src, kind in envelopes.LINE_FIELDS) + f" FROM ({_LINES})"
+
+_PARTS = f"""
+  SELECT ro_number, {_json_int('l', '$.line_number.value')} AS line_number,
+         {_json_text('l', '$.op_code.value')} AS op_code,
+         {_json_text('l', '$.technician.value')} AS technician,
+         unnest(json_extract(l, '$.parts[*]')) AS p
+  FROM ({_LINES}) WHERE json_type(l, '$.parts') = 'ARRAY'
+"""
+
+FLATTEN_PARTS_DETAIL_SQL = "SELECT ro_number, line_number, op_code, technician, " + ", ".join(
+    f"{_json_leaf('p', f'$.{src}.value', kind)} AS {out}"
+    for out, src, kind in envelopes.PART_FIELDS) + f" FROM ({_PARTS})"
+
+EXTRACTION_FAILURES_SQL = f"""
+SELECT path, ro_number,
+       CASE WHEN json_valid(extracted) THEN {_json_text('extracted', '$.error_message')} END
+         AS error_message
+FROM ro_extractions
+WHERE extracted IS NOT NULL AND (NOT json_valid(extracted) OR
+      coalesce(json_type(extracted, '$.error_message'), 'NULL') <> 'NULL')
+"""
+
+ENVELOPE_FIELD_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{src}' AS field, "
+    f"COUNT(*) FILTER (WHERE {_json_leaf('j', f'$.response.{src}.value', kind)} IS NOT NULL) "
+    f"AS n_usable, COUNT(*) FILTER (WHERE {_json_leaf('j', f'$.response.{src}.value', kind)} "
+    f"IS NULL) AS n_missing FROM ({_KEPT_ENVELOPES}) WHERE j IS NOT NULL"
+    for _, src, kind in envelopes.ORDER_FIELDS)
