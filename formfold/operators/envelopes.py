@@ -13,36 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.envelope import as_variant, error_of, leaf, variant_array
+from formfold.operators.schema import level_at, scalar_fields
+from formfold.presets import REPAIR_ORDER_SCHEMA
 
-# Envelope fields of an order and how to read them: (output, response field, kind).
-ORDER_FIELDS = (
-    ("vin", "vin", "text"), ("vehicle_year", "year", "int"), ("make", "make", "text"),
-    ("model", "model", "text"), ("color", "color", "text"),
-    ("license_plate", "license_plate", "text"), ("miles_in", "miles_in", "int"),
-    ("miles_out", "miles_out", "int"), ("service_advisor", "service_advisor", "text"),
-    ("total_labor", "total_labor", "amount"), ("total_parts", "total_parts", "amount"),
-    ("total_misc", "total_misc", "amount"), ("total_charges", "total_charges", "amount"),
-    ("total_discounts", "total_discounts", "amount"), ("sales_tax", "sales_tax", "amount"),
-    ("total_due", "total_due", "amount"),
-)
-
-LINE_FIELDS = (
-    ("line_number", "line_number", "int"), ("pay_type", "pay_type", "text"),
-    ("op_code", "op_code", "text"),
-    ("operation_description", "operation_description", "text"),
-    ("complaint", "complaint", "text"), ("cause", "cause", "text"),
-    ("correction", "correction", "text"), ("technician", "technician", "text"),
-    ("labor_hours", "labor_hours", "amount"), ("labor_subtotal", "labor_subtotal", "amount"),
-    ("labor_cost", "labor_cost", "amount"), ("parts_total", "parts_total", "amount"),
-    ("labor_discount", "labor_discount", "amount"), ("misc_charges", "misc_charges", "amount"),
-    ("line_subtotal", "line_subtotal", "amount"),
-)
-
-PART_FIELDS = (
-    ("part_number", "part_number", "text"), ("part_description", "description", "text"),
-    ("quantity", "quantity", "int"), ("part_cost", "part_cost", "amount"),
-    ("part_sale", "part_sale", "amount"),
-)
+#: Published names of response fields whose schema name differs.
+RESPONSE_RENAMES = {"year": "vehicle_year", "description": "part_description"}
+
+
+def _fields(path: tuple[str, ...], exclude: tuple[str, ...] = ()) -> tuple:
+    """``(published name, response name, kind)`` of one level of the repair-order schema."""
+    return tuple((RESPONSE_RENAMES.get(n, n), n, kind)
+                 for n, kind in scalar_fields(level_at(REPAIR_ORDER_SCHEMA, path))
+                 if n not in exclude)
+
+
+# Fields of an order, a service line and a part, in schema order.
+ORDER_FIELDS = _fields((), exclude=("ro_number",))
+LINE_FIELDS = _fields(("service_lines",))
+PART_FIELDS = _fields(("service_lines", "parts"))
 
 
 def with_envelope(df: DataFrame, column: str = "extracted") -> DataFrame:
@@ -72,38 +60,58 @@ def _leaves(v, fields, prefix: str):
     return [leaf(v, f"{prefix}{src}.value", kind).alias(out) for out, src, kind in fields]
 
 
-def flatten_orders(extracted: DataFrame, column: str = "extracted") -> DataFrame:
-    """One typed header row per kept envelope; the chunk's order number and file are used."""
+def flatten_level(extracted: DataFrame, schema, path: tuple[str, ...] = (),
+                  carry: dict[str, tuple[str, ...]] | None = None,
+                  exclude: tuple[str, ...] = (), renames: dict | None = None,
+                  file_column: str | None = None, key: str = "ro_number",
+                  column: str = "extracted") -> DataFrame:
+    """One typed row per item at ``path`` of every kept envelope, driven by ``schema``.
+
+    ``path`` names nested arrays from the top of the response (empty: one row
+    per envelope).  Scalars of the reached level become columns in schema
+    order, typed by the strict value rules; ``carry`` maps an array name to
+    fields of its items that are copied onto the rows below it.  Absent, null,
+    non-array or empty arrays give no rows.  With ``file_column`` the
+    envelope's ``path`` is added under that name.
+    """
+    renames = renames or {}
+    carry = carry or {}
     kept = successful(extracted, column)
-    v = F.col("_v")
-    return kept.select("ro_number", *_leaves(v, ORDER_FIELDS, "$.response."),
-                       F.col("path").alias("source_file"))
+    node = F.try_variant_get(F.col("_v"), "$.response", "variant")
+    rows = kept.select(key, F.col("path").alias("_path"), node.alias("_node"))
+    carried: list[str] = []
+    level = level_at(schema, ())
+    for depth, name in enumerate(path):
+        kinds = dict(scalar_fields(level))
+        lifted = [leaf(F.col("_node"), f"$.{c}.value", kinds[c]).alias(renames.get(c, c))
+                  for c in carry.get(name, ())]
+        rows = rows.select(key, "_path", *carried, *lifted,
+                           F.explode(variant_array(F.col("_node"), f"$.{name}")).alias("_node"))
+        carried += [renames.get(c, c) for c in carry.get(name, ())]
+        level = level_at(schema, path[:depth + 1])
+    leaves = [leaf(F.col("_node"), f"$.{n}.value", kind).alias(renames.get(n, n))
+              for n, kind in scalar_fields(level) if n not in exclude]
+    extra = [F.col("_path").alias(file_column)] if file_column else []
+    return rows.select(key, *carried, *leaves, *extra)
 
 
-def _lines(extracted: DataFrame, column: str) -> DataFrame:
-    kept = successful(extracted, column)
-    return kept.select("ro_number", F.explode(variant_array(F.col("_v"),
-                                                            "$.response.service_lines"))
-                       .alias("_line"))
+def flatten_orders(extracted: DataFrame, column: str = "extracted") -> DataFrame:
+    """One typed header row per kept envelope; the chunk's order number and file are used."""
+    return flatten_level(extracted, REPAIR_ORDER_SCHEMA, exclude=("ro_number",),
+                         renames=RESPONSE_RENAMES, file_column="source_file", column=column)
 
 
 def flatten_lines(extracted: DataFrame, column: str = "extracted") -> DataFrame:
     """One typed row per service line of every kept envelope (no file column)."""
-    return _lines(extracted, column).select(
-        "ro_number", *_leaves(F.col("_line"), LINE_FIELDS, "$."))
+    return flatten_level(extracted, REPAIR_ORDER_SCHEMA, ("service_lines",),
+                         renames=RESPONSE_RENAMES, column=column)
 
 
 def flatten_parts(extracted: DataFrame, column: str = "extracted") -> DataFrame:
     """One typed row per part of every line, with its line's number, op code and technician."""
-    line = F.col("_line")
-    rows = _lines(extracted, column).select(
-        "ro_number",
-        leaf(line, "$.line_number.value", "int").alias("line_number"),
-        leaf(line, "$.op_code.value", "text").alias("op_code"),
-        leaf(line, "$.technician.value", "text").alias("technician"),
-        F.explode(variant_array(line, "$.parts")).alias("_part"))
-    return rows.select("ro_number", "line_number", "op_code", "technician",
-                       *_leaves(F.col("_part"), PART_FIELDS, "$."))
+    return flatten_level(extracted, REPAIR_ORDER_SCHEMA, ("service_lines", "parts"),
+                         carry={"parts": ("line_number", "op_code", "technician")},
+                         renames=RESPONSE_RENAMES, column=column)
 
 
 def field_coverage(extracted: DataFrame, column: str = "extracted") -> DataFrame:

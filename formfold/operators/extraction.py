@@ -192,3 +192,20 @@ def extract_envelopes(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
                         F.struct(*response).alias("response"))
     return staged.select("path", preset.number_column, F.to_json(envelope).alias("extracted"))
 
+
+
+def extract_fields(chunks: DataFrame, preset: LayoutPreset, backend=None,
+                   instructions: str | None = None) -> DataFrame:
+    """``path, <number>, extracted``: fill the preset's schema from every chunk.
+
+    Without ``backend`` the layout rules run as column expressions.  A
+    ``backend`` is a factory of model callables ``(text, schema, instructions)
+    -> response``, created once per partition and called once per chunk.
+    Either way failures stay in the envelope, one per row.
+    """
+    if backend is None:
+        return extract_envelopes(chunks, preset)
+    from formfold.operators.backends import extract_with_backend
+    return extract_with_backend(chunks, backend, preset.schema_json, instructions,
+                                text_column=preset.content_column,
+                                keys=("path", preset.number_column))

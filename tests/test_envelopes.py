@@ -114,3 +114,38 @@ def test_upsert_keeps_other_files(spark):
     files = spark.createDataFrame([("a",), ("c",)], "path string")
     out = envelopes.upsert_by_file(existing, new, files)
     assert sorted(tuple(r) for r in out.collect()) == [("1", "a"), ("3", "b")]
+
+
+def test_schema_types_and_typed_responses(spark):
+    from formfold.operators import schema
+    from formfold.presets import REPAIR_ORDER_SCHEMA
+    struct = schema.to_struct(REPAIR_ORDER_SCHEMA)
+    assert struct["year"].dataType.simpleString() == "int"
+    assert struct["service_lines"].dataType.elementType["parts"].dataType \
+        .elementType["part_sale"].dataType.simpleString() == "double"
+    df = _env(spark, EDGE)
+    typed = {r.ro_number: r for r in schema.typed_responses(df, REPAIR_ORDER_SCHEMA).collect()}
+    assert typed["2"].response.year == 2019 and typed["2"].response.service_lines is None
+    lines = typed["4"].response.service_lines
+    assert [(ln.line_number, ln.pay_type) for ln in lines] == [(None, "CUST"), (3, None)]
+    assert lines[1].parts[0].quantity == 2019
+    assert typed["1"].error_message == "timeout"
+
+
+def test_flatten_follows_a_new_schema(spark):
+    from formfold.operators import envelopes as env
+    # A made-up second document type: invoices with items.
+    schema = {"invoice_number": {"type": "string"},
+              "items": {"type": "array", "items": {"type": "object", "properties": {
+                  "sku": {"type": "string"}, "qty": {"type": "integer"},
+                  "amount": {"type": "number"}}}},
+              "total": {"type": "number"}}
+    df = spark.createDataFrame(
+        [("f", "9", json.dumps({"response": {**_wrap(invoice_number="9", total="10.5"),
+                                             "items": [_wrap(sku="A", qty="2", amount=4),
+                                                       _wrap(sku="B", qty="x")]}}))],
+        "path string, ro_number string, extracted string")
+    heads = env.flatten_level(df, schema, exclude=("invoice_number",), file_column="file")
+    assert [tuple(r) for r in heads.collect()] == [("9", 10.5, "f")]
+    items = env.flatten_level(df, schema, ("items",), carry={"items": ()})
+    assert sorted(tuple(r) for r in items.collect()) == [("9", "A", 2, 4.0), ("9", "B", None, None)]
