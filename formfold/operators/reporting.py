@@ -448,3 +448,28 @@ def failed_rules(rules: dict):
     names = sorted(rules)
     flagged = F.array(*[F.when(rules[n], F.lit(n)) for n in names])
     return F.filter(flagged, lambda x: x.isNotNull())
+
+
+def expect(df: DataFrame, rules: dict, on_violation: str = "count",
+           observation: Observation | None = None) -> DataFrame:
+    """Apply row-level quality rules (name -> predicate flagging a violation).
+
+    ``count`` keeps every row and records per-rule violation counts as metrics
+    of the action that consumes the result; ``drop`` keeps only rows breaking
+    no rule; ``fail`` keeps every row but stops the job at the first violating
+    row, naming the rules it breaks.
+    """
+    if on_violation == "count":
+        metrics = [F.count_if(pred).alias(name) for name, pred in rules.items()]
+        return df.observe(observation or Observation("expectations"), *metrics)
+    broken = F.lit(False)
+    for pred in rules.values():
+        broken = broken | F.coalesce(pred, F.lit(False))
+    if on_violation == "drop":
+        return df.where(~broken)
+    if on_violation == "fail":
+        message = F.concat(F.lit("quality rules broken: "),
+                           F.array_join(failed_rules(rules), ", "))
+        # A filter, not a dropped column: the check must stay in the plan.
+        return df.where(F.when(broken, F.raise_error(message)).isNull())
+    raise ValueError(f"unknown on_violation mode: {on_violation!r}")

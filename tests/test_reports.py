@@ -205,3 +205,16 @@ def test_connected_components_match_union_find(spark):
             parent[max(ra, rb)] = min(ra, rb)
     want = {n: find(n) for a, b in edges if a != b for n in (a, b)}
     assert got == want
+
+
+def test_expect_modes(spark):
+    df = spark.createDataFrame([(1, 2), (5, 3), (None, 4)], "miles_in int, miles_out int")
+    rules = {"odometer_backwards": (df.miles_in.isNotNull() & (df.miles_out < df.miles_in))}
+    obs = Observation("odometer")
+    assert reporting.expect(df, rules, "count", obs).count() == 3
+    assert obs.get["odometer_backwards"] == 1
+    assert reporting.expect(df, rules, "drop").count() == 2
+    with pytest.raises(Exception, match="odometer_backwards"):
+        reporting.expect(df, rules, "fail").collect()
+    assert reporting.expect(df.where("miles_in IS NULL OR miles_in < 5"), rules, "fail") \
+        .count() == 2
