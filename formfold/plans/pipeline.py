@@ -41,10 +41,17 @@ class PublishedTables:
     parts: DataFrame
 
 
-def publish(extracted: DataFrame, output_dir: str, register: bool = False) -> tuple:
+#: Catalog database the run's tables are registered in, apart from any views a
+#: caller keeps under the same short names.
+DATABASE = "formfold"
+
+
+def publish(extracted: DataFrame, output_dir: str, register: bool = False,
+            database: str = DATABASE) -> tuple:
     """Replace the three published tables from a stored envelope table."""
     def store(df, table):
-        return refresh_table(df, table_path(output_dir, table), table if register else None,
+        return refresh_table(df, table_path(output_dir, table),
+                             f"{database}.{table}" if register else None,
                              TABLE_DESCRIPTIONS[table])
 
     return (store(envelopes.flatten_orders(extracted), "repair_orders"),
@@ -54,7 +61,7 @@ def publish(extracted: DataFrame, output_dir: str, register: bool = False) -> tu
 
 def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
                  preset: LayoutPreset = REPAIR_ORDERS, relative_paths: bool = True,
-                 register: bool = True) -> PublishedTables:
+                 register: bool = True, database: str = DATABASE) -> PublishedTables:
     """One triggered run from ``source_folder`` to the six tables under ``output_dir``.
 
     Tables are stored as ``<output_dir>/<name>.parquet`` with the names
@@ -65,10 +72,11 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
     With ``relative_paths`` the stored ``path`` is the file's path below the
     folder (beginning ``/``), so tables do not depend on where the folder is
     mounted.  With ``register`` the tables are also registered in the session
-    catalog with their descriptions.
+    catalog, in ``database``, with their descriptions.
     """
     def store(df, table):
-        return refresh_table(df, table_path(output_dir, table), table if register else None,
+        return refresh_table(df, table_path(output_dir, table),
+                             f"{database}.{table}" if register else None,
                              TABLE_DESCRIPTIONS[table])
 
     files = read_documents(spark, source_folder)
@@ -79,7 +87,7 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
                                           preset.marker, preset.number_column,
                                           preset.content_column), "ro_chunks")
     extracted = store(extraction.extract_envelopes(chunks, preset), "ro_extractions")
-    orders, lines, parts = publish(extracted, output_dir, register)
+    orders, lines, parts = publish(extracted, output_dir, register, database)
     return PublishedTables(parsed, chunks, extracted, orders, lines, parts)
 
 

@@ -64,7 +64,8 @@ def refresh_table(df: DataFrame, path: str, name: str | None = None,
 
     Reading the result back cuts the lineage, so later steps start from the
     stored table rather than recomputing it.  Rerunning after an interrupted
-    write replaces the partial output.
+    write replaces the partial output.  A ``name`` may be qualified with a
+    database (``db.table``), which is created when missing.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -72,6 +73,8 @@ def refresh_table(df: DataFrame, path: str, name: str | None = None,
     writer.parquet(path)
     spark = df.sparkSession
     if name:
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.', 1)[0]}")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet",
                                   description=description or "")

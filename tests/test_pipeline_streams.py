@@ -139,3 +139,13 @@ def test_empty_and_late_files(spark, tmp_path):
     ingest.run_ingest(spark, str(root), parsed, ckpt)
     paths = {r.path for r in spark.read.parquet(parsed).select("path").collect()}
     assert {"/a/x y(copy).pdf", "/a/late.pdf"} <= paths
+
+
+def test_refresh_registers_described_tables(spark, doc_rows, tmp_path):
+    root = str(tmp_path / "folder")
+    _write(doc_rows, root)
+    pipeline.run_pipeline(spark, root, str(tmp_path / "out"))
+    tables = {t.name: t.description for t in spark.catalog.listTables(pipeline.DATABASE)}
+    assert set(tables) == set(pipeline.TABLE_DESCRIPTIONS)
+    assert all(tables[n] == pipeline.TABLE_DESCRIPTIONS[n] for n in tables)
+    assert spark.table(f"{pipeline.DATABASE}.repair_orders").count() > 0
