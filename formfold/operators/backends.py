@@ -37,7 +37,6 @@ def extract_with_backend(chunks: DataFrame, make_model: Callable[[], ExtractionM
     key_list = list(keys)
 
     def run(batches: Iterator) -> Iterator:
-        import pandas as pd
         model = make_model()
         for pdf in batches:
             out = []
