@@ -218,7 +218,7 @@ def odometer_anomalies(orders: DataFrame) -> DataFrame:
                     (F.col("miles_in") - F.col("miles_out")).alias("gap")))
 
 
-# --------------------------------------------------------------------------- single-table aggregates
+# ---------------------------------------------------------------------- single-table aggregates
 
 def pay_type_mix(lines: DataFrame) -> DataFrame:
     """Line count, distinct orders and line value per exact pay type, highest value first."""

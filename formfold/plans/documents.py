@@ -72,7 +72,8 @@ def document_elements(spark, tables_dir):
 
 
 def record_markers(spark, tables_dir):
-    return elements.record_markers(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker)
+    parsed = _t(spark, tables_dir).spread("parsed_docs")
+    return elements.record_markers(parsed, REPAIR_ORDERS.marker)
 
 
 def element_type_profile(spark, tables_dir):
@@ -81,7 +82,8 @@ def element_type_profile(spark, tables_dir):
 
 def chunk_repair_orders(spark, tables_dir, output_dir=None):
     """Chunk every parsed file by order marker; replace the chunk table and return it."""
-    chunks = chunking.chunk_records(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker)
+    parsed = _t(spark, tables_dir).spread("parsed_docs")
+    chunks = chunking.chunk_records(parsed, REPAIR_ORDERS.marker)
     return refresh_table(chunks, table_path(_out(spark, output_dir, "chunks"), "ro_chunks"),
                          description=TABLE_DESCRIPTIONS["ro_chunks"])
 
@@ -97,7 +99,8 @@ def files_without_records(spark, tables_dir):
 
 
 def order_page_spans(spark, tables_dir):
-    return chunking.record_page_spans(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker)
+    parsed = _t(spark, tables_dir).spread("parsed_docs")
+    return chunking.record_page_spans(parsed, REPAIR_ORDERS.marker)
 
 
 def extract_invoice_items(spark, tables_dir):
@@ -168,8 +171,8 @@ def envelope_field_coverage(spark, tables_dir):
 
 def _flatten(spark, tables_dir, output_dir, table, flatten):
     out = _out(spark, output_dir, "publish")
-    return refresh_table(flatten(_t(spark, tables_dir).spread("ro_extractions")), table_path(out, table),
-                         description=TABLE_DESCRIPTIONS[table])
+    rows = flatten(_t(spark, tables_dir).spread("ro_extractions"))
+    return refresh_table(rows, table_path(out, table), description=TABLE_DESCRIPTIONS[table])
 
 
 def flatten_repair_orders(spark, tables_dir, output_dir=None):

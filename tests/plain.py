@@ -68,7 +68,8 @@ def assigned_elements(rows, marker=MARKER_RO):
 
 
 def chunks(rows, marker=MARKER_RO):
-    return {k: "\n".join(e["content"] for e in v) for k, v in assigned_elements(rows, marker).items()}
+    assigned = assigned_elements(rows, marker)
+    return {k: "\n".join(e["content"] for e in v) for k, v in assigned.items()}
 
 
 def files_without_records(rows):
