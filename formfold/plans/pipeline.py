@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from formfold.operators import chunking, envelopes, extraction, parsing
 from formfold.presets import REPAIR_ORDERS, LayoutPreset
 from formfold.sources.files import read_documents, relative_to
-from formfold.sources.tables import refresh_table, spread, table_path
+from formfold.sources.tables import refresh_table, refresh_tables, spread, table_path
 
 TABLE_DESCRIPTIONS = {
     "parsed_docs": "One row per document file: layout elements, or the parse error",
@@ -48,15 +48,16 @@ DATABASE = "formfold"
 
 def publish(extracted: DataFrame, output_dir: str, register: bool = False,
             database: str = DATABASE) -> tuple:
-    """Replace the three published tables from a stored envelope table."""
-    def store(df, table):
-        return refresh_table(df, table_path(output_dir, table),
-                             f"{database}.{table}" if register else None,
-                             TABLE_DESCRIPTIONS[table])
-
-    return (store(envelopes.flatten_orders(extracted), "repair_orders"),
-            store(envelopes.flatten_lines(extracted), "service_lines"),
-            store(envelopes.flatten_parts(extracted), "parts_detail"))
+    """Replace the three published tables from a stored envelope table, concurrently."""
+    def job(df, table):
+        return (df, table_path(output_dir, table), f"{database}.{table}" if register else None,
+                TABLE_DESCRIPTIONS[table])
+
+    orders, lines, parts = refresh_tables([
+        job(envelopes.flatten_orders(extracted), "repair_orders"),
+        job(envelopes.flatten_lines(extracted), "service_lines"),
+        job(envelopes.flatten_parts(extracted), "parts_detail")])
+    return orders, lines, parts
 
 
 def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,

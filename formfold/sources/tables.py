@@ -81,6 +81,21 @@ def refresh_table(df: DataFrame, path: str, name: str | None = None,
     return spark.read.parquet(path)
 
 
+def refresh_tables(jobs: list[tuple]) -> list[DataFrame]:
+    """Run several independent :func:`refresh_table` calls as concurrent Spark jobs.
+
+    ``jobs`` holds argument tuples for :func:`refresh_table`.  Tables fanned out
+    of one stored input (orders, lines and parts of one envelope table) share no
+    work, so writing them at once keeps every core busy instead of idling
+    between three small jobs.  Results come back in the order given.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(refresh_table, *job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path``."""
     df.write.mode("append").parquet(path)
