@@ -363,3 +363,29 @@ ENVELOPE_FIELD_COVERAGE_SQL = " UNION ALL ".join(
     f"AS n_usable, COUNT(*) FILTER (WHERE {_json_leaf('j', f'$.response.{src}.value', kind)} "
     f"IS NULL) AS n_missing FROM ({_KEPT_ENVELOPES}) WHERE j IS NOT NULL"
     for _, src, kind in envelopes.ORDER_FIELDS)
+
+# White space as Python's str.isspace defines it, for blank-line tests in DuckDB.
+_BLANK_LINE = ("[\\s\\x0b\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}"
+               "\\x{202f}\\x{205f}\\x{3000}]*")
+
+PARSE_DOCUMENTS_SQL = f"""
+WITH f AS (SELECT d.path, d.content FROM doc_files d JOIN ({FILE_OUTCOMES_SQL}) o ON d.path = o.path
+           WHERE o.outcome = 'parsed'),
+t AS (SELECT path, CASE WHEN starts_with(decode(content), chr(65279)) THEN substr(decode(content), 2)
+                        ELSE decode(content) END AS text FROM f),
+pages AS (SELECT path, unnest(string_split(text, chr(12))) AS page,
+                 generate_subscripts(string_split(text, chr(12)), 1) - 1 AS page_id FROM t),
+lines AS (SELECT path, page_id, unnest(string_split(page, chr(10))) AS raw,
+                 generate_subscripts(string_split(page, chr(10)), 1) AS li FROM pages),
+kept AS (SELECT path, page_id, li,
+                CASE WHEN ends_with(raw, chr(13)) THEN substr(raw, 1, length(raw) - 1)
+                     ELSE raw END AS line
+         FROM lines),
+nonblank AS (SELECT * FROM kept WHERE NOT regexp_full_match(line, '{_BLANK_LINE}'))
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY page_id, li) - 1 AS element_id,
+       CASE WHEN li = max(li) OVER (PARTITION BY path, page_id)
+                 AND regexp_full_match(line, 'Page [0-9]+ of [0-9]+') THEN 'page_footer'
+            ELSE 'text' END AS element_type,
+       line AS element_content, page_id
+FROM nonblank
+"""
