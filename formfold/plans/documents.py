@@ -389,3 +389,123 @@ SELECT path, row_number() OVER (PARTITION BY path ORDER BY page_id, li) - 1 AS e
        line AS element_content, page_id
 FROM nonblank
 """
+
+
+# --------------------------------------------------------------------------- layout SQL
+
+def _layout_cells(source: str, keys: str, text: str) -> str:
+    """CTEs ``lines`` and ``lab`` (one row per cell, with line and cell positions)."""
+    ws = _BLANK_LINE[:-1]
+    return f"""
+lines AS (SELECT {keys}, unnest(string_split({text}, chr(10))) AS line,
+                 generate_subscripts(string_split({text}, chr(10)), 1) AS li FROM {source}),
+cells AS (SELECT {keys}, li, unnest(string_split(line, ' | ')) AS cell,
+                 generate_subscripts(string_split(line, ' | '), 1) AS ci FROM lines),
+lab AS (SELECT {keys}, li, ci, cell,
+               CASE WHEN strpos(cell, ': ') > 0 THEN substr(cell, 1, strpos(cell, ': ') - 1) END
+                 AS label,
+               CASE WHEN strpos(cell, ': ') > 0 THEN regexp_replace(
+                 substr(cell, strpos(cell, ': ') + 2), '^{ws}+|{ws}+$', '', 'g') END AS value
+        FROM cells)"""
+
+
+def _sql_typed(value: str, kind: str) -> str:
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({value}, '-?[0-9]+') THEN TRY_CAST({value} AS INTEGER) END"
+    if kind == "amount":
+        v = f"replace({value}, ',', '')"
+        return (f"CASE WHEN regexp_full_match({v}, '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({v} AS DOUBLE) END")
+    return value
+
+
+def _first_of(label: str, kind: str, alias: str) -> str:
+    return _sql_typed(f"arg_min(value, li * 100000 + ci) FILTER (WHERE label = '{label}')",
+                      kind) + f" AS {alias}"
+
+
+_RO = "ro_chunks"
+
+EXTRACT_ORDER_HEADERS_SQL = f"""
+WITH {_layout_cells(_RO, "path, ro_number", "ro_content")}
+SELECT path, ro_number,
+       {", ".join(_first_of(f.label, f.kind, f.name) for f in REPAIR_ORDERS.header)},
+       CASE WHEN count(*) FILTER (WHERE label = 'Total Due') = 0
+            THEN 'required field missing: Total Due' END AS error_message
+FROM lab GROUP BY path, ro_number
+"""
+
+_BLOCKS = f"""
+WITH {_layout_cells(_RO, "path, ro_number", "ro_content")},
+complete AS (SELECT path, ro_number, max(li) + 1 AS stop_all FROM lab GROUP BY ALL
+             HAVING count(*) FILTER (WHERE label = 'Total Due') > 0),
+opens AS (SELECT l.path, l.ro_number, l.li, regexp_extract(l.cell, '^#([0-9]+)$', 1) AS key
+          FROM lab l JOIN complete USING (path, ro_number)
+          WHERE l.ci = 1 AND regexp_full_match(l.cell, '#[0-9]+')),
+ends AS (SELECT DISTINCT path, ro_number, li FROM lab WHERE label = 'Labor Amount'),
+bounded AS (
+  SELECT o.path, o.ro_number, o.li AS start, o.key,
+         least(coalesce(lead(o.li) OVER (PARTITION BY o.path, o.ro_number ORDER BY o.li), c.stop_all),
+               coalesce((SELECT min(e.li) FROM ends e WHERE e.path = o.path
+                         AND e.ro_number = o.ro_number AND e.li > o.li), c.stop_all)) AS stop
+  FROM opens o JOIN complete c USING (path, ro_number)),
+block_cells AS (
+  SELECT b.path, b.ro_number, b.start, b.key, l.li, l.ci, l.cell, l.label, l.value
+  FROM bounded b JOIN lab l ON l.path = b.path AND l.ro_number = b.ro_number
+                           AND l.li >= b.start AND l.li < b.stop)"""
+
+EXTRACT_SERVICE_LINES_TEXT_SQL = _BLOCKS + f"""
+SELECT path, ro_number, TRY_CAST(key AS INTEGER) AS line_number,
+       {", ".join(_first_of(f.label, f.kind, f.name) for f in REPAIR_ORDERS.block_fields)}
+FROM block_cells GROUP BY path, ro_number, start, key
+"""
+
+EXTRACT_LINE_PARTS_TEXT_SQL = _BLOCKS + f""",
+block_heads AS (SELECT path, ro_number, start, key, {_first_of('Op', 'text', 'op_code')},
+                       {_first_of('Tech', 'text', 'technician')}
+                FROM block_cells GROUP BY path, ro_number, start, key),
+part_cells AS (SELECT p.path, p.ro_number, p.start, p.li AS part_li, c.li, c.ci, c.label, c.value
+               FROM block_cells p JOIN block_cells c
+                 ON c.path = p.path AND c.ro_number = p.ro_number AND c.start = p.start
+                AND c.li = p.li
+               WHERE p.ci = 1 AND p.cell = 'PART')
+SELECT h.path, h.ro_number, TRY_CAST(h.key AS INTEGER) AS line_number, h.op_code, h.technician,
+       p.part_number, p.part_description, p.quantity, p.part_cost, p.part_sale
+FROM (SELECT path, ro_number, start, part_li,
+             {", ".join(_first_of(f.label, f.kind, f.name) for f in REPAIR_ORDERS.item_fields)}
+      FROM part_cells GROUP BY path, ro_number, start, part_li) p
+JOIN block_heads h USING (path, ro_number, start)
+"""
+
+_INVOICE_CELLS = f"""
+WITH inv AS ({CHUNK_INVOICES_SQL}),
+{_layout_cells("inv", "path, invoice_number", "invoice_content")}"""
+
+EXTRACT_INVOICE_ITEMS_SQL = _INVOICE_CELLS + f""",
+items AS (SELECT path, invoice_number, li,
+                 row_number() OVER (PARTITION BY path, invoice_number ORDER BY li) AS item_seq
+          FROM lab WHERE ci = 1 AND cell = 'ITEM')
+SELECT i.path, i.invoice_number, CAST(i.item_seq AS INTEGER) AS item_seq,
+       {", ".join(_first_of(f.label, f.kind, f.name) for f in INVOICES.item_fields)}
+FROM items i JOIN lab l USING (path, invoice_number, li)
+GROUP BY i.path, i.invoice_number, i.item_seq
+"""
+
+INVOICE_TOTALS_CHECK_SQL = _INVOICE_CELLS + f""",
+items AS (SELECT path, invoice_number, li FROM lab WHERE ci = 1 AND cell = 'ITEM'),
+amounts AS (SELECT i.path, i.invoice_number, i.li, {_first_of('Amount', 'amount', 'amount')}
+            FROM items i JOIN lab l USING (path, invoice_number, li)
+            GROUP BY i.path, i.invoice_number, i.li),
+per_invoice AS (
+  SELECT c.path, c.invoice_number,
+         (SELECT count(*) FROM items i WHERE i.path = c.path
+            AND i.invoice_number = c.invoice_number) AS n_items,
+         {_first_of('Invoice Total', 'amount', 'stated_total')},
+         (SELECT sum(a.amount) FROM amounts a WHERE a.path = c.path
+            AND a.invoice_number = c.invoice_number) AS summed
+  FROM lab c GROUP BY c.path, c.invoice_number)
+SELECT path, invoice_number, CAST(n_items AS INTEGER) AS n_items, stated_total,
+       round(summed, 2) AS summed, round(stated_total - summed, 2) AS delta
+FROM per_invoice
+WHERE summed IS NOT NULL AND abs(coalesce(stated_total, 0) - summed) > 0.01
+"""
