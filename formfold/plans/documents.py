@@ -223,7 +223,7 @@ WHERE path NOT IN (SELECT path FROM ({_ELEMENTS})
 """
 
 
-def _assigned(marker: str) -> str:
+def _assigned(marker: str, source: str = _ELEMENTS) -> str:
     return f"""
   SELECT path, element_id, element_type, element_content, page_id,
          last_value(CASE WHEN element_type = 'text' AND regexp_matches(element_content, '^{marker}')
@@ -232,13 +232,13 @@ def _assigned(marker: str) -> str:
                  ORDER BY element_id, element_content NULLS FIRST, element_type NULLS FIRST,
                           page_id NULLS FIRST
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS number
-  FROM ({_ELEMENTS})
+  FROM ({source})
 """
 
 
-def _kept(marker: str) -> str:
+def _kept(marker: str, source: str = _ELEMENTS) -> str:
     return f"""
-  SELECT * FROM ({_assigned(marker)})
+  SELECT * FROM ({_assigned(marker, source)})
   WHERE number IS NOT NULL AND element_type IS NOT NULL AND element_type <> 'page_footer'
     AND element_content IS NOT NULL
 """
@@ -509,3 +509,4 @@ SELECT path, invoice_number, CAST(n_items AS INTEGER) AS n_items, stated_total,
 FROM per_invoice
 WHERE summed IS NOT NULL AND abs(coalesce(stated_total, 0) - summed) > 0.01
 """
+
