@@ -142,10 +142,6 @@ def _wrapped(value: Column, name: str) -> Column:
     return F.struct(value.alias("value")).alias(name)
 
 
-#: Response names that differ from the published column names.
-RESPONSE_NAMES = {"vehicle_year": "year", "part_description": "description"}
-
-
 def _is_total(f: Field) -> bool:
     return f.name.startswith("total_") or f.name == "sales_tax"
 
@@ -161,9 +157,10 @@ def extract_envelopes(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
         staged = with_blocks(staged, preset.block_opener, preset.block_end_label,
                              preset.item_first_cell)
 
+    names = preset.response_names
+
     def header(f: Field) -> Column:
-        return _wrapped(typed(value_in(*_cells(), f.label), f.kind),
-                        RESPONSE_NAMES.get(f.name, f.name))
+        return _wrapped(typed(value_in(*_cells(), f.label), f.kind), names.get(f.name, f.name))
 
     response = [_wrapped(F.col(preset.number_column), preset.number_column)]
     response += [header(f) for f in preset.header if not _is_total(f)]
@@ -171,22 +168,21 @@ def extract_envelopes(chunks: DataFrame, preset: LayoutPreset) -> DataFrame:
         def line(b: Column) -> Column:
             labels, values = b.getField("labels"), b.getField("values")
             body = [_wrapped(strict_int(b.getField("key")), preset.block_key)]
-            for f in preset.block_fields:
-                body.append(_wrapped(typed(value_in(labels, values, f.label), f.kind), f.name))
-                if f.name == "labor_cost":
-                    parts = F.transform(b.getField("items"), lambda span: F.struct(*[
-                        _wrapped(typed(value_in(span.getField("labels"),
-                                                span.getField("values"), p.label), p.kind),
-                                 RESPONSE_NAMES.get(p.name, p.name))
-                        for p in preset.item_fields]))
-                    body.append(parts.alias("parts"))
+            body += [_wrapped(typed(value_in(labels, values, f.label), f.kind),
+                              names.get(f.name, f.name)) for f in preset.block_fields]
+            if preset.item_first_cell:
+                items = F.transform(b.getField("items"), lambda span: F.struct(*[
+                    _wrapped(typed(value_in(span.getField("labels"), span.getField("values"),
+                                            p.label), p.kind), names.get(p.name, p.name))
+                    for p in preset.item_fields]))
+                body.append(items.alias(preset.item_array))
             return F.struct(*body)
-        response.append(F.transform("_blocks", line).alias("service_lines"))
+        response.append(F.transform("_blocks", line).alias(preset.block_array))
     elif preset.item_first_cell:
         items = F.transform(lines_starting(preset.item_first_cell), lambda span: F.struct(*[
             _wrapped(typed(value_in(span.getField("labels"), span.getField("values"), f.label),
-                           f.kind), f.name) for f in preset.item_fields]))
-        response.append(items.alias("items"))
+                           f.kind), names.get(f.name, f.name)) for f in preset.item_fields]))
+        response.append(items.alias(preset.item_array))
     response += [header(f) for f in preset.header if _is_total(f)]
     envelope = F.struct(_required_error(preset).alias("error_message"),
                         F.struct(*response).alias("response"))
