@@ -21,6 +21,8 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
+from formfold.session import ship_package
+
 ExtractionModel = Callable[[str, dict, str | None], dict]
 
 
@@ -35,6 +37,7 @@ def extract_with_backend(chunks: DataFrame, make_model: Callable[[], ExtractionM
     """
     schema = json.loads(schema_json)
     key_list = list(keys)
+    ship_package(chunks.sparkSession)
 
     def run(batches: Iterator) -> Iterator:
         model = make_model()

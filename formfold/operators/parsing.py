@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from formfold.operators.elements import ELEMENTS_DDL, PARSED_DDL
 from formfold.functions.values import WHITESPACE
+from formfold.session import ship_package
 from formfold.sources.files import is_hidden
 
 FOOTER_PATTERN = r"^Page [0-9]+ of [0-9]+\z"
@@ -136,6 +137,7 @@ def parse_with_backend(files: DataFrame, make_recognizer: Callable[[], Recognize
     cross into Python, in Arrow batches.
     """
     src = files.where(~is_hidden(F.col("path"))) if drop_hidden else files
+    ship_package(files.sparkSession)
 
     def run(batches: Iterator) -> Iterator:
         import pandas as pd

@@ -74,3 +74,21 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package.
+
+    Steps that run Python on the executors (model backends, file checks)
+    pickle references to this package's functions.  Workers find the package
+    when it is installed on the executors; otherwise the folder that holds it is
+    added to the workers' ``PYTHONPATH`` through the context's environment,
+    which every later Python function carries to its workers.
+    """
+    import formfold
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(formfold.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
