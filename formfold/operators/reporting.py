@@ -473,3 +473,22 @@ def expect(df: DataFrame, rules: dict, on_violation: str = "count",
         # A filter, not a dropped column: the check must stay in the plan.
         return df.where(F.when(broken, F.raise_error(message)).isNull())
     raise ValueError(f"unknown on_violation mode: {on_violation!r}")
+
+
+def comeback_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Vehicles whose same operation code appears on two or more distinct orders.
+
+    ``vin, op_code, n_orders, first_miles, last_miles``: repeated work on one
+    vehicle, a hint that an earlier repair did not hold (or a scheduled service).
+    Lines are reduced to distinct (order, op code) pairs before the join, and
+    the per-vehicle counts use partial aggregation, so a fleet vehicle with a
+    third of all orders is summed per task.
+    """
+    ops = lines.where(F.col("op_code").isNotNull()).select("ro_number", "op_code").distinct()
+    visits = (_has_vin(orders).select("vin", "ro_number", "miles_in")
+              .join(ops, "ro_number"))
+    return (visits.groupBy("vin", "op_code")
+            .agg(F.count_distinct("ro_number").alias("n_orders"),
+                 F.min("miles_in").alias("first_miles"),
+                 F.max("miles_in").alias("last_miles"))
+            .where(F.col("n_orders") >= 2))

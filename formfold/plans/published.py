@@ -491,3 +491,19 @@ SELECT * FROM (
   FROM repair_orders)
 WHERE len(failed_rules) > 0
 """
+
+
+def comeback_candidates(spark, tables_dir):
+    """Vehicles with the same operation code on two or more orders."""
+    t = _t(spark, tables_dir)
+    return reporting.comeback_candidates(t.repair_orders, t.service_lines)
+
+
+COMEBACK_CANDIDATES_SQL = """
+SELECT r.vin, s.op_code, COUNT(DISTINCT r.ro_number) AS n_orders,
+       MIN(r.miles_in) AS first_miles, MAX(r.miles_in) AS last_miles
+FROM repair_orders r JOIN (SELECT DISTINCT ro_number, op_code FROM service_lines
+                           WHERE op_code IS NOT NULL) s ON r.ro_number = s.ro_number
+WHERE r.vin IS NOT NULL AND NOT regexp_matches(r.vin, '^\\s*$')
+GROUP BY r.vin, s.op_code HAVING COUNT(DISTINCT r.ro_number) >= 2
+"""

@@ -48,6 +48,7 @@ CHECKED = {
     "approx_heavy_parts": published.APPROX_HEAVY_PARTS_SQL,
     "quality_rule_counts": published.QUALITY_RULE_COUNTS_SQL,
     "quarantine_invalid_orders": published.QUARANTINE_INVALID_ORDERS_SQL,
+    "comeback_candidates": published.COMEBACK_CANDIDATES_SQL,
 }
 
 ORDERED = {"order_summary", "all_orders", "revenue_by_advisor", "pay_type_mix",
@@ -218,3 +219,16 @@ def test_expect_modes(spark):
         reporting.expect(df, rules, "fail").collect()
     assert reporting.expect(df.where("miles_in IS NULL OR miles_in < 5"), rules, "fail") \
         .count() == 2
+
+
+def test_comeback_candidates_flag_repeated_work(spark):
+    # Made-up orders: one vehicle back for the same brake job, one order in two files.
+    orders = spark.createDataFrame(
+        [("1", "V1", 1000, "a"), ("2", "V1", 5000, "b"), ("3", "V2", 10, "c"),
+         ("3", "V2", 10, "d"), ("4", " ", 7, "e"), ("5", " ", 8, "e")],
+        "ro_number string, vin string, miles_in int, source_file string")
+    lines = spark.createDataFrame(
+        [("1", "BRK"), ("1", "BRK"), ("2", "BRK"), ("2", "LOF"), ("3", "BRK"), ("4", "X"),
+         ("5", "X")], "ro_number string, op_code string")
+    got = [tuple(r) for r in reporting.comeback_candidates(orders, lines).collect()]
+    assert got == [("V1", "BRK", 2, 1000, 5000)]
