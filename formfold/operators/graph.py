@@ -1,11 +1,11 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Minimum-label propagation with pointer jumping: every node starts with its
-own label, repeatedly takes the least label among itself and its neighbours,
-then jumps to its label's label.  Labels converge to the least node of each
-component in a number of rounds logarithmic in the component diameter for
-typical graphs.  Each round is checkpointed to the shared checkpoint folder,
-so lineage stays short and a lost executor recomputes one round only.
+Alternating large-star and small-star steps: links are kept as (node, lower
+neighbour).  A large-star step hangs a node's higher neighbours on the least node
+it knows, a small-star step does the same with its lower neighbours.  Components
+never change, and the links end as one star per component.  The number of rounds
+grows with the logarithm of the longest chain.  Every half round is written to the
+shared checkpoint folder and read back, so plans and size estimates do not grow.
 """
 
 from __future__ import annotations
@@ -13,38 +13,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formfold.session import checkpoint_root
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
-    """``node, component`` for every node of ``edges``; ``component`` is the least
-    node of its component."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")) \
-        .withColumnRenamed("a", "node").checkpoint()
-    for _ in range(max_rounds):
-        via_neighbours = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                          .groupBy("a").agg(F.min("label").alias("nb"))
-                          .withColumnRenamed("a", "node"))
-        stepped = (labels.join(via_neighbours, "node", "left")
-                   .select("node", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nb", "label")).alias("label")))
-        jumped = (stepped.alias("x")
-                  .join(stepped.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-                  .select(F.col("x.node").alias("node"), F.col("x.old").alias("old"),
-                          F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+from formfold.session import Stored
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node that an edge links to another node;
+    ``component`` is the least node of its component.
+
+    Runs until a round changes nothing, however many rounds that takes.  Edges
+    with a null end and edges from a node to itself link nothing.
+    """
+    store = Stored(edges.sparkSession, "components")
+    links = store(edges.select(F.greatest(src, dst).alias("node"), F.least(src, dst).alias("low"))
+                  .where(F.col(src).isNotNull() & F.col(dst).isNotNull()
+                         & (F.col(src) != F.col(dst))).distinct())
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        links = store(_small_star(store(_large_star(links))))
+        store.drop_before(2)
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.select("node", F.col("low").alias("component")).unionByName(roots)
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low")),
+                           F.sum(F.xxhash64("low", "node").cast("decimal(38,0)"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node's higher neighbours move to the least node of its neighbourhood."""
+    least = (links.select(F.col("low").alias("at"), F.col("low").alias("seen"))
+             .unionByName(links.select(F.col("node").alias("at"), F.col("low").alias("seen")))
+             .groupBy("at").agg(F.min("seen").alias("least")))
+    return (links.join(least, links["low"] == least["at"])
+            .select("node", F.col("least").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node and its lower neighbours move to the least of them."""
+    least = links.groupBy("node").agg(F.min("low").alias("least"))
+    moved = (links.join(least, "node").where(F.col("low") != F.col("least"))
+             .select(F.col("low").alias("node"), F.col("least").alias("low")))
+    return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
 
 
 def linked_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:

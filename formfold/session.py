@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that suit every job in this package.  Adaptive execution re-plans
 #: joins and coalesces shuffle partitions at run time and splits skewed join
@@ -43,13 +44,17 @@ def build_session(master: str | None = None, app_name: str = "formfold",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local session, as in tests) a fresh folder is created
-    and registered, so later calls in the same session agree.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set: a folder on the driver's own disk would be invisible to the
+    executors.  Only a local session (as in tests) gets a fresh folder, which is
+    registered so that later calls in the same session agree.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                             f"executors share; this session runs on {sc.master}")
         root = tempfile.mkdtemp(prefix="formfold-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -62,6 +67,34 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class Stored:
+    """Intermediate tables of one job run, kept in the shared checkpoint folder.
+
+    A step that several later steps read, or that ends a round of an iteration,
+    is written once and read back: lineage ends there, a lost executor costs no
+    earlier step, and size estimates start afresh from the files.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, label)
+        self._made = 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self._made += 1
+        path = f"{self.root}/{self._made:04d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_before(self, keep: int) -> None:
+        """Remove all but the last ``keep`` tables that this object wrote."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for k in range(1, self._made - keep + 1):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{k:04d}")
+            path.getFileSystem(conf).delete(path, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs accept a Spark path."""
     if path.startswith("file://"):
