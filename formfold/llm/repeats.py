@@ -129,10 +129,10 @@ def _read(block: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray, n
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 50, with_text: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs``, and
-    the remaining bytes as ``kept_bytes`` if asked for.
+    the remaining text as ``kept_text`` if asked for.
 
     Strings are compared as UTF-8 bytes of the input, so removals do not depend on each
-    other, and a cut can fall inside a character.  A null text is empty.  Rows that repeat
+    other, and a cut can fall inside a character, whose other bytes ``kept_text`` leaves out.  A null text is empty.  Rows that repeat
     an id do not remove each other's text; a null id counts as larger than all others.
     """
     if window < 2 * _SEED or window > 64:
@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             earlier = first[np.repeat(at[own], count) + inner] < np.repeat(ids[runs.doc[known]], count)
             hit[(np.repeat(runs.start[known], count) + inner)[earlier]] = True
         out = {"doc_id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [],
-               "kept_bytes": []}
+               "kept_text": []}
         for id_, begin, end in zip(ids.tolist(), np.append(0, ends), ends, strict=False):
             gone = _covered(hit[begin:end], window)
             kept = data[begin:end][~gone].tobytes()
@@ -264,8 +264,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out["n_removed"].append(end - begin - len(kept))
             out["n_spans"].append(np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum()))
             out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
-            out["kept_bytes"].append(kept if with_text else None)
-        types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+            out["kept_text"].append(kept.decode(errors="ignore") if with_text else None)
+        types = [pa.int64()] * 4 + [pa.string(), pa.string()]
         return pa.table([pa.array(v, t) for v, t in zip(out.values(), types, strict=True)], names=list(out))
 
     def by_shard(rows: DataFrame):
@@ -280,8 +280,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         firsts, "block long, digests binary, lengths binary, firsts binary")
     done = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-             "kept_bytes binary")
-    return done if with_text else done.drop("kept_bytes")
+             "kept_text string")
+    return done if with_text else done.drop("kept_text")
 
 
 def _covered(hit: np.ndarray, window: int) -> np.ndarray:
