@@ -34,6 +34,9 @@ from formfold.sources.tables import read_table
 SPACE = "▁"
 #: Longest word, in characters, whose boundaries fit the fold's bit mask.
 LATTICE_CHARS = 60
+#: Tasks that encode words, for each block of documents.  A word's lattice has some fifty times
+#: the rows of its word, so tasks take few words.
+TASKS_PER_BLOCK = 8
 #: Blocks that share one encoding of a word; bounds the list of those that asked for it.
 SECTION_BLOCKS = 4_096
 
@@ -172,26 +175,26 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     ship_package(spark)
     id_of = np.array([i for i, _ in model.pieces.values()], dtype=np.int32)  # by rank
     blocks = Stored(spark, "pieces")(pack(docs, id_col, text_col))
-    sections = -(-blocks.count() // SECTION_BLOCKS) or 1
+    count = blocks.count()
+    sections, tasks = -(-count // SECTION_BLOCKS) or 1, TASKS_PER_BLOCK * count or 1
 
-    def texts(batch: pa.RecordBatch | pa.Table, row: int) -> list[str]:
-        data, begin = unpack(batch["data"][row]).tobytes(), 0
-        out = []
+    def texts(batch: pa.RecordBatch | pa.Table, row: int) -> Iterator[str]:
+        data, begin = unpack(batch["data"][row]), 0
         for end in batch["ends"][row].as_py():
-            out.append(data[begin:end].decode())
+            yield data[begin:end].tobytes().decode()
             begin = end
-        return out
 
-    def asked(batch: pa.RecordBatch | pa.Table, row: int) -> tuple[list[list[str]], list[str]]:
-        """The words of each text, and the distinct ones for the lattice in order."""
-        found = [model.words(t) for t in texts(batch, row)]
-        return found, sorted({w for words in found for w in words if len(w) <= LATTICE_CHARS})
+    def distinct_words(batch: pa.RecordBatch | pa.Table, row: int) -> list[str]:
+        found: set[str] = set()
+        for text in texts(batch, row):
+            found.update(model.words(text))
+        return sorted(found)
 
     def to_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = batch["block"][row].as_py()
-                words = asked(batch, row)[1]
+                words = [w for w in distinct_words(batch, row) if len(w) <= LATTICE_CHARS]
                 for at in range(0, len(words), 50_000):
                     part = words[at:at + 50_000]
                     yield pa.RecordBatch.from_arrays(
@@ -234,7 +237,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
             yield from flush(held)
 
     def to_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found, words = asked(block, 0)
+        every = distinct_words(block, 0)
+        words = [w for w in every if len(w) <= LATTICE_CHARS]
         read = lambda name, kind: np.concatenate(
             [np.empty(0, kind), *(unpack(x).view(kind) for x in answers[name])])
         places, size, flat = read("places", np.int32), read("sizes", np.uint8).astype(np.int64), \
@@ -244,7 +248,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
         # Words that the lattice left out are merged here and stand after the others.
         number = {w: i for i, w in enumerate(words)}
         rest = dict.fromkeys(words[i] for i in np.flatnonzero(sizes == 0))
-        rest |= dict.fromkeys(w for ws in found for w in ws if len(w) > LATTICE_CHARS)
+        rest |= dict.fromkeys(w for w in every if len(w) > LATTICE_CHARS)
         more = [model.encode_word(w) for w in rest]
         number |= {w: len(words) + i for i, w in enumerate(rest)}
         added = np.array([len(m) for m in more], dtype=np.int64)
@@ -252,8 +256,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
         sizes = np.concatenate([sizes, added])
         flat = np.concatenate([flat, np.array([i for m in more for i in m], dtype=np.int32)])
         out, exact = [], []
-        for words_, text in zip(found, texts(block, 0), strict=True):
-            own = np.fromiter(map(number.__getitem__, words_), np.int64, len(words_))
+        for text in texts(block, 0):
+            own = np.fromiter(map(number.__getitem__, model.words(text)), np.int64)
             size = sizes[own]
             offset = np.repeat(begins[own] - (np.cumsum(size) - size), size)
             ids = flat[offset + np.arange(len(offset))]
@@ -266,7 +270,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
 
     askers = blocks.select("block", "ends", "data") \
         .mapInArrow(to_words, "word string, section int, block long, place int") \
-        .repartition("word", "section").groupBy(F.xxhash64("word").alias("hash"), "word", "section") \
+        .repartition(tasks, "word", "section").groupBy(F.xxhash64("word").alias("hash"), "word", "section") \
         .agg(F.collect_list(F.struct("block", "place")).alias("askers"))
     encoded = evaluate_once(lattices(askers, model, "askers"),
                             ranks=F.expr(merged_ranks("edges", "word")))

@@ -34,9 +34,11 @@ from formfold.session import Stored
 from formfold.sources.tables import read_table
 
 #: Text whose keys go to one shard, and bytes that are sorted in one suffix array.
-SHARD_BYTES, ARRAY_BYTES = 24 << 20, 3 << 20
+SHARD_BYTES, ARRAY_BYTES = 24 << 20, 2 << 20
 _SEED = 16  # bytes of a hashed substring
 _PIECE = 1 << 20
+#: Keys keep 48 bits, to move less; keys that agree by chance only cause some needless work.
+_KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _NO_ID = np.iinfo(np.int64).max
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9))
 
@@ -102,7 +104,8 @@ def window_runs(data: np.ndarray, ends: np.ndarray, window: int) -> Runs:
     for k in range(0, window, 8):  # from both ends, which together reach every byte
         digest = _mix(digest * _A + words[start + k])
         digest = _mix(digest * _B + words[last - 8 - k])
-    return Runs(start, count, np.searchsorted(ends, start, "right"), _mix(np.concatenate(keys)), digest)
+    key = _mix(np.concatenate(keys)) & _KEY_BITS
+    return Runs(start, count, np.searchsorted(ends, start, "right"), key, digest)
 
 
 def _bytes(*arrays: np.ndarray) -> list[pa.Array]:
@@ -113,6 +116,18 @@ def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
+def _pack_keys(keys: np.ndarray) -> np.ndarray:
+    """Keys without their two low bytes, which are zero."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, 2:]
+
+
+def _joined_keys(column: pa.ChunkedArray) -> np.ndarray:
+    packed = _joined(column, np.uint8).reshape(-1, 6)
+    out = np.zeros((len(packed), 8), dtype=np.uint8)
+    out[:, 2:] = packed
+    return out.view(np.uint64).ravel()
+
+
 def _groups(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Equal neighbours of a sorted array."""
     cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
@@ -161,18 +176,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 for shard, part in _groups(shard_of(key)):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([shard]), batch.column("block")[row:row + 1],
-                         *_bytes(key[part], several[part])], names=["shard", "block", "keys", "several"])
+                         *_bytes(_pack_keys(key[part]), several[part])], names=["shard", "block", "keys", "several"])
 
     def shared(rows: pa.Table) -> pa.Table:
-        key, several = _joined(rows["keys"], np.uint64), _joined(rows["several"], bool)
+        key, several = _joined_keys(rows["keys"]), _joined(rows["several"], bool)
         order = np.argsort(key, kind="stable")
         ranked = key[order]
         begin = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         size = np.diff(np.append(begin, len(ranked)))
         hit = np.empty(len(key), dtype=bool)
         hit[order] = np.repeat((size > 1) | np.logical_or.reduceat(several[order], begin), size)
-        ends = np.cumsum([len(k) // 8 for k in rows["keys"].to_pylist()])
-        found = [key[a:b][hit[a:b]].tobytes() for a, b in zip(np.append(0, ends), ends, strict=False)]
+        ends = np.cumsum([len(k) // 6 for k in rows["keys"].to_pylist()])
+        found = [_pack_keys(key[a:b][hit[a:b]]).tobytes() for a, b in zip(np.append(0, ends), ends, strict=False)]
         return pa.table({"block": rows["block"], "keys": pa.array(found, pa.binary())})
 
     def candidates(block: pa.Table, found: pa.Table) -> pa.Table:
@@ -182,7 +197,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if block.num_rows and found.num_rows:
             data, ends, ids = _read(block)
             runs = window_runs(data, ends, window)
-            known = np.sort(_joined(found["keys"], np.uint64))
+            known = np.sort(_joined_keys(found["keys"]))
             at = np.searchsorted(known, runs.key)
             pick = np.flatnonzero(np.append(known, 0)[at] == runs.key) if len(known) else at[:0]
             # Equal runs travel once, with the least document of this block that has them.
@@ -195,7 +210,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 offset = np.repeat(runs.start[own] - np.append(0, np.cumsum(length)[:-1]), length)
                 text = data[offset + np.arange(len(offset))]
                 out.append((shard, block["block"][0].as_py(), runs.digest[own].tobytes(),
-                            runs.key[own].tobytes(), ids[runs.doc[own]].tobytes(),
+                            _pack_keys(runs.key[own]).tobytes(), ids[runs.doc[own]].tobytes(),
                             length.astype(np.uint8).tobytes(), squeeze(text.tobytes())))
         names = ["shard", "block", "digests", "keys", "owners", "lengths", "strings"]
         types = [pa.int64(), pa.int64()] + [pa.binary()] * 5
@@ -205,7 +220,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         import zstandard
 
         squeeze = zstandard.ZstdCompressor(level=3).compress
-        digest, key = _joined(rows["digests"], np.uint64), _joined(rows["keys"], np.uint64)
+        digest, key = _joined(rows["digests"], np.uint64), _joined_keys(rows["keys"])
         owner, length = _joined(rows["owners"], np.int64), _joined(rows["lengths"], np.uint8).astype(np.int64)
         data = np.concatenate([unpack(s) for s in rows["strings"]])
         begin = np.append(0, np.cumsum(length))
