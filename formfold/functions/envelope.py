@@ -17,6 +17,9 @@ from formfold.functions.values import DECIMAL_TEXT, strict_int
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+#: Types of JSON numbers written with a fraction or an exponent, such as ``2.0``.
+_FRACTION_VARIANT = r"^(FLOAT|DOUBLE|DECIMAL.*)$"
+
 
 def as_variant(df: DataFrame, column: str = "extracted") -> Column:
     """The envelope column as VARIANT; NULL for NULL or unparseable text."""
@@ -41,7 +44,9 @@ def text_leaf(v: Column, path: str) -> Column:
 
 def int_leaf(v: Column, path: str) -> Column:
     """A JSON integer, or a string of optional '-' and digits; else NULL."""
-    return strict_int(text_leaf(v, path))
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when(~F.coalesce(kind.rlike(_FRACTION_VARIANT), F.lit(False)),
+                  strict_int(text_leaf(v, path)))
 
 
 def number_leaf(v: Column, path: str) -> Column:

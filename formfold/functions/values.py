@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 #: Text accepted as an integer: optional minus sign, then ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 #: Text accepted as a plain decimal number (no exponent, no separators).
-DECIMAL_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strict_int(text: Column) -> Column:

@@ -39,7 +39,7 @@ OUTCOME_MESSAGES = {
 def decoded_text(content: Column) -> Column:
     """UTF-8 text of the bytes with one leading byte-order mark dropped; NULL if invalid."""
     text = F.try_validate_utf8(content.cast("string"))
-    return F.when(F.startswith(text, F.lit("\ufeff")), F.substring(text, 2, 1 << 30)) \
+    return F.when(F.startswith(text, F.lit("\ufeff")), F.substr(text, F.lit(2))) \
         .otherwise(text)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formfold.operators import (backends, chunking, duplicates, elements, envelopes,
                                 extraction, parsing)
 from formfold.plans.pipeline import TABLE_DESCRIPTIONS
-from formfold.presets import INVOICES, REPAIR_ORDER_INSTRUCTIONS, REPAIR_ORDERS
+from formfold.presets import INVOICES, REPAIR_ORDERS, label_guide
 from formfold.session import new_run_dir
 from formfold.sources.tables import Tables, refresh_table, table_path
 
@@ -152,7 +152,7 @@ def repair_order_model():
 def extract_with_model_backend(spark, tables_dir, make_model=repair_order_model):
     """Fill the extraction schema from every chunk with a model backend, one call per chunk."""
     return backends.extract_with_backend(_t(spark, tables_dir).spread("ro_chunks"), make_model,
-                                         REPAIR_ORDERS.schema_json, REPAIR_ORDER_INSTRUCTIONS)
+                                         REPAIR_ORDERS.schema_json, label_guide(REPAIR_ORDERS))
 
 
 def duplicate_chunks_across_files(spark, tables_dir):

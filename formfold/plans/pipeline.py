@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,30 +95,44 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
 
 # --------------------------------------------------------------------------- merge by file
 
+def _latest_commit(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    """Number and folder of the newest version; 0 and None before the first commit.
+
+    Only a missing log means that there is no table yet.  Any other error is raised, so that
+    a storage fault cannot pass for an empty table.
+    """
+    try:
+        log = spark.read.schema("number long, version string") \
+            .option("recursiveFileLookup", "true").json(f"{table_dir.rstrip('/')}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    latest = log.orderBy(F.col("number").desc()).first()
+    return (latest["number"], latest["version"]) if latest else (0, None)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest committed version of a versioned table, or None before the first commit."""
-    commits = f"{table_dir.rstrip('/')}/_commits"
-    try:
-        log = spark.read.json(commits)
-    except Exception:  # no commit yet
-        return None
-    latest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{latest['version']}")
+    version = _latest_commit(spark, table_dir)[1]
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/{version}") if version else None
 
 
-def commit_version(df: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``df`` as a new version and commit it by appending one record to the log.
+def commit_version(df: DataFrame, table_dir: str, base: int | None = None) -> DataFrame:
+    """Write ``df`` as the version after number ``base`` (the latest one by default).
 
-    Readers switch to the new rows only once the commit record exists, so a
-    failed write leaves the previous version in place: the replacement is atomic.
+    Readers switch to the new rows only once the commit record exists, so a failed write
+    leaves the previous version in place.  Each number has one record: a commit fails when
+    another one has followed the same base in the meantime.
     """
     spark = df.sparkSession
     root = table_dir.rstrip("/")
+    number = (_latest_commit(spark, root)[0] if base is None else base) + 1
     version = f"version={uuid.uuid4().hex}"
     df.write.mode("error").parquet(f"{root}/{version}")
-    record = spark.range(1).select(F.lit(version).alias("version"),
-                                   F.current_timestamp().alias("committed_at"))
-    record.coalesce(1).write.mode("append").json(f"{root}/_commits")
+    record = spark.range(1).select(F.lit(number).cast("long").alias("number"),
+                                   F.lit(version).alias("version"))
+    record.coalesce(1).write.mode("error").json(f"{root}/_commits/{number:010d}")
     return spark.read.parquet(f"{root}/{version}")
 
 
@@ -131,9 +146,10 @@ def merge_orders_by_file(spark: SparkSession, table_dir: str, extracted_batch: D
     """
     new_rows = envelopes.flatten_orders(spread(extracted_batch))
     batch_files = extracted_batch.select(F.col("path").alias("source_file"))
-    current = read_current(spark, table_dir)
-    if current is None:
+    base, version = _latest_commit(spark, table_dir)
+    if version is None:
         merged = new_rows
     else:
+        current = spark.read.parquet(f"{table_dir.rstrip('/')}/{version}")
         merged = envelopes.upsert_by_file(current, new_rows, batch_files)
-    return commit_version(merged, table_dir)
+    return commit_version(merged, table_dir, base)

@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from formfold.functions import envelope
 from formfold.operators import envelopes
 from formfold.plans import pipeline
 from formfold.sources.tables import Tables
@@ -149,3 +151,25 @@ def test_flatten_follows_a_new_schema(spark):
     assert [tuple(r) for r in heads.collect()] == [("9", 10.5, "f")]
     items = env.flatten_level(df, schema, ("items",), carry={"items": ()})
     assert sorted(tuple(r) for r in items.collect()) == [("9", "A", 2, 4.0), ("9", "B", None, None)]
+
+
+def test_exact_numbers(spark):
+    """Made-up envelope values: a fraction or a line end is no integer."""
+    values = ['2', '"2020"', '2.0', '"2020\\n"', '"10.5\\n"', '"10.5"', '2.5']
+    df = spark.createDataFrame([(i, '{"a": %s}' % v) for i, v in enumerate(values)], "i int, t string")
+    v = F.try_parse_json("t")
+    got = df.select("i", envelope.int_leaf(v, "$.a").alias("n"),
+                    envelope.number_leaf(v, "$.a").alias("x")).orderBy("i").collect()
+    assert [r.n for r in got] == [2, 2020, None, None, None, None, None]
+    assert [r.x for r in got] == [2.0, 2020.0, 2.0, None, None, 10.5, 2.5]
+
+
+def test_merge_refuses_a_changed_base_and_a_broken_log(spark, scratch):
+    table = f"{scratch}/orders"
+    rows = spark.createDataFrame([("1", "a")], "ro_number string, source_file string")
+    pipeline.commit_version(rows, table)
+    pipeline.commit_version(rows, table, base=1)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        pipeline.commit_version(rows, table, base=1)
+    assert pipeline.read_current(spark, table).count() == 1
+    assert pipeline.read_current(spark, f"{scratch}/none") is None

@@ -1,5 +1,6 @@
 """Reports over the published tables against their DuckDB statements, and edge cases."""
 
+import random
 import math
 
 import duckdb
@@ -232,3 +233,12 @@ def test_comeback_candidates_flag_repeated_work(spark):
          ("5", "X")], "ro_number string, op_code string")
     got = [tuple(r) for r in reporting.comeback_candidates(orders, lines).collect()]
     assert got == [("V1", "BRK", 2, 1000, 5000)]
+
+
+def test_components_of_a_long_chain(spark):
+    order = list(range(5000))
+    random.Random(1).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = graph.connected_components(edges)
+    assert got.count() == 5000
+    assert [r.component for r in got.select("component").distinct().collect()] == [0]
