@@ -152,11 +152,12 @@ def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
     def totals(threshold: int) -> np.ndarray:
         return np.array([d[d >= threshold].sum() for d in distances], dtype=float)
 
-    def errors(threshold: int) -> tuple:
+    def errors(threshold: int) -> float:
         flagged = totals(threshold) > 0
-        return (flagged[y == 0].mean() + (~flagged)[y == 1].mean(), -threshold)
+        return flagged[y == 0].mean() + (~flagged)[y == 1].mean()
 
-    best = min(range(1, 9), key=errors)
+    rates = np.array([errors(t) for t in range(1, 9)])
+    best = int(np.median(np.flatnonzero(rates == rates.min()))) + 1  # amid those as good
     slope, offset = _logistic(np.log1p(totals(best)), y)
     return ToxicityModel(model.ordinary, model.toxic, best, slope, offset)
 
