@@ -144,8 +144,10 @@ def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
     common = [s for s, _ in plain.most_common(COMMON_STEMS)]
     shared = np.array(common, dtype=np.uint64).tobytes()
     own = np.array(typical, dtype=np.uint64).tobytes() or b"\0" * 8
-    # The ordinary dictionary is as long, so that all shared matches cost the same.
-    model = ToxicityModel(shared + b"\0" * len(own), shared + own)
+    # The ordinary dictionary is as long, so that all shared matches cost the same.  Both end in
+    # padding, since zstandard does not index a dictionary's last bytes.
+    padding = b"\0" * 16
+    model = ToxicityModel(shared + b"\0" * len(own) + padding, shared + own + padding)
     tools = model.compressors()
     distances = [model.distances(b, tools) for b in buffers]
 
