@@ -39,14 +39,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing left go."""
-    cut = repeats.remove_repeats(docs, with_text=True).where("n_removed > 0") \
-        .select(F.col("doc_id").alias("_id"), F.col("kept_text").alias("_text")).dropDuplicates(["_id"])
-    new = {"text": F.coalesce("_text", "text")}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.char_length(new["text"]).cast(docs.schema["n_chars"].dataType)
-    return (docs.join(Stored(spark, "cut")(cut), F.col("doc_id") == F.col("_id"), "left")
-            .select(*[new[c].alias(c) if c in new else docs[c] for c in docs.columns])
-            .where(F.trim("text") != ""))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = repeats.remove_repeats(docs, with_text=True, carry=others)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.char_length("kept_text")}
+    return cut.where(F.trim("kept_text") != "").select(
+        *[new.get(c, F.col("rest").getField(c)).cast(docs.schema[c].dataType).alias(c)
+          for c in docs.columns])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

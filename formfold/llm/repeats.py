@@ -20,13 +20,14 @@ A passage that a third of all documents share is thus sent once per block.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formfold.llm.blocks import pack, unpack
 from formfold.llm.suffixes import first_owner
@@ -142,9 +143,11 @@ def _read(block: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[np.ndarray, n
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 50, with_text: bool = False) -> DataFrame:
+                   window: int = 50, with_text: bool = False,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs``, and
-    the remaining text as ``kept_text`` if asked for.
+    the remaining text as ``kept_text`` if asked for.  ``rest`` holds the columns that
+    ``carry`` names, so that a document's other columns need no join.
 
     Strings are compared as UTF-8 bytes of the input, so removals do not depend on each
     other, and a cut can fall inside a character, whose other bytes ``kept_text`` leaves out.  A null text is empty.  Rows that repeat
@@ -153,7 +156,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if window < 2 * _SEED or window > 64:
         raise ValueError("window must be from 32 to 64 bytes")
     store = Stored(docs.sparkSession, "repeats")
-    blocks = store(pack(docs, id_col, text_col))
+    blocks = store(pack(docs, id_col, text_col, carry=carry))
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     shard_bits = np.uint64(max(1, (total // SHARD_BYTES).bit_length()))
     spread = blocks.sparkSession.sparkContext.defaultParallelism
@@ -281,7 +284,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
             out["kept_text"].append(kept.decode(errors="ignore") if with_text else None)
         types = [pa.int64()] * 4 + [pa.string(), pa.string()]
-        return pa.table([pa.array(v, t) for v, t in zip(out.values(), types, strict=True)], names=list(out))
+        made = [pa.array(v, t) for v, t in zip(out.values(), types, strict=True)]
+        return pa.table([*made, block["rest"].combine_chunks().flatten()], names=[*out, "rest"])
 
     def by_shard(rows: DataFrame):
         return rows.repartition(shards, "shard").groupBy("shard")
@@ -293,10 +297,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     "lengths binary, strings binary")
     answers = by_shard(sent).applyInArrow(
         firsts, "block long, digests binary, lengths binary, firsts binary")
-    done = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-             "kept_text string")
-    return done if with_text else done.drop("kept_text")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, "
+                                "kept_sha256 string, kept_text string") \
+        .add("rest", blocks.schema["rest"].dataType.elementType)
+    done = blocks.groupBy("block").cogroup(answers.groupBy("block")) \
+        .applyInArrow(cut, schema)
+    return done.drop(*(["kept_text"] if not with_text else []), *(["rest"] if not carry else []))
 
 
 def _covered(hit: np.ndarray, window: int) -> np.ndarray:
