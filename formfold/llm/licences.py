@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formfold.functions.columns import evaluate_once
 from formfold.sources.tables import read_table
 
 _PERMISSION = (
@@ -112,8 +113,10 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     parts = rows.select("doc_id", F.explode(F.concat(
         F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole"))),
         F.transform(units, lambda u: F.struct(u.alias("part"), F.lit(False).alias("whole"))))))
-    return (parts.select("doc_id", "col.whole", digest(F.col("col.part")).alias("digest"))
-            .join(known, "digest").groupBy("doc_id", "licence")
+    # Computed before the join's null filter, which would otherwise compute it once more.
+    parts = evaluate_once(parts.select("doc_id", "col.whole", "col.part"),
+                          digest=digest(F.col("part"))).drop("part")
+    return (parts.join(known, "digest").groupBy("doc_id", "licence")
             .agg(F.max("whole").alias("whole_text"),
                  F.count_if(~F.col("whole")).alias("n_lines")))
 
