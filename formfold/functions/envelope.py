@@ -1,71 +1,84 @@
 """Access to extraction envelopes.
 
 An envelope is JSON ``{"error_message": ..., "response": {...}}`` whose
-scalars are wrapped as ``{"value": x}``.  It is parsed once into a VARIANT
-(``try_parse_json``: NULL for text that is not JSON) and every leaf is read
-with a path lookup on the binary variant, instead of re-parsing JSON text per
-field.
+scalars are wrapped as ``{"value": x}``.  Spark's JSON readers rewrite numbers
+(``12.50`` becomes ``12.5``), so bare numbers are first turned into marked
+strings.  Leaves are then read as text, exactly as they were written, and typed
+by the strict value rules.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import DataType, StringType
 
-from formfold.functions.values import DECIMAL_TEXT, strict_int
+from formfold.functions.values import plain_decimal, strict_int
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+#: Only standard JSON is parseable.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "columnNameOfCorruptRecord": "_malformed"}
 
-#: Types of JSON numbers written with a fraction or an exponent, such as ``2.0``.
-_FRACTION_VARIANT = r"^(FLOAT|DOUBLE|DECIMAL.*)$"
+#: First character of a string that stands for a bare number.
+_MARK = "\u0001"
+#: Stand for an escaped backslash and an escaped quote while strings are told from the rest.
+_BACKSLASH, _QUOTE = "\u0002", "\u0003"
+#: A JSON number in value position.
+_NUMBER = (r"(?<![\w.+-])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+           r"(?=\s*(?:[,\]}]|\z))")
 
 
-def as_variant(df: DataFrame, column: str = "extracted") -> Column:
-    """The envelope column as VARIANT; NULL for NULL or unparseable text."""
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, VariantType):
-        return F.col(column)
-    if isinstance(dtype, StringType):
-        return F.try_parse_json(F.col(column))
-    return F.try_parse_json(F.to_json(F.col(column)))
+def json_text(df: DataFrame, column: str = "extracted") -> Column:
+    """The envelope column as JSON text, whether it is stored as text, VARIANT or a struct."""
+    text = F.col(column)
+    return text if isinstance(df.schema[column].dataType, StringType) else F.to_json(text)
 
 
-def error_of(v: Column) -> Column:
-    """``error_message`` as text: the string itself, JSON text for other values,
-    NULL when absent or JSON null."""
-    return F.try_variant_get(v, "$.error_message", "string")
+def with_marked_numbers(text: Column) -> Column:
+    """JSON text in which each bare number is a string that starts with the mark.
 
+    Splitting at the quotes leaves strings at odd positions.  Raw control characters are not
+    valid JSON, so a text that holds the stand-ins is left as it is and fails to parse.
+    """
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH)),
+                      F.lit('\\"'), F.lit(_QUOTE))
+    parts = F.transform(F.split(plain, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, _NUMBER, r'"\\u0001$0"')).otherwise(part))
+    marked = F.replace(F.replace(F.array_join(parts, '"'), F.lit(_QUOTE), F.lit('\\"')),
+                       F.lit(_BACKSLASH), F.lit("\\\\"))
+    return F.when(text.rlike("[\\x01-\\x03]"), text).otherwise(marked)
 
-def text_leaf(v: Column, path: str) -> Column:
-    """A string as is; other non-null values as their JSON text."""
-    return F.try_variant_get(v, path, "string")
 
+def read_json(marked: Column, kind: DataType | str) -> Column:
+    """Read JSON text into ``kind``; parts of another shape become NULL."""
+    return F.from_json(marked, kind, STRICT_JSON)
 
-def int_leaf(v: Column, path: str) -> Column:
-    """A JSON integer, or a string of optional '-' and digits; else NULL."""
-    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-    return F.when(~F.coalesce(kind.rlike(_FRACTION_VARIANT), F.lit(False)),
-                  strict_int(text_leaf(v, path)))
 
+def is_json(text: Column, head: Column) -> Column:
+    """Whether ``text`` is JSON, given its top level ``head`` with a ``_malformed`` field.
 
-def number_leaf(v: Column, path: str) -> Column:
-    """A JSON number, or a string holding a plain decimal number; else NULL."""
-    text = text_leaf(v, path)
-    raw = F.try_variant_get(v, path, "variant")
-    return (F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-            .when(F.schema_of_variant(raw).rlike(_NUMERIC_VARIANT),
-                  F.try_variant_get(v, path, "double")))
+    Objects may repeat a key; the second test is for values other than objects.
+    """
+    return F.coalesce(head.isNotNull() & head["_malformed"].isNull(), F.lit(False)) \
+        | F.try_parse_json(text).isNotNull()
+
+
+def text_leaf(raw: Column) -> Column:
+    """A string as is; other non-null values as their JSON text, numbers as written."""
+    return F.regexp_replace(raw, rf'^{_MARK}|"\\u0001([^"]*)"', "$1")
 
 
-def leaf(v: Column, path: str, kind: str) -> Column:
-    if kind == "int":
-        return int_leaf(v, path)
-    if kind == "amount":
-        return number_leaf(v, path)
-    return text_leaf(v, path)
+def int_leaf(raw: Column) -> Column:
+    """A JSON integer, or a string of optional '-' and digits; else NULL."""
+    return strict_int(text_leaf(raw))
+
+
+def number_leaf(raw: Column) -> Column:
+    """A JSON number, or a string holding a plain decimal number; else NULL."""
+    return F.when(raw.startswith(_MARK), text_leaf(raw).try_cast("double")) \
+        .otherwise(plain_decimal(raw))
 
 
-def variant_array(v: Column, path: str) -> Column:
-    """ARRAY<VARIANT> at ``path``; NULL when absent, null or not an array."""
-    return F.try_variant_get(v, path, "array<variant>")
+def leaf(raw: Column, kind: str) -> Column:
+    """The typed value of a leaf that was read as text."""
+    return {"int": int_leaf, "amount": number_leaf, "text": text_leaf}[kind](raw)

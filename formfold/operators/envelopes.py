@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formfold.functions.envelope import as_variant, error_of, leaf, variant_array
-from formfold.operators.schema import level_at, scalar_fields
+from formfold.functions.envelope import leaf, read_json
+from formfold.operators.schema import level_at, raw_type, scalar_fields, with_envelope
 from formfold.presets import REPAIR_ORDER_SCHEMA
 
 #: Published names of response fields whose schema name differs.
@@ -33,31 +33,25 @@ LINE_FIELDS = _fields(("service_lines",))
 PART_FIELDS = _fields(("service_lines", "parts"))
 
 
-def with_envelope(df: DataFrame, column: str = "extracted") -> DataFrame:
-    """Add ``_v`` (parsed envelope) and ``_error`` columns."""
-    return (df.withColumn("_v", as_variant(df, column))
-            .withColumn("_error", error_of(F.col("_v"))))
-
-
 def _kept_predicate(column: str = "extracted"):
-    return F.col(column).isNull() | (F.col("_v").isNotNull() & F.col("_error").isNull())
+    return F.col(column).isNull() | (F.col("_parsed") & F.col("_error").isNull())
 
 
-def successful(df: DataFrame, column: str = "extracted") -> DataFrame:
+def successful(df: DataFrame, schema=REPAIR_ORDER_SCHEMA, column: str = "extracted") -> DataFrame:
     """Rows whose envelope is NULL or parses without an error message."""
-    return with_envelope(df, column).where(_kept_predicate(column))
+    return with_envelope(df, schema, column).where(_kept_predicate(column))
 
 
 def failures(df: DataFrame, column: str = "extracted") -> DataFrame:
     """``path, ro_number, error_message`` of envelopes that are unparseable or report an
     error; ``error_message`` is NULL for unparseable text."""
-    env = with_envelope(df, column)
-    return (env.where(~_kept_predicate(column))
-            .select("path", "ro_number", F.col("_error").alias("error_message")))
+    return (with_envelope(df, REPAIR_ORDER_SCHEMA, column).where(~_kept_predicate(column))
+            .select("path", "ro_number",
+                    F.when(F.col("_parsed"), F.col("_error")).alias("error_message")))
 
 
-def _leaves(v, fields, prefix: str):
-    return [leaf(v, f"{prefix}{src}.value", kind).alias(out) for out, src, kind in fields]
+def _leaves(node: str, fields):
+    return [leaf(F.col(node)[src]["value"], kind).alias(out) for out, src, kind in fields]
 
 
 def flatten_level(extracted: DataFrame, schema, path: tuple[str, ...] = (),
@@ -76,21 +70,24 @@ def flatten_level(extracted: DataFrame, schema, path: tuple[str, ...] = (),
     """
     renames = renames or {}
     carry = carry or {}
-    kept = successful(extracted, column)
-    node = F.try_variant_get(F.col("_v"), "$.response", "variant")
-    rows = kept.select(key, F.col("path").alias("_path"), node.alias("_node"))
+    rows = successful(extracted, schema, column).select(
+        key, F.col("path").alias("_path"), F.col("_response").alias("_node"))
     carried: list[str] = []
     level = level_at(schema, ())
-    for depth, name in enumerate(path):
+
+    def columns(names):
         kinds = dict(scalar_fields(level))
-        lifted = [leaf(F.col("_node"), f"$.{c}.value", kinds[c]).alias(renames.get(c, c))
-                  for c in carry.get(name, ())]
-        rows = rows.select(key, "_path", *carried, *lifted,
-                           F.explode(variant_array(F.col("_node"), f"$.{name}")).alias("_node"))
-        carried += [renames.get(c, c) for c in carry.get(name, ())]
+        return _leaves("_node", [(renames.get(n, n), n, kinds[n]) for n in names])
+
+    for depth, name in enumerate(path):
+        lifted = carry.get(name, ())
+        rows = rows.select(key, "_path", *carried, *columns(lifted),
+                           F.explode(F.col("_node")[name]).alias("_item"))
+        carried += [renames.get(c, c) for c in lifted]
         level = level_at(schema, path[:depth + 1])
-    leaves = [leaf(F.col("_node"), f"$.{n}.value", kind).alias(renames.get(n, n))
-              for n, kind in scalar_fields(level) if n not in exclude]
+        item = raw_type({"type": "object", "properties": level})
+        rows = rows.select(key, "_path", *carried, read_json(F.col("_item"), item).alias("_node"))
+    leaves = columns([n for n, _ in scalar_fields(level) if n not in exclude])
     extra = [F.col("_path").alias(file_column)] if file_column else []
     return rows.select(key, *carried, *leaves, *extra)
 
@@ -117,10 +114,9 @@ def flatten_parts(extracted: DataFrame, column: str = "extracted") -> DataFrame:
 def field_coverage(extracted: DataFrame, column: str = "extracted") -> DataFrame:
     """Per order-level field: envelopes with a usable value and without, over the
     parseable error-free envelopes."""
-    env = with_envelope(extracted, column)
-    ok = env.where(F.col("_v").isNotNull() & F.col("_error").isNull())
-    v = F.col("_v")
-    aggs = [F.count_if(leaf(v, f"$.response.{src}.value", kind).isNotNull()).alias(src)
+    env = with_envelope(extracted, REPAIR_ORDER_SCHEMA, column)
+    ok = env.where(F.col(column).isNotNull() & _kept_predicate(column))
+    aggs = [F.count_if(leaf(F.col("_response")[src]["value"], kind).isNotNull()).alias(src)
             for _, src, kind in ORDER_FIELDS]
     aggs.append(F.count(F.lit(1)).alias("_n"))
     wide = ok.agg(*aggs)
@@ -146,6 +142,6 @@ def upsert_by_file(existing: DataFrame, new_rows: DataFrame, batch_files: DataFr
 def envelope_headers(extracted: DataFrame, column: str = "extracted") -> DataFrame:
     """``path, ro_number``, the typed header fields and ``error_message`` of every
     envelope, failed ones included (their fields are still read)."""
-    env = with_envelope(extracted, column)
-    return env.select("path", "ro_number", *_leaves(F.col("_v"), ORDER_FIELDS, "$.response."),
+    env = with_envelope(extracted, REPAIR_ORDER_SCHEMA, column)
+    return env.select("path", "ro_number", *_leaves("_response", ORDER_FIELDS),
                       F.col("_error").alias("error_message"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegerType, StringType,
                                StructField, StructType)
 
-from formfold.functions.envelope import as_variant, error_of, leaf, variant_array
+from formfold.functions.columns import evaluate_once
+from formfold.functions.envelope import (is_json, json_text, leaf, read_json, text_leaf,
+                                         with_marked_numbers)
 
 SCALAR_TYPES = {"string": StringType(), "integer": IntegerType(), "number": DoubleType()}
 #: Leaf kinds used by the strict value rules, per schema type.
@@ -58,29 +60,52 @@ def level_at(schema, path: tuple[str, ...]) -> dict:
     return level
 
 
-def typed_value(v: Column, spec: dict) -> Column:
-    """Read a wrapped envelope value at VARIANT ``v`` into the schema's typed form."""
+def raw_type(spec: dict) -> DataType:
+    """How a wrapped value is read from JSON: leaves as text, array items as JSON text.
+
+    Items are read one by one later, so that one odd item does not void its array.
+    """
     kind = spec.get("type")
-    if kind in KINDS:
-        return leaf(v, "$.value", KINDS[kind])
+    if kind in SCALAR_TYPES:
+        return StructType([StructField("value", StringType())])
     if kind == "array":
-        item = spec["items"]
-        return F.transform(variant_array(v, "$"), lambda x: typed_value(x, item))
+        return ArrayType(StringType())
     if kind == "object":
-        return F.struct(*[typed_value(F.try_variant_get(v, f"$.{n}", "variant"), s).alias(n)
-                          for n, s in spec["properties"].items()])
+        return StructType([StructField(n, raw_type(s)) for n, s in spec["properties"].items()])
     raise ValueError(f"unsupported schema type: {kind!r}")
 
 
+def with_envelope(df: DataFrame, schema, column: str = "extracted") -> DataFrame:
+    """Add ``_parsed`` (the text is JSON), ``_error`` (the error message as text) and
+    ``_response`` (fields of ``schema`` as ``raw_type`` reads them)."""
+    response = raw_type({"type": "object", "properties": _load(schema)})
+    whole = StructType([StructField("response", response)])
+    text = json_text(df, column)
+    marked = evaluate_once(df, _marked=with_marked_numbers(text))
+    read = evaluate_once(marked, _head=read_json(F.col("_marked"),
+                                                 "error_message string, _malformed string"))
+    return (read.withColumn("_parsed", is_json(text, F.col("_head")))
+            .withColumn("_error", text_leaf(F.col("_head.error_message")))
+            .withColumn("_response", read_json(F.col("_marked"), whole)["response"])
+            .drop("_marked", "_head"))
+
+
+def typed_value(raw: Column, spec: dict) -> Column:
+    """The typed form of a value that was read as ``raw_type(spec)``."""
+    kind = spec.get("type")
+    if kind in KINDS:
+        return leaf(raw["value"], KINDS[kind])
+    if kind == "array":
+        item = spec["items"]
+        items = F.transform(raw, lambda text: read_json(text, raw_type(item)))
+        return F.transform(items, lambda x: typed_value(x, item))
+    return F.struct(*[typed_value(raw[n], s).alias(n) for n, s in spec["properties"].items()])
+
+
 def typed_responses(extracted: DataFrame, schema, column: str = "extracted") -> DataFrame:
     """``path, ro_number, error_message, response``: each envelope's response read into
     the typed record of ``schema`` (one nested struct per row, failures kept)."""
-    fields = _load(schema)
-    v = as_variant(extracted, column)
-    staged = extracted.withColumn("_v", v)
-    response = F.struct(*[
-        typed_value(F.try_variant_get(F.col("_v"), f"$.response.{n}", "variant"), s).alias(n)
-        for n, s in fields.items()])
     keys = [c for c in extracted.columns if c != column]
-    return staged.select(*keys, error_of(F.col("_v")).alias("error_message"),
-                         response.alias("response"))
+    record = typed_value(F.col("_response"), {"type": "object", "properties": _load(schema)})
+    return with_envelope(extracted, schema, column).select(
+        *keys, F.col("_error").alias("error_message"), record.alias("response"))

@@ -3,9 +3,7 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from formfold.functions import envelope
 from formfold.operators import envelopes
 from formfold.plans import pipeline
 from formfold.sources.tables import Tables
@@ -153,15 +151,37 @@ def test_flatten_follows_a_new_schema(spark):
     assert sorted(tuple(r) for r in items.collect()) == [("9", "A", 2, 4.0), ("9", "B", None, None)]
 
 
-def test_exact_numbers(spark):
-    """Made-up envelope values: a fraction or a line end is no integer."""
-    values = ['2', '"2020"', '2.0', '"2020\\n"', '"10.5\\n"', '"10.5"', '2.5']
-    df = spark.createDataFrame([(i, '{"a": %s}' % v) for i, v in enumerate(values)], "i int, t string")
-    v = F.try_parse_json("t")
-    got = df.select("i", envelope.int_leaf(v, "$.a").alias("n"),
-                    envelope.number_leaf(v, "$.a").alias("x")).orderBy("i").collect()
-    assert [r.n for r in got] == [2, 2020, None, None, None, None, None]
-    assert [r.x for r in got] == [2.0, 2020.0, 2.0, None, None, 10.5, 2.5]
+def test_exact_values(spark):
+    """Made-up envelope values: numbers keep their text, a fraction or a line end is no integer."""
+    values = ['2', '"2020"', '2.0', '"2020\\n"', '"10.5\\n"', '"10.5"', '12.50', '1e3', '"1e3"',
+              '{"z": 1.50, "a": ["7", 7.0]}', '"a \\" 1.50, \\\\"', 'true', 'null', '-0.10']
+    df = _env(spark, [("p", f"{i:02d}", '{"response": {"vin": {"value": %s}, "year": {"value": %s},'
+                       ' "total_due": {"value": %s}}}' % (v, v, v)) for i, v in enumerate(values)])
+    got = envelopes.flatten_orders(df).orderBy("ro_number").collect()
+    assert [r.vin for r in got] == [
+        "2", "2020", "2.0", "2020\n", "10.5\n", "10.5", "12.50", "1e3", "1e3",
+        '{"z":1.50,"a":["7",7.0]}', 'a " 1.50, \\', "true", None, "-0.10"]
+    assert [r.vehicle_year for r in got] == [2, 2020] + [None] * 12
+    assert [r.total_due for r in got] == [2.0, 2020.0, 2.0, None, None, 10.5, 12.5, 1000.0,
+                                          None, None, None, None, None, -0.1]
+
+
+def test_what_counts_as_json(spark):
+    """Made-up envelopes: a repeated key is JSON, its last value counts; near-JSON is not."""
+    texts = ['{"response": {"vin": {"value": "A"}, "vin": {"value": "B"}}}', '5', '[{"error_message": 1}]',
+             '{"error_message": {"k": 1.50}}', '{"error_message": 1.50, "a": 1, "a": 2}',
+             "{'a': 1}", '{"a": 01}', '{"a": NaN}', '{1: 2}', '{"a": 1', '', '{"a": "\x02"}']
+    df = _env(spark, [("p", f"{i:02d}", t) for i, t in enumerate(texts)])
+    kept = {r.ro_number: r.vin for r in envelopes.flatten_orders(df).collect()}
+    assert kept == {"00": "B", "01": None, "02": None}
+    failed = [r.error_message for r in envelopes.failures(df).orderBy("ro_number").collect()]
+    assert failed == ['{"k":1.50}', "1.50"] + [None] * 7
+
+
+def test_one_odd_item_leaves_the_others(spark):
+    """A made-up list of lines that holds a number among its objects."""
+    df = _env(spark, [("p", "1", '{"response": {"service_lines": [3, {"op_code": {"value": 7.0}}]}}')])
+    assert sorted((r.op_code or "") for r in envelopes.flatten_lines(df).collect()) == ["", "7.0"]
 
 
 def test_merge_refuses_a_changed_base_and_a_broken_log(spark, scratch):
