@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formfold.functions.envelope import leaf, read_json
 from formfold.operators.schema import level_at, raw_type, scalar_fields, with_envelope
-from formfold.presets import REPAIR_ORDER_SCHEMA
+from formfold.presets import REPAIR_ORDER_SCHEMA, REPAIR_ORDERS, LayoutPreset
 
 #: Published names of response fields whose schema name differs.
 RESPONSE_RENAMES = {"year": "vehicle_year", "description": "part_description"}
@@ -58,7 +58,7 @@ def flatten_level(extracted: DataFrame, schema, path: tuple[str, ...] = (),
                   carry: dict[str, tuple[str, ...]] | None = None,
                   exclude: tuple[str, ...] = (), renames: dict | None = None,
                   file_column: str | None = None, key: str = "ro_number",
-                  column: str = "extracted") -> DataFrame:
+                  column: str = "extracted", position: str | None = None) -> DataFrame:
     """One typed row per item at ``path`` of every kept envelope, driven by ``schema``.
 
     ``path`` names nested arrays from the top of the response (empty: one row
@@ -66,7 +66,8 @@ def flatten_level(extracted: DataFrame, schema, path: tuple[str, ...] = (),
     order, typed by the strict value rules; ``carry`` maps an array name to
     fields of its items that are copied onto the rows below it.  Absent, null,
     non-array or empty arrays give no rows.  With ``file_column`` the
-    envelope's ``path`` is added under that name.
+    envelope's ``path`` is added under that name, and with ``position`` the item's place
+    in its array, from 1.
     """
     renames = renames or {}
     carry = carry or {}
@@ -82,14 +83,27 @@ def flatten_level(extracted: DataFrame, schema, path: tuple[str, ...] = (),
     for depth, name in enumerate(path):
         lifted = carry.get(name, ())
         rows = rows.select(key, "_path", *carried, *columns(lifted),
-                           F.explode(F.col("_node")[name]).alias("_item"))
+                           F.posexplode(F.col("_node")[name]).alias("_pos", "_item"))
         carried += [renames.get(c, c) for c in lifted]
         level = level_at(schema, path[:depth + 1])
         item = raw_type({"type": "object", "properties": level})
-        rows = rows.select(key, "_path", *carried, read_json(F.col("_item"), item).alias("_node"))
+        rows = rows.select(key, "_path", "_pos", *carried,
+                           read_json(F.col("_item"), item).alias("_node"))
     leaves = columns([n for n, _ in scalar_fields(level) if n not in exclude])
     extra = [F.col("_path").alias(file_column)] if file_column else []
-    return rows.select(key, *carried, *leaves, *extra)
+    place = [(F.col("_pos") + 1).alias(position)] if position else []
+    return rows.select(key, *place, *carried, *leaves, *extra)
+
+
+def published_tables(extracted: DataFrame, preset: LayoutPreset = REPAIR_ORDERS
+                     ) -> dict[str, DataFrame]:
+    """The preset's published tables by name, flattened from its envelopes."""
+    renames = {field: column for column, field in preset.response_names.items()}
+    return {t.name: flatten_level(extracted, preset.schema_json, t.level, t.carry,
+                                  exclude=(preset.number_column,), renames=renames,
+                                  file_column=t.file_column, key=preset.number_column,
+                                  position=t.position)
+            for t in preset.published}
 
 
 def flatten_orders(extracted: DataFrame, column: str = "extracted") -> DataFrame:

@@ -492,3 +492,38 @@ def comeback_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
                  F.min("miles_in").alias("first_miles"),
                  F.max("miles_in").alias("last_miles"))
             .where(F.col("n_orders") >= 2))
+
+
+# --------------------------------------------------------------------------- parts and invoices
+
+def parts_used_together(parts: DataFrame) -> DataFrame:
+    """Pairs of part numbers found on the same orders, with shares and lift.
+
+    Parts are reduced to one row per order and part before they are paired, so repeated
+    rows neither count twice nor multiply.  Blank and missing part numbers are left out.
+    """
+    held = (parts.where(F.col("part_number").isNotNull() & ~is_blank(F.col("part_number")))
+            .select("ro_number", "part_number").distinct())
+    n_orders = held.agg(F.count_distinct("ro_number").alias("n")).scalar()
+    uses = held.groupBy("part_number").agg(F.count(F.lit(1)).alias("n"))
+    first = held.withColumnRenamed("part_number", "part_a")
+    second = held.withColumnRenamed("part_number", "part_b")
+    pairs = (first.join(second, "ro_number").where(F.col("part_a") < F.col("part_b"))
+             .groupBy("part_a", "part_b").agg(F.count(F.lit(1)).alias("num_orders")))
+    return (pairs.join(uses.select(F.col("part_number").alias("part_a"), F.col("n").alias("n_a")),
+                       "part_a")
+            .join(uses.select(F.col("part_number").alias("part_b"), F.col("n").alias("n_b")),
+                  "part_b")
+            .select("part_a", "part_b", "num_orders",
+                    (F.col("num_orders") / F.col("n_a")).alias("share_a"),
+                    (F.col("num_orders") / F.col("n_b")).alias("share_b"),
+                    (F.col("num_orders") * n_orders / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
+def invoices_with_item_counts(invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Published invoices with the number of their items (0 if none)."""
+    keys = ["source_file", "invoice_number"]
+    counts = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return (invoices.join(counts, keys, "left")
+            .select(*keys, "bill_to", "terms", "invoice_total",
+                    F.coalesce("n", F.lit(0)).cast("long").alias("num_items")))

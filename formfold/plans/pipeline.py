@@ -22,24 +22,41 @@ from formfold.presets import REPAIR_ORDERS, LayoutPreset
 from formfold.sources.files import read_documents, relative_to
 from formfold.sources.tables import refresh_table, refresh_tables, spread, table_path
 
-TABLE_DESCRIPTIONS = {
-    "parsed_docs": "One row per document file: layout elements, or the parse error",
-    "ro_chunks": "One text chunk per record number per file",
-    "ro_extractions": "Extraction envelope per chunk; failed extractions kept with their error",
-    "repair_orders": "One row per successfully extracted order: vehicle, mileage, totals",
-    "service_lines": "One row per service line of every successfully extracted order",
-    "parts_detail": "One row per part used on a service line",
-}
+
+def table_descriptions(preset: LayoutPreset) -> dict[str, str]:
+    """Every table of a run with ``preset``, with what it holds."""
+    return {
+        "parsed_docs": "One row per document file: layout elements, or the parse error",
+        f"{preset.table_prefix}_chunks": "One text chunk per record number per file",
+        f"{preset.table_prefix}_extractions":
+            "Extraction envelope per chunk; failed extractions kept with their error",
+        **{t.name: t.description for t in preset.published},
+    }
+
+
+TABLE_DESCRIPTIONS = table_descriptions(REPAIR_ORDERS)
 
 
 @dataclass
-class PublishedTables:
+class RunTables:
+    """Stored tables of one run; ``published`` holds the preset's own tables by name."""
+
     parsed: DataFrame
     chunks: DataFrame
     extractions: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-    parts: DataFrame
+    published: dict[str, DataFrame]
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.published["repair_orders"]
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.published["service_lines"]
+
+    @property
+    def parts(self) -> DataFrame:
+        return self.published["parts_detail"]
 
 
 #: Catalog database the run's tables are registered in, apart from any views a
@@ -47,26 +64,23 @@ class PublishedTables:
 DATABASE = "formfold"
 
 
-def publish(extracted: DataFrame, output_dir: str, register: bool = False,
-            database: str = DATABASE) -> tuple:
-    """Replace the three published tables from a stored envelope table, concurrently."""
-    def job(df, table):
-        return (df, table_path(output_dir, table), f"{database}.{table}" if register else None,
-                TABLE_DESCRIPTIONS[table])
-
-    orders, lines, parts = refresh_tables([
-        job(envelopes.flatten_orders(extracted), "repair_orders"),
-        job(envelopes.flatten_lines(extracted), "service_lines"),
-        job(envelopes.flatten_parts(extracted), "parts_detail")])
-    return orders, lines, parts
+def publish(extracted: DataFrame, output_dir: str, preset: LayoutPreset = REPAIR_ORDERS,
+            register: bool = False, database: str = DATABASE) -> dict[str, DataFrame]:
+    """Replace the preset's published tables from a stored envelope table, concurrently."""
+    notes = table_descriptions(preset)
+    tables = envelopes.published_tables(extracted, preset)
+    stored = refresh_tables([
+        (df, table_path(output_dir, name), f"{database}.{name}" if register else None, notes[name])
+        for name, df in tables.items()])
+    return dict(zip(tables, stored))
 
 
 def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
                  preset: LayoutPreset = REPAIR_ORDERS, relative_paths: bool = True,
-                 register: bool = True, database: str = DATABASE) -> PublishedTables:
-    """One triggered run from ``source_folder`` to the six tables under ``output_dir``.
+                 register: bool = True, database: str = DATABASE) -> RunTables:
+    """One triggered run from ``source_folder`` to the preset's tables under ``output_dir``.
 
-    Tables are stored as ``<output_dir>/<name>.parquet`` with the names
+    Tables are stored as ``<output_dir>/<name>.parquet``, for repair orders with the names
     ``parsed_docs``, ``ro_chunks``, ``ro_extractions``, ``repair_orders``,
     ``service_lines`` and ``parts_detail``, so every report and document job
     runs on a run's output folder directly.
@@ -76,10 +90,12 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
     mounted.  With ``register`` the tables are also registered in the session
     catalog, in ``database``, with their descriptions.
     """
+    notes = table_descriptions(preset)
+
     def store(df, table):
         return refresh_table(df, table_path(output_dir, table),
                              f"{database}.{table}" if register else None,
-                             TABLE_DESCRIPTIONS[table])
+                             notes[table])
 
     files = read_documents(spark, source_folder)
     if relative_paths:
@@ -87,10 +103,11 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
     parsed = store(parsing.parse_documents(spread(files)), "parsed_docs")
     chunks = store(chunking.chunk_records(parsed.where(F.col("outcome") == "parsed"),
                                           preset.marker, preset.number_column,
-                                          preset.content_column), "ro_chunks")
-    extracted = store(extraction.extract_envelopes(chunks, preset), "ro_extractions")
-    orders, lines, parts = publish(extracted, output_dir, register, database)
-    return PublishedTables(parsed, chunks, extracted, orders, lines, parts)
+                                          preset.content_column), f"{preset.table_prefix}_chunks")
+    extracted = store(extraction.extract_envelopes(chunks, preset),
+                      f"{preset.table_prefix}_extractions")
+    return RunTables(parsed, chunks, extracted,
+                     publish(extracted, output_dir, preset, register, database))
 
 
 # --------------------------------------------------------------------------- merge by file

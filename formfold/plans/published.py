@@ -507,3 +507,21 @@ FROM repair_orders r JOIN (SELECT DISTINCT ro_number, op_code FROM service_lines
 WHERE r.vin IS NOT NULL AND NOT regexp_matches(r.vin, '^\\s*$')
 GROUP BY r.vin, s.op_code HAVING COUNT(DISTINCT r.ro_number) >= 2
 """
+
+
+def parts_used_together(spark, tables_dir):
+    """Pairs of parts used on the same orders, to plan kits and stock."""
+    return reporting.parts_used_together(_t(spark, tables_dir).parts_detail)
+
+
+PARTS_USED_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT ro_number, part_number FROM parts_detail
+              WHERE NOT regexp_matches(part_number, '^\\s*$')),
+uses AS (SELECT part_number, COUNT(*) AS n FROM held GROUP BY part_number),
+pairs AS (SELECT a.part_number AS part_a, b.part_number AS part_b, COUNT(*) AS num_orders
+          FROM held a JOIN held b ON a.ro_number = b.ro_number AND a.part_number < b.part_number
+          GROUP BY ALL)
+SELECT part_a, part_b, num_orders, num_orders / a.n AS share_a, num_orders / b.n AS share_b,
+       num_orders * (SELECT COUNT(DISTINCT ro_number) FROM held) / (a.n * b.n) AS lift
+FROM pairs JOIN uses a ON a.part_number = part_a JOIN uses b ON b.part_number = part_b
+"""

@@ -149,3 +149,38 @@ def test_refresh_registers_described_tables(spark, doc_rows, tmp_path):
     assert set(tables) == set(pipeline.TABLE_DESCRIPTIONS)
     assert all(tables[n] == pipeline.TABLE_DESCRIPTIONS[n] for n in tables)
     assert spark.table(f"{pipeline.DATABASE}.repair_orders").count() > 0
+
+
+def test_folder_run_for_invoices(spark, tmp_path):
+    """Made-up invoices: two published, one without a total kept as a failed extraction."""
+    from formfold.operators.reporting import invoices_with_item_counts
+    from formfold.presets import BILLED_INVOICES
+    root, out = tmp_path / "folder", str(tmp_path / "out")
+    root.mkdir()
+    (root / "a.txt").write_text(
+        "INVOICE 1\nBill To: Ann | Terms: \nITEM | No: X | Qty: 2 | Amount: 1,000.50\n"
+        "ITEM | No: Y | Qty: 1 | Amount: 2\nInvoice Total: 1,002.50\n"
+        "INVOICE 2\nITEM | No: Z\nINVOICE 3\nInvoice Total: n/a\n")
+    (root / "b.txt").write_text("RO 7\nVIN: V\nTotal Due: 1\n")
+    for _ in range(2):
+        run = pipeline.run_pipeline(spark, str(root), out, BILLED_INVOICES, register=False)
+        got = invoices_with_item_counts(run.published["invoices"], run.published["invoice_items"])
+        assert sorted(map(tuple, got.collect())) == [
+            ("/a.txt", "1", "Ann", "", 1002.5, 2), ("/a.txt", "3", None, None, None, 0)]
+        items = run.published["invoice_items"].select("source_file", "item_seq", "part_number", "amount")
+        assert sorted(map(tuple, items.collect())) == [("/a.txt", 1, "X", 1000.5), ("/a.txt", 2, "Y", 2.0)]
+        assert run.extractions.count() == 3
+
+
+def test_failure_counts_resume(spark, tmp_path):
+    """Made-up envelopes in two batches: a restart neither loses nor repeats a count."""
+    source, out, ckpt = (str(tmp_path / n) for n in ("source", "out", "ck"))
+    batches = [['{"error_message": "e"}', "{", None], ['{"error_message": "e"}', '{"error_message": 1.50}']]
+    for batch in batches:
+        rows = [("p", str(i), text) for i, text in enumerate(batch)]
+        spark.createDataFrame(rows, "path string, ro_number string, extracted string") \
+            .write.mode("append").parquet(source)
+        publish.await_run(publish.stream_failure_counts(spark, source, out, ckpt))
+    publish.await_run(publish.stream_failure_counts(spark, source, out, ckpt))
+    got = {r.error_message: r.num_envelopes for r in spark.read.parquet(out).collect()}
+    assert got == {"e": 2, None: 1, "1.50": 1}

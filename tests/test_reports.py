@@ -242,3 +242,12 @@ def test_components_of_a_long_chain(spark):
     got = graph.connected_components(edges)
     assert got.count() == 5000
     assert [r.component for r in got.select("component").distinct().collect()] == [0]
+
+
+def test_parts_used_together(spark):
+    """Made-up orders: repeated rows count once, blank part numbers not at all."""
+    rows = [("1", "A"), ("1", "A"), ("1", "B"), ("2", "A"), ("2", "B"), ("3", "A"), ("3", " "),
+            ("4", None), ("5", "C")]
+    parts = spark.createDataFrame(rows, "ro_number string, part_number string")
+    got = [tuple(r) for r in reporting.parts_used_together(parts).collect()]
+    assert got == [("A", "B", 2, 2 / 3, 1.0, 2 * 4 / (3 * 2))]
