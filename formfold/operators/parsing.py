@@ -170,3 +170,20 @@ def parse_with_backend(files: DataFrame, make_recognizer: Callable[[], Recognize
         F.col("error_message").alias("error_message"))
     outcome = F.when(F.col("error_message").isNull(), F.lit("parsed")).otherwise(F.lit("failed"))
     return raw.select("path", outcome.alias("outcome"), parsed.cast(PARSED_DDL).alias("parsed"))
+
+
+def scanned_elements(files: DataFrame, make_recognizer: Callable[[], Recognizer]) -> DataFrame:
+    """The columns of :func:`parsed_elements` and ``error_message``, for scanned files only.
+
+    Files with a readable text never reach the recognizer.  A scan that fails, or on which
+    nothing is found, keeps one row without an element.
+    """
+    length = F.col("length") if "length" in files.columns else None
+    scans = files.where(parse_outcome(F.col("content"), length) == "scan")
+    parsed = parse_with_backend(scans, make_recognizer)
+    e = F.col("e")
+    return (parsed.select("path", F.explode_outer("parsed.document.elements").alias("e"),
+                          F.col("parsed.error_message").alias("error_message"))
+            .select("path", e["id"].alias("element_id"), e["type"].alias("element_type"),
+                    e["content"].alias("element_content"),
+                    F.get(e["bbox"], 0)["page_id"].alias("page_id"), "error_message"))

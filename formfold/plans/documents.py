@@ -51,18 +51,13 @@ def duplicate_file_content(spark, tables_dir):
     return duplicates.duplicate_file_content(_t(spark, tables_dir).spread("doc_files"))
 
 
-def parse_scanned_documents(spark, tables_dir):
-    """Parse every file through the recognizer backend, one call per file.
+def parse_scanned_documents(spark, tables_dir, make_recognizer=backends.TextLayerRecognizer):
+    """Layout elements of every scanned file, one recognizer call per file.
 
-    The shipped recognizer reads text layers; image-only scans come back as
+    The shipped recognizer reads text layers only; image-only scans come back as
     error rows until a recognition model is supplied.
     """
-    parsed = parsing.parse_with_backend(_t(spark, tables_dir).spread("doc_files"),
-                                        backends.TextLayerRecognizer)
-    elems = F.col("parsed.document.elements")
-    return parsed.select("path", (F.col("outcome") == "parsed").alias("parsed_ok"),
-                         F.size(elems).cast("int").alias("n_elements"),
-                         F.col("parsed.error_message").alias("error_message"))
+    return parsing.scanned_elements(_t(spark, tables_dir).spread("doc_files"), make_recognizer)
 
 
 # --------------------------------------------------------------------------- parsed files

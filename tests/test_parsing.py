@@ -84,3 +84,24 @@ def test_recognizer_backend(spark):
     assert out["/p.pdf"].c == ["RO 12", "VIN: X"]
     assert out["/scan.pdf"].outcome == "failed" and "text layer" in out["/scan.pdf"].error_message
     assert out["/t.txt"].c == ["RO 3", "Page 1 of 1"]
+
+
+def test_only_scans_are_recognized(spark):
+    """A made-up recognizer that finds a line for each byte after the image's head."""
+    def make():
+        def recognize(path, content):
+            if path.endswith("bad.pdf"):
+                raise ValueError("unreadable image")
+            return [{"type": "text", "content": f"line {b}", "page": i}
+                    for i, b in enumerate(content.split(b"\xff\xd8")[1])]
+        return recognize
+
+    image = b"%PDF-1.4\n\xff\xd8"
+    files = spark.createDataFrame(
+        [("/a.pdf", image + b"\x01\x02"), ("/blank.pdf", image), ("/bad.pdf", image),
+         ("/text.txt", b"RO 1\n"), ("/_hidden.pdf", image + b"\x01"), ("/empty.pdf", b"")],
+        "path string, content binary")
+    got = sorted(map(tuple, parsing.scanned_elements(files, make).collect()), key=repr)
+    assert got == [("/a.pdf", 0, "text", "line 1", 0, None), ("/a.pdf", 1, "text", "line 2", 1, None),
+                   ("/bad.pdf", None, None, None, None, "ValueError: unreadable image"),
+                   ("/blank.pdf", None, None, None, None, None)]
