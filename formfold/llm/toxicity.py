@@ -6,9 +6,10 @@ window is compressed with both, and the bytes that only the toxic dictionary sav
 its distance.  A calibrated threshold says which windows count, and a logistic curve
 turns a document's total into a score.
 
-Before compression each word is spelled as a fixed eight-byte code of its stem (its
-first letters).  Short words of plain text hardly compress, since a match costs about
-as much as it saves; coded stems save the same few bytes each, and never match by chance.
+Before compression each word is spelled as a fixed eight-byte code, a hash of all its
+letters.  Short words of plain text hardly compress, since a match costs about as much as
+it saves; coded words save the same few bytes each, and never match by chance.  Compounds
+that begin alike stay different words, in any script.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formfold.llm.training import balanced_sample, fold
@@ -28,29 +30,45 @@ from formfold.sources.tables import read_table
 
 #: Labelled documents of each kind that dictionaries and thresholds are fitted on.
 SAMPLE_PER_LABEL = 2_000
-#: Bytes of a word that make its stem; words of one stem count as one word.
-STEM_BYTES = 5
 #: Words in a compressed window.
 WINDOW_WORDS = 32
-#: Stems in the shared part of both dictionaries, and at most so many toxic ones.
-COMMON_STEMS, TOXIC_STEMS = 256, 1_024
+#: Words in the shared part of both dictionaries, and at most so many toxic ones.
+COMMON_WORDS, TOXIC_WORDS = 256, 1_024
 _WORD_BYTE = np.array([b > 64 and not 91 <= b <= 96 and not 123 <= b <= 127 for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
-_PIECE = 1 << 22
+_BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Stands in both dictionaries and after every window.  Without it zstandard would store a window
+#: of unknown words uncompressed, whatever one known word saves, and never look up the last word.
+_KNOWN = _BYTE_CODE[:8].tobytes()
+_PIECE = 1 << 20
+#: Scripts that put no spaces between words; each of their characters counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{s}}}" for s in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 
 
-def stem_codes(text: np.ndarray) -> np.ndarray:
-    """An unsigned 64-bit code for each word of UTF-8 bytes, by its first letters.
+def spaced_words(text: Column) -> Column:
+    """Lower-case UTF-8 bytes in which no word touches another one or foreign punctuation."""
+    plain = F.regexp_replace(F.lower(text), r"[\P{ASCII}&&[^\p{L}\p{M}]]+", " ")
+    return F.regexp_replace(plain, f"[{_UNSPACED}]", " $0 ").cast("binary")
+
+
+@cache
+def _places() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number for each position of a piece, and their inverses."""
+    odd = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.full(_PIECE, f, dtype=np.uint64)) for f in (odd, pow(odd, -1, 1 << 64)))
+
+
+def word_codes(text: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit code for each word of at most ``_PIECE`` bytes, by all its letters.
 
     Words are runs of ASCII letters and non-ASCII characters.
     """
-    inside = np.concatenate([[False], _WORD_BYTE[text], np.zeros(STEM_BYTES, dtype=bool)])
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1])
-    padded = np.concatenate([_LOWER[text], np.zeros(STEM_BYTES, dtype=np.uint8)])
-    code, within = np.zeros(len(starts), dtype=np.uint64), np.ones(len(starts), dtype=bool)
-    for k in range(STEM_BYTES):
-        within &= inside[starts + k + 1]
-        code = code << np.uint64(8) | np.where(within, padded[starts + k], 0).astype(np.uint64)
+    edges = np.flatnonzero(np.diff(_WORD_BYTE[text], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _places()
+    sums = np.zeros(len(text) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODE[text] * power[:len(text)], out=sums[1:])
+    code = (sums[ends] - sums[starts]) * inverse[starts]  # the same wherever the word stands
     for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):  # spread the letters over all bits
         code = (code ^ code >> np.uint64(29)) * np.uint64(factor)
     return code ^ code >> np.uint64(32)
@@ -81,8 +99,9 @@ class ToxicityModel:
         import zstandard as zstd
 
         params = zstd.ZstdCompressionParameters(
-            window_log=15, hash_log=14, chain_log=6, search_log=1, min_match=7, target_length=1,
-            strategy=zstd.STRATEGY_FAST, write_content_size=0, write_checksum=0, write_dict_id=0)
+            window_log=15, hash_log=14, chain_log=14, search_log=4, min_match=6, target_length=1,
+            strategy=zstd.STRATEGY_GREEDY,  # its chains lose no word of a dictionary
+            write_content_size=0, write_checksum=0, write_dict_id=0)
         made = []
         for content in (self.ordinary, self.toxic):
             data = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
@@ -95,8 +114,8 @@ class ToxicityModel:
         ordinary, toxic = compressors
         saved = []
         for piece in _pieces(text):
-            codes = stem_codes(piece).tobytes()
-            windows = (codes[at:at + 8 * WINDOW_WORDS]
+            codes = word_codes(piece).tobytes()
+            windows = (codes[at:at + 8 * WINDOW_WORDS] + _KNOWN
                        for at in range(0, len(codes), 8 * WINDOW_WORDS))
             saved += [len(ordinary(w)) - len(toxic(w)) for w in windows]
         return np.array(saved, dtype=np.int64)
@@ -105,12 +124,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(total) + self.offset, -30, 30)))
 
 
-def _distinct_documents(stems: list[np.ndarray]) -> list[np.ndarray]:
+def _distinct_documents(texts: list[np.ndarray]) -> list[np.ndarray]:
     """Leave out near copies, whose rare words would look typical of their label: texts
     that share one of four least hashes of three-word sequences with an earlier one."""
     seen: set[int] = set()
     kept = []
-    for codes in stems:
+    for codes in texts:
         grams = codes[:-2] * np.uint64(3) ^ codes[1:-1] * np.uint64(5) ^ codes[2:] \
             if len(codes) > 2 else codes
         least = {int((grams * np.uint64(f)).min()) for f in
@@ -123,7 +142,7 @@ def _distinct_documents(stems: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
-    """Build both dictionaries and calibrate threshold and curve on labelled texts.
+    """Build both dictionaries and calibrate threshold and curve on labelled ``spaced_words``.
 
     Without examples of both labels there is nothing to tell apart: the score is then
     the share of toxic examples (0 without any) for every text.
@@ -133,16 +152,16 @@ def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
         rate = np.clip(y.mean() if len(y) else 0.0, 1e-9, 1 - 1e-9)
         return ToxicityModel(b"\0" * 8, b"\0" * 8, 1, 0.0, float(np.log(rate / (1 - rate))))
     buffers = [np.frombuffer(t, dtype=np.uint8) for t in texts]
-    stems = [np.concatenate([stem_codes(p) for p in _pieces(b)]) for b in buffers]
+    words = [np.concatenate([word_codes(p) for p in _pieces(b)]) for b in buffers]
     found = []
     for label in (0, 1):
-        docs = _distinct_documents([s for s, at in zip(stems, y, strict=True) if at == label])
+        docs = _distinct_documents([s for s, at in zip(words, y, strict=True) if at == label])
         found.append((Counter(np.concatenate(docs).tolist()), len(docs)))
     (plain, n_plain), (toxic, n_toxic) = found
     typical = [s for s, n in toxic.most_common() if n >= max(2, 0.015 * n_toxic)
-               and plain[s] / n_plain < n / n_toxic / 30][:TOXIC_STEMS]
-    common = [s for s, _ in plain.most_common(COMMON_STEMS)]
-    shared = np.array(common, dtype=np.uint64).tobytes()
+               and plain[s] / n_plain < n / n_toxic / 30][:TOXIC_WORDS]
+    common = [s for s, _ in plain.most_common(COMMON_WORDS)]
+    shared = _KNOWN + np.array(common, dtype=np.uint64).tobytes()
     own = np.array(typical, dtype=np.uint64).tobytes() or b"\0" * 8
     # The ordinary dictionary is as long, so that all shared matches cost the same.  Both end in
     # padding, since zstandard does not index a dictionary's last bytes.
@@ -180,7 +199,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     """``doc_id, score, toxic_windows`` for every row; a null text scores like an empty one."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"),
-                       F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+                       spaced_words(F.coalesce(text_col, F.lit(""))).alias("text"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = model.compressors()
@@ -205,7 +224,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     chosen = balanced_sample(labels.select("doc_id", label), label, per_label)
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text")
-            .select(F.col("text").cast("binary").alias("text"), label).toArrow())
+            .select(spaced_words(F.col("text")).alias("text"), label).toArrow())
     return fit(rows["text"].to_pylist(), rows[label].to_pylist())
 
 

@@ -52,6 +52,24 @@ def test_toxicity():
     assert len(model.distances(np.empty(0, np.uint8), tools)) == 0
 
 
+def test_toxic_words_that_begin_like_ordinary_ones(spark):
+    rng = random.Random(5)
+    insults = {"de": "Achlichwurm", "ru": "Прекрасногад"}  # made-up insults
+    ends = {"de": ["keit", "ung", "heit", "bar"], "ru": ["ный", "ость", "ная", "ное"]}
+    rows = []
+    for i in range(320):
+        lang = ("de", "ru")[i % 2]
+        words = [("achlich" if lang == "de" else "прекрасно") + "".join(rng.choices(ends[lang], k=12))
+                 for _ in range(60)]
+        if i % 8 < 2:
+            words[rng.randrange(60)] = f"“{insults[lang]}”"
+        rows.append((i, " ".join(words), lang, "x", int(i % 8 < 2)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, ids string, toxic int")
+    model = toxicity.fit_on_labels(df.where("doc_id < 200"), df)
+    got = {r.doc_id: r.score >= 0.3 for r in toxicity.score_texts(df, model).collect()}
+    assert got == {r[0]: bool(r[4]) for r in rows}
+
+
 def test_grades_are_ordered():
     rng = random.Random(3)
     texts = [sentence(rng, "en", 60).replace(" ", (" ", " | ", " || ## ")[i % 3]).encode() for i in range(150)]
