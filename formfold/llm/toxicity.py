@@ -32,8 +32,8 @@ from formfold.sources.tables import read_table
 SAMPLE_PER_LABEL = 2_000
 #: Words in a compressed window.
 WINDOW_WORDS = 32
-#: Words in the shared part of both dictionaries, and at most so many toxic ones.
-COMMON_WORDS, TOXIC_WORDS = 256, 1_024
+#: Words in the shared part of both dictionaries, and in the longest phrase that is learned.
+COMMON_WORDS, PHRASE_WORDS = 256, 3
 _WORD_BYTE = np.array([b > 64 and not 91 <= b <= 96 and not 123 <= b <= 127 for b in range(256)])
 _BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Stands in both dictionaries and after every window.  Without it zstandard would store a window
@@ -98,8 +98,9 @@ class ToxicityModel:
     def compressors(self):
         import zstandard as zstd
 
+        window = max(15, (len(self.toxic) + 8 * WINDOW_WORDS).bit_length())
         params = zstd.ZstdCompressionParameters(
-            window_log=15, hash_log=14, chain_log=14, search_log=4, min_match=6, target_length=1,
+            window_log=window, hash_log=14, chain_log=min(window, 17), search_log=4, min_match=6, target_length=1,
             strategy=zstd.STRATEGY_GREEDY,  # its chains lose no word of a dictionary
             write_content_size=0, write_checksum=0, write_dict_id=0)
         made = []
@@ -136,11 +137,53 @@ def _distinct_documents(texts: list[np.ndarray]) -> list[np.ndarray]:
                  (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
                  } if len(grams) else set()
         if not least & seen:
-            kept.append(np.unique(codes))
+            kept.append(codes)
         seen |= least
     return kept
 
 
+def _runs(codes: np.ndarray, length: int) -> np.ndarray:
+    """A code for each run of ``length`` words."""
+    runs = codes[:max(0, len(codes) - length + 1)].copy()
+    for k in range(1, length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) ^ codes[k:len(runs) + k]
+    return runs
+
+
+def _counts(docs: list[np.ndarray], length: int) -> Counter:
+    """In how many documents each run of words stands."""
+    return Counter(np.concatenate([np.unique(_runs(d, length)) for d in docs]).tolist())
+
+
+def _typical_text(toxic: list[np.ndarray], plain: list[np.ndarray]) -> tuple[bytes, bytes]:
+    """Words and phrases of toxic documents that ordinary ones hardly have, and equally long
+    text of the same words for the ordinary dictionary, in which only those phrases are missing.
+
+    A phrase counts if it is in more toxic documents than chance would put it in.
+    """
+    own, other, known = [], [], np.empty(0, dtype=np.uint64)
+    chance = -np.log(len(toxic) / (len(toxic) + len(plain)))
+    for length in range(1, PHRASE_WORDS + 1):
+        found, elsewhere = _counts(toxic, length), _counts(plain, length)
+        fewest = max(2, np.log(max(2, len(found))) / chance)
+        if length == 1:
+            fewest = max(2, min(fewest, 0.015 * len(toxic)))
+        typical = {r for r, n in found.items() if n >= fewest
+                   and elsewhere[r] / len(plain) < n / len(toxic) / 30}
+        chosen = np.array(sorted(typical), dtype=np.uint64)
+        for doc in toxic:
+            for at in np.flatnonzero(np.isin(_runs(doc, length), chosen)):
+                phrase = doc[at:at + length]
+                run = int(_runs(phrase, length)[0])
+                if run in typical and not np.isin(phrase, known).any():
+                    own.append(phrase)
+                    other.append(phrase[::-1] if length > 1 else np.zeros(1, dtype=np.uint64))
+                typical.discard(run)
+        if length == 1:
+            known = chosen
+    return tuple(np.concatenate(part).tobytes() if part else b"\0" * 8 for part in (own, other))
+
+
 def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
     """Build both dictionaries and calibrate threshold and curve on labelled ``spaced_words``.
 
@@ -153,20 +196,15 @@ def fit(texts: list[bytes], labels: list[int]) -> ToxicityModel:
         return ToxicityModel(b"\0" * 8, b"\0" * 8, 1, 0.0, float(np.log(rate / (1 - rate))))
     buffers = [np.frombuffer(t, dtype=np.uint8) for t in texts]
     words = [np.concatenate([word_codes(p) for p in _pieces(b)]) for b in buffers]
-    found = []
-    for label in (0, 1):
-        docs = _distinct_documents([s for s, at in zip(words, y, strict=True) if at == label])
-        found.append((Counter(np.concatenate(docs).tolist()), len(docs)))
-    (plain, n_plain), (toxic, n_toxic) = found
-    typical = [s for s, n in toxic.most_common() if n >= max(2, 0.015 * n_toxic)
-               and plain[s] / n_plain < n / n_toxic / 30][:TOXIC_WORDS]
-    common = [s for s, _ in plain.most_common(COMMON_WORDS)]
+    plain, toxic = (_distinct_documents([w for w, at in zip(words, y, strict=True) if at == label])
+                    for label in (0, 1))
+    common = [w for w, _ in _counts(plain, 1).most_common(COMMON_WORDS)]
     shared = _KNOWN + np.array(common, dtype=np.uint64).tobytes()
-    own = np.array(typical, dtype=np.uint64).tobytes() or b"\0" * 8
-    # The ordinary dictionary is as long, so that all shared matches cost the same.  Both end in
+    own, other = _typical_text(toxic, plain)
+    # Both dictionaries are as long, so that all shared matches cost the same, and end in
     # padding, since zstandard does not index a dictionary's last bytes.
     padding = b"\0" * 16
-    model = ToxicityModel(shared + b"\0" * len(own) + padding, shared + own + padding)
+    model = ToxicityModel(shared + other + padding, shared + own + padding)
     tools = model.compressors()
     distances = [model.distances(b, tools) for b in buffers]
 

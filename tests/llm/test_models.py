@@ -70,6 +70,23 @@ def test_toxic_words_that_begin_like_ordinary_ones(spark):
     assert got == {r[0]: bool(r[4]) for r in rows}
 
 
+def test_toxic_phrases_of_common_words():
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
+    texts, labels = [], [int(i % 4 == 0) for i in range(600)]
+    for label in labels:
+        words = rng.choices(vocabulary, k=100)
+        if label:
+            at = rng.randrange(98)
+            words[at:at + 3] = vocabulary[:3]  # a made-up insult
+        texts.append(" ".join(words).encode())
+    model = toxicity.fit(texts[:400], labels[:400])
+    tools = model.compressors()
+    saved = [model.distances(np.frombuffer(t, np.uint8), tools) for t in texts[400:]]
+    flagged = [model.score(s[s >= model.threshold].sum()) >= 0.3 for s in saved]
+    assert np.mean([f == bool(y) for f, y in zip(flagged, labels[400:], strict=True)]) > 0.9
+
+
 def test_grades_are_ordered():
     rng = random.Random(3)
     texts = [sentence(rng, "en", 60).replace(" ", (" ", " | ", " || ## ")[i % 3]).encode() for i in range(150)]
