@@ -8,42 +8,22 @@ looked up, and so is each line by itself, since notices often stand in a line of
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formfold.functions.columns import evaluate_once
 from formfold.sources.tables import read_table
 
-_PERMISSION = (
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-    'software and associated documentation files (the "Software"), to deal in the Software '
-    "without restriction, including without limitation the rights to use, copy, modify, merge, "
-    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-    "to whom the Software is furnished to do so, subject to the following conditions: The above "
-    "copyright notice and this permission notice shall be included in all copies or substantial "
-    'portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, '
-    "EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS "
-    "FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT "
-    "HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
-    "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE "
-    "USE OR OTHER DEALINGS IN THE SOFTWARE.")
-_ISC = (
-    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-    "without fee is hereby granted, provided that the above copyright notice and this permission "
-    'notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL '
-    "WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY "
-    "AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
-    "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, "
-    "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
-    "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
-
-#: Full texts, by SPDX identifier.
-FULL_TEXTS = {"MIT": (_PERMISSION, "MIT License " + _PERMISSION),
-              "ISC": (_ISC, "ISC License " + _ISC)}
+#: Full texts, by SPDX identifier: one file each in ``licence_texts``.
+FULL_TEXTS = {path.stem: path.read_text(encoding="utf-8")
+              for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
 #: Names that notices give a licence, by SPDX identifier.
 NAMES = {
-    "MIT": ("MIT License",),
-    "ISC": ("ISC License",),
+    "MIT": ("MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "ISC License (ISC)"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL-2.0", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL-3.0", "GPLv3"),
@@ -71,9 +51,14 @@ EQUIVALENT = (
     (r"\bcopyright owners?\b", "copyright holder"), (r"\bcopyright holders\b", "copyright holder"),
     (r"\bnon commercial\b", "noncommercial"), (r"\bnon infringement\b", "noninfringement"),
     (r"\bsub licens", "sublicens"), (r"\b(version|ver|v) (?=[0-9])", ""), (r"\bv(?=[0-9])", ""),
+    (r"\bneither (the )?name of .{1,200}? nor (the )?names of\b", "neither name nor names of"),
     (r"\band or\b", "or"), (r"\bhttps\b", "http"), (r"\bthe\b ?", ""),
 )
-_COPYRIGHT_LINE = r"(?im)^[ \t/*#;-]*+(copyright\b|\(c\)|©)[^\n]*+$"
+#: Lines that say who holds the rights, not sentences of a licence that break before these words.
+_COPYRIGHT_LINE = (
+    r"(?im)^[ \t/*#;-]*+(copyright\b(?=[ \t]*+[^\s,;.)/\"”-])(?![ \t]++(a|also|and|are|as|can|disclaimer|does|"
+    r"doctrines|for|holders?|if|in|including|interests?|is|laws?|licen[cs]es?|line|more|notices?|of|on|or|"
+    r"owners?|ownership|patent|permission|resulting|rights?|statements?|status|that|those|to|treaty|under|where)\b)|\(c\)[ \t]*+(copyright|[0-9])|©|all rights reserved)[^\n]*+")
 
 
 def canonical(text: Column) -> Column:
@@ -89,9 +74,20 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text).cast("binary"), 256)
 
 
+def _editions(spdx: str, text: str) -> list[str]:
+    """A full text as it is usually copied: under each of its names, and without what
+    stands around the terms (advice on use, in front of or after them)."""
+    terms = [text, text.split("END OF TERMS AND CONDITIONS")[0]]
+    terms.append(terms[1] + "END OF TERMS AND CONDITIONS")
+    if len(parts := re.split(r"(?m)^={20,}$", text)) > 2:
+        terms.append(parts[2])
+    return terms + [f"{name}\n{t}" for name in NAMES[spdx] for t in terms]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``digest, licence`` of all full texts and notices this module names."""
-    rows = [(spdx, text) for spdx, texts in FULL_TEXTS.items() for text in texts]
+    rows = [(spdx, text) for spdx, full in FULL_TEXTS.items()
+            for text in _editions(spdx, full)]
     rows += [(spdx, notice.format(name)) for spdx, names in NAMES.items()
              for name in (*names, spdx) for notice in NOTICES]
     return spark.createDataFrame(rows, "licence string, text string") \

@@ -43,7 +43,7 @@ def test_chat_round_trip(spark):
 
 
 def test_licences(spark):
-    mit = licences.FULL_TEXTS["MIT"][0]
+    mit = licences.FULL_TEXTS["MIT"]
     found = licences.find_licences(docs(
         spark, None, "", "Copyright (c) 2020 Somebody\n\n" + mit.lower().replace(", ", ",\n  "),
         "Text.\nReleased under the MIT Licence\nMore text.", "No licence here.",
@@ -52,6 +52,17 @@ def test_licences(spark):
         (2, "MIT", True, 0), (3, "MIT", False, 1), (5, "Apache-2.0", False, 2)]
 
 
+def test_whole_licence_texts(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0",
+             "GPL-3.0", "ISC", "LGPL-3.0", "MIT", "MPL-2.0"]
+    texts = [licences.FULL_TEXTS[n].upper().replace("\n", "\r\n  ") for n in names]
+    headed = "The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + licences.FULL_TEXTS["MIT"]
+    named = "BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n" + \
+        licences.FULL_TEXTS["BSD-3-Clause"].replace("copyright holder nor", "Some Project nor")
+    found = licences.find_licences(docs(spark, *texts, headed, named)).where("whole_text").collect()
+    assert {(r.doc_id, r.licence) for r in found} == set(enumerate([*names, "MIT", "BSD-3-Clause"]))
+
+
 @pytest.mark.parametrize("limit", [0, 1000])  # shuffled and broadcast lookups
 def test_leaks(spark, monkeypatch, limit):
     monkeypatch.setattr(decontamination.small_enough, "__defaults__", (limit,))
