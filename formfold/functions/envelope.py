@@ -16,10 +16,10 @@ from pyspark.sql.types import DataType, StringType
 from formfold.functions.values import plain_decimal, strict_int
 
 #: Only standard JSON is parseable.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-               "columnNameOfCorruptRecord": "_malformed"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-#: First character of a string that stands for a bare number.
+#: First character of a string that stands for a bare number.  Strings that hold this character
+#: themselves hold it twice while numbers are marked.
 _MARK = "\u0001"
 #: Stand for an escaped backslash and an escaped quote while strings are told from the rest.
 _BACKSLASH, _QUOTE = "\u0002", "\u0003"
@@ -43,7 +43,8 @@ def with_marked_numbers(text: Column) -> Column:
     plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH)),
                       F.lit('\\"'), F.lit(_QUOTE))
     parts = F.transform(F.split(plain, '"'), lambda part, i: F.when(
-        i % 2 == 0, F.regexp_replace(part, _NUMBER, r'"\\u0001$0"')).otherwise(part))
+        i % 2 == 0, F.regexp_replace(part, _NUMBER, r'"\\u0001$0"'))
+        .otherwise(F.replace(part, F.lit(r"\u0001"), F.lit(r"\u0001\u0001"))))
     marked = F.replace(F.replace(F.array_join(parts, '"'), F.lit(_QUOTE), F.lit('\\"')),
                        F.lit(_BACKSLASH), F.lit("\\\\"))
     return F.when(text.rlike("[\\x01-\\x03]"), text).otherwise(marked)
@@ -54,18 +55,21 @@ def read_json(marked: Column, kind: DataType | str) -> Column:
     return F.from_json(marked, kind, STRICT_JSON)
 
 
-def is_json(text: Column, head: Column) -> Column:
-    """Whether ``text`` is JSON, given its top level ``head`` with a ``_malformed`` field.
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing else.
 
-    Objects may repeat a key; the second test is for values other than objects.
+    Spark's readers stop after the first value.  As the first of two items of an array, a value
+    with anything behind it breaks the array or changes its size.
     """
-    return F.coalesce(head.isNotNull() & head["_malformed"].isNull(), F.lit(False)) \
-        | F.try_parse_json(text).isNotNull()
+    items = read_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>")
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == "end"), F.lit(False))
 
 
 def text_leaf(raw: Column) -> Column:
     """A string as is; other non-null values as their JSON text, numbers as written."""
-    return F.regexp_replace(raw, rf'^{_MARK}|"\\u0001([^"]*)"', "$1")
+    plain = F.regexp_replace(raw, f"{_MARK}({_MARK}?)", "$1")
+    plain = F.regexp_replace(plain, r'"\\u0001(?!\\u0001)([^"]*)"', "$1")
+    return F.replace(plain, F.lit(r"\u0001\u0001"), F.lit(r"\u0001"))
 
 
 def int_leaf(raw: Column) -> Column:
@@ -75,7 +79,7 @@ def int_leaf(raw: Column) -> Column:
 
 def number_leaf(raw: Column) -> Column:
     """A JSON number, or a string holding a plain decimal number; else NULL."""
-    return F.when(raw.startswith(_MARK), text_leaf(raw).try_cast("double")) \
+    return F.when(raw.rlike(f"^{_MARK}[^{_MARK}]"), text_leaf(raw).try_cast("double")) \
         .otherwise(plain_decimal(raw))
 
 

@@ -82,12 +82,12 @@ def with_envelope(df: DataFrame, schema, column: str = "extracted") -> DataFrame
     whole = StructType([StructField("response", response)])
     text = json_text(df, column)
     marked = evaluate_once(df, _marked=with_marked_numbers(text))
-    read = evaluate_once(marked, _head=read_json(F.col("_marked"),
-                                                 "error_message string, _malformed string"))
-    return (read.withColumn("_parsed", is_json(text, F.col("_head")))
-            .withColumn("_error", text_leaf(F.col("_head.error_message")))
-            .withColumn("_response", read_json(F.col("_marked"), whole)["response"])
-            .drop("_marked", "_head"))
+    error = read_json(F.col("_marked"), "error_message string")["error_message"]
+    return (marked.withColumn("_parsed", is_json(F.col("_marked")))
+            .withColumn("_error", F.when(F.col("_parsed"), text_leaf(error)))
+            .withColumn("_response", F.when(F.col("_parsed"),
+                                            read_json(F.col("_marked"), whole)["response"]))
+            .drop("_marked"))
 
 
 def typed_value(raw: Column, spec: dict) -> Column:

@@ -178,6 +178,27 @@ def test_what_counts_as_json(spark):
     assert failed == ['{"k":1.50}', "1.50"] + [None] * 7
 
 
+def test_text_around_the_json_is_a_failure(spark):
+    good = '{"response": {"vin": {"value": "A"}}}'
+    bad = [good + " trailing", good + good, good + "}", good + "," + good, good + '],["end"', "",
+           '{"error_message": "late"} and more']
+    df = _env(spark, [("p", str(i), t) for i, t in enumerate([f"  {good}\n", *bad])])
+    assert [r.ro_number for r in envelopes.flatten_orders(df).collect()] == ["0"]
+    assert {r.ro_number: r.error_message for r in envelopes.failures(df).collect()} == \
+        {str(i): None for i in range(1, len(bad) + 1)}
+
+
+def test_control_characters_stay_in_strings(spark):
+    texts = ["\x01", "\x015", "\x01\x01 x", "a\x01", "\\u0001"]
+    rows = [("p", str(i), json.dumps({"response": _wrap(vin=t, year=t, total_due=t)}))
+            for i, t in enumerate(texts)]
+    got = {r.ro_number: r for r in envelopes.flatten_orders(_env(spark, rows)).collect()}
+    assert [got[str(i)].vin for i in range(5)] == texts
+    assert all(r.vehicle_year is None and r.total_due is None for r in got.values())
+    nested = _env(spark, [("p", "1", json.dumps({"error_message": {"a": "\x015", "b": 1.5}}))])
+    assert envelopes.failures(nested).first().error_message == '{"a":"\\u00015","b":1.5}'
+
+
 def test_one_odd_item_leaves_the_others(spark):
     """A made-up list of lines that holds a number among its objects."""
     df = _env(spark, [("p", "1", '{"response": {"service_lines": [3, {"op_code": {"value": 7.0}}]}}')])
