@@ -10,15 +10,14 @@ repairs a run that was interrupted half-way.
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formfold.operators import chunking, envelopes, extraction, parsing
 from formfold.presets import REPAIR_ORDERS, LayoutPreset
+from formfold.sources import versions
 from formfold.sources.files import read_documents, relative_to
 from formfold.sources.tables import refresh_table, refresh_tables, spread, table_path
 
@@ -112,61 +111,37 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
 
 # --------------------------------------------------------------------------- merge by file
 
-def _latest_commit(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
-    """Number and folder of the newest version; 0 and None before the first commit.
-
-    Only a missing log means that there is no table yet.  Any other error is raised, so that
-    a storage fault cannot pass for an empty table.
-    """
-    try:
-        log = spark.read.schema("number long, version string") \
-            .option("recursiveFileLookup", "true").json(f"{table_dir.rstrip('/')}/_commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    latest = log.orderBy(F.col("number").desc()).first()
-    return (latest["number"], latest["version"]) if latest else (0, None)
+#: The column that names a row's file, and the stored table that is merged by it.
+FILE_KEY, ORDERS = "source_file", "repair_orders"
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None before the first commit."""
-    version = _latest_commit(spark, table_dir)[1]
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{version}") if version else None
+    """The orders of the latest commit below ``table_dir``, or None before the first one."""
+    snapshot = versions.current(spark, table_dir)
+    return snapshot.table(ORDERS) if snapshot.number else None
 
 
 def commit_version(df: DataFrame, table_dir: str, base: int | None = None) -> DataFrame:
-    """Write ``df`` as the version after number ``base`` (the latest one by default).
+    """Replace the stored orders by ``df`` after commit number ``base`` (the latest by default).
 
-    Readers switch to the new rows only once the commit record exists, so a failed write
-    leaves the previous version in place.  Each number has one record: a commit fails when
-    another one has followed the same base in the meantime.
+    Readers keep the old rows until the new ones are complete.  A commit fails when another
+    one has followed the same base in the meantime.
     """
-    spark = df.sparkSession
-    root = table_dir.rstrip("/")
-    number = (_latest_commit(spark, root)[0] if base is None else base) + 1
-    version = f"version={uuid.uuid4().hex}"
-    df.write.mode("error").parquet(f"{root}/{version}")
-    record = spark.range(1).select(F.lit(number).cast("long").alias("number"),
-                                   F.lit(version).alias("version"))
-    record.coalesce(1).write.mode("error").json(f"{root}/_commits/{number:010d}")
-    return spark.read.parquet(f"{root}/{version}")
+    snapshot = versions.current(df.sparkSession, table_dir)
+    if base is not None:
+        snapshot = replace(snapshot, number=base)
+    return versions.replace_tables(snapshot, {ORDERS: df}, FILE_KEY).table(ORDERS)
 
 
 def merge_orders_by_file(spark: SparkSession, table_dir: str, extracted_batch: DataFrame
                          ) -> DataFrame:
-    """Merge a batch of extraction envelopes into the stored orders table by source file.
+    """Merge a batch of extraction envelopes into the stored orders by source file.
 
-    Every file of the batch loses all its old rows and gets its newly
-    flattened ones; other files keep theirs.  Applying a batch twice gives the
-    same table.
+    Every file of the batch loses all its old rows and gets its newly flattened ones; other
+    files keep theirs.  Only buckets that hold files of the batch are rewritten.  Applying a
+    batch twice gives the same table.
     """
-    new_rows = envelopes.flatten_orders(spread(extracted_batch))
-    batch_files = extracted_batch.select(F.col("path").alias("source_file"))
-    base, version = _latest_commit(spark, table_dir)
-    if version is None:
-        merged = new_rows
-    else:
-        current = spark.read.parquet(f"{table_dir.rstrip('/')}/{version}")
-        merged = envelopes.upsert_by_file(current, new_rows, batch_files)
-    return commit_version(merged, table_dir, base)
+    rows = envelopes.flatten_orders(spread(extracted_batch))
+    files = extracted_batch.select(F.col("path").alias(FILE_KEY))
+    base = versions.current(spark, table_dir)
+    return versions.merge_tables(base, {ORDERS: rows}, files, FILE_KEY).table(ORDERS)

@@ -210,7 +210,7 @@ def test_merge_refuses_a_changed_base_and_a_broken_log(spark, scratch):
     rows = spark.createDataFrame([("1", "a")], "ro_number string, source_file string")
     pipeline.commit_version(rows, table)
     pipeline.commit_version(rows, table, base=1)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(Exception, match="FileAlreadyExists"):
         pipeline.commit_version(rows, table, base=1)
     assert pipeline.read_current(spark, table).count() == 1
     assert pipeline.read_current(spark, f"{scratch}/none") is None
