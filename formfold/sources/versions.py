@@ -139,20 +139,20 @@ def replace_tables(base: Snapshot, tables: dict[str, DataFrame], key: str | None
 def merge_tables(base: Snapshot, tables: dict[str, DataFrame], changed: DataFrame, key: str) -> Snapshot:
     """Replace the rows of the ``changed`` keys in all ``tables`` by the rows given.
 
-    ``changed`` has the one column ``key``.  A changed key without new rows loses its old
-    ones.  Buckets without a changed key are not read.  Merging the same rows twice gives the
-    same tables.
+    ``changed`` has the column ``key``, and others if only rows that agree in them too are to be
+    replaced.  A changed key without new rows loses its old ones.  Buckets without a changed key
+    are not read.  Merging the same rows twice gives the same tables.
     """
     touched = {str(r[0]) for r in changed.select(bucket_of(F.col(key))).distinct().collect()}
     if not touched:
         return base
-    changed = changed.select(key).distinct()
+    changed = changed.distinct()
 
     def merged(name: str, rows: DataFrame) -> DataFrame:
         if name not in base.tables:
             return rows
         old = base.table(name, touched)
-        return old.join(changed, key, "left_anti").select(*old.columns) \
+        return old.join(changed, changed.columns, "left_anti").select(*old.columns) \
             .unionByName(rows.select(*old.columns))
 
     written = _write(base, {name: merged(name, rows) for name, rows in tables.items()}, key)
