@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from formfold.operators import (backends, chunking, duplicates, elements, envelopes,
+from formfold.operators import (backends, chunking, continuation, duplicates, elements, envelopes,
                                 extraction, parsing)
 from formfold.plans.pipeline import TABLE_DESCRIPTIONS
 from formfold.presets import INVOICES, REPAIR_ORDERS, label_guide
@@ -150,6 +150,11 @@ def extract_with_model_backend(spark, tables_dir, make_model=repair_order_model)
                                          REPAIR_ORDERS.schema_json, label_guide(REPAIR_ORDERS))
 
 
+def continued_line_merge(spark, tables_dir):
+    """Service lines that go on after a page break, with their texts whole again."""
+    return continuation.merge_continued_blocks(_t(spark, tables_dir).spread("continued_chunks"))
+
+
 def duplicate_chunks_across_files(spark, tables_dir):
     return duplicates.duplicate_chunks(_t(spark, tables_dir).spread("ro_chunks"))
 
