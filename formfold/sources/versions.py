@@ -39,6 +39,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in system.listStatus(place)] if system.exists(place) else []
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """Size of all files below ``folder``."""
+    system, place = _files(spark, folder)
+    return system.getContentSummary(place).getLength()
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> None:
     """Create a file whole; an error if it exists."""
     jvm = spark.sparkContext._jvm
