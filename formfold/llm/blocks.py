@@ -32,7 +32,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"),
-                       F.struct(F.lit(0).alias("_"), *carry).alias("rest"))
+                       F.struct(*(carry or [F.lit(0).alias("_")])).alias("rest"))
     schema = StructType.fromDDL(_FIELDS).add("rest", ArrayType(rows.schema["rest"].dataType))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,13 +22,6 @@ from formfold.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Rows of a lookup table that are still sent to every executor; a larger one is shuffled.
-BROADCAST_ROWS = 200_000
-
-
-def small_enough(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are few; otherwise the join shuffles both sides."""
-    return F.broadcast(rows) if rows.limit(limit + 1).count() <= limit else rows
 
 
 def _starts() -> Column:
@@ -81,13 +74,13 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     texts = _with_words(docs, doc_id, text).withColumnRenamed(doc_id, "doc_id")
     lookup = store(sketches(items, min_containment))
     found = store(texts.select("doc_id", F.explode(_hashes()).alias("h"))
-                  .join(small_enough(lookup), "h").select("doc_id", "item_id").distinct())
-    suspects = texts.join(small_enough(found.select("doc_id").distinct()), "doc_id", "left_semi")
+                  .join(lookup, "h").select("doc_id", "item_id").distinct())
+    suspects = texts.join(found.select("doc_id"), "doc_id", "left_semi")
     suspects = evaluate_once(suspects, in_doc=_shingles()).drop("words")
-    pairs = suspects.join(small_enough(found), "doc_id")
+    pairs = suspects.join(found, "doc_id")
     wanted = evaluate_once(items, in_item=_shingles()).drop("words")
     share = F.size(F.array_intersect("in_doc", "in_item")) / F.size("in_item")
-    return (pairs.join(small_enough(wanted), "item_id")
+    return (pairs.join(wanted, "item_id")
             .select("doc_id", "item_id", share.alias("containment"))
             .where(F.col("containment") >= min_containment)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))

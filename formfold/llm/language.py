@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formfold.llm import grams
@@ -139,34 +139,55 @@ def fit_on_documents(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
     return fit(x.reshape(-1, _BUCKETS).astype(np.float32), found["lang"].to_pylist())
 
 
+def _found(model: LanguageModel, texts: pa.Array, letters: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Language and score of each text; ``letters`` tells which have a letter."""
+    letters = letters.to_numpy(zero_copy_only=False)
+    if model.families:
+        langs, score = model.predict(*grams.flat(texts))
+    else:
+        langs, score, letters = [UNKNOWN] * len(letters), np.zeros(len(letters)), letters & False
+    langs = [a if known else UNKNOWN for a, known in zip(langs, letters, strict=True)]
+    return pa.array(langs, pa.string()), pa.array(np.where(letters, score, 0.0))
+
+
+def _text_and_letters(text_col: str) -> tuple[Column, Column]:
+    return (F.coalesce(text_col, F.lit("")).cast("binary"),
+            F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``, from the text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text
-    when the model was fitted without examples.
+    when the model was fitted without examples.  Repeated rows get the same answer each; other
+    columns are not read.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("doc_id"),
-                       F.coalesce(text_col, F.lit("")).cast("binary").alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    text, letters = _text_and_letters(text_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), letters.alias("letters"))
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            letters = batch.column("letters").to_numpy(zero_copy_only=False)
-            if model.families:
-                langs, score = model.predict(*grams.flat(batch.column("text")))
-            else:
-                langs, score, letters = [UNKNOWN] * len(letters), np.zeros(len(letters)), letters & False
-            langs = [a if known else UNKNOWN for a, known in zip(langs, letters, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()),
-                 pa.array(np.where(letters, score, 0.0))], names=["doc_id", "lang_pred", "score"])
+                [batch.column("doc_id"), *_found(model, batch.column("text"), batch.column("letters"))],
+                names=["doc_id", "lang_pred", "score"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(predicted, f"doc_id {kind}, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language :func:`identify` can tell, unchanged."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def language(text: pa.Array, letters: pa.Array) -> pa.Array:
+        return _found(model, text, letters)[0]
+
+    return docs.where(language(*_text_and_letters(text_col)) != UNKNOWN)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document.
 

@@ -63,9 +63,16 @@ def test_whole_licence_texts(spark):
     assert {(r.doc_id, r.licence) for r in found} == set(enumerate([*names, "MIT", "BSD-3-Clause"]))
 
 
-@pytest.mark.parametrize("limit", [0, 1000])  # shuffled and broadcast lookups
-def test_leaks(spark, monkeypatch, limit):
-    monkeypatch.setattr(decontamination.small_enough, "__defaults__", (limit,))
+@pytest.fixture(params=["-1", "10m"])  # shuffled and broadcast lookups
+def join_limit(spark, request):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_leaks(spark, join_limit):
     words = [f"w{i}" for i in range(60)]
     other = " ".join(f"o{i}" for i in range(3000))
     near = [*words[:30], "changed", *words[31:]]  # 5 of 56 shingles differ
