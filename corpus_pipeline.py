@@ -15,26 +15,28 @@ from formfold.session import Stored
 from formfold.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (``left_semi``) or is not (``left_anti``) among ``ids``."""
-    ids = decontamination.small_enough(ids.select(F.col("doc_id").alias("_id")))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), how)
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of ``docs`` with a number for each row, and the name of that column.
+
+    Ids can be missing or repeat, so decisions on single rows go by number.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return Stored(spark, "rows")(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
-    found = language.identify(docs, language.fit_on_documents(docs))
-    return _only(docs, found.where(F.col("lang_pred") == language.UNKNOWN), "left_anti")
+    return language.in_known_language(docs, language.fit_on_documents(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    Rows that repeat an id are one document and stay or go together.
-    """
-    groups = Stored(spark, "groups")(simhash.near_duplicate_groups(docs))
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _only(docs, dropped.select("doc_id").distinct(), "left_anti")
+    """Keep the first document of each group of near duplicates, whatever the ids."""
+    rows, number = _numbered(spark, docs)
+    groups = Stored(spark, "groups")(simhash.near_duplicate_groups(rows, id_col=number))
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(number))
+    return rows.join(others, number, "left_anti").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +51,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return _only(docs, leaks.select("doc_id").distinct(), "left_anti")
+    rows, number = _numbered(spark, docs)
+    leaks = decontamination.contained_items(rows, read_table(spark, sf_dir, "benchmark"), doc_id=number)
+    leaking = Stored(spark, "leaking")(leaks.select(F.col("doc_id").alias(number)).distinct())
+    return rows.join(leaking, number, "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
