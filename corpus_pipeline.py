@@ -7,6 +7,7 @@ the last one returns token ids.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +17,19 @@ from formfold.sources.tables import read_table
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
-    """A stored copy of ``docs`` with a number for each row, and the name of that column.
+    """``docs`` with the place of each row in its files, and the name of that column.
 
-    Ids can be missing or repeat, so decisions on single rows go by number.
+    Ids can be missing or repeat, so decisions on single rows go by place.  Documents that do
+    not come straight from Parquet files are stored first.
     """
     name = "_row"
     while name in docs.columns:
         name += "_"
-    return Stored(spark, "rows")(docs.withColumn(name, F.monotonically_increasing_id())), name
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn(name, place), name
+    except AnalysisException:
+        return Stored(spark, "rows")(docs).withColumn(name, place), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
