@@ -42,6 +42,19 @@ def test_folder_read_keeps_paths_and_bytes(spark, doc_rows, tmp_path):
     assert got == want
 
 
+def test_empty_files_of_any_name_are_read(spark, tmp_path):
+    contents = {"a b.pdf": b"x", "é/(copy) ü.PDF": b"", "é/x/%20y+z.txt": b"", "e#1?.pdf": b"", "f[1]{a}": b"y"}
+    hidden = {"_h": b"", "é/.k": b"", "é/_d/in": b""}
+    for name, content in {**contents, **hidden}.items():
+        os.makedirs(os.path.dirname(tmp_path / name), exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    got = read_documents(spark, str(tmp_path)).collect()
+    assert {r.path.partition(f"{tmp_path}/")[2]: bytes(r.content) for r in got} == contents
+    for r in got:
+        written = os.stat(r.path.removeprefix("file:")).st_mtime_ns // 1_000_000
+        assert r.length == len(r.content) and round(r.modificationTime.timestamp() * 1000) == written
+
+
 def test_pipeline_rerun_is_identical(spark, doc_rows, tmp_path):
     root = str(tmp_path / "folder")
     _write(doc_rows, root)
