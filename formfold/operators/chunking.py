@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formfold.functions.columns import evaluate_once
+from formfold.functions.layout import LINE_SEP, with_layout
 from formfold.operators.elements import (RecordMarker, drop_boilerplate, element_array,
                                          explode_elements, first_page, forward_fill,
                                          assemble_records, detect_markers)
@@ -28,15 +29,16 @@ from formfold.operators.elements import (RecordMarker, drop_boilerplate, element
 DEFAULT_DROP_TYPES = ("page_footer",)
 
 
-def _sorted_elements(elements: Column) -> Column:
-    """Non-null elements ordered by id, ties by content, as (id, content, type, page)."""
-    shaped = F.transform(
-        F.filter(elements, lambda e: e.isNotNull()),
-        lambda e: F.struct(e.getField("id").alias("id"),
-                           e.getField("content").alias("content"),
-                           e.getField("type").alias("type"),
-                           first_page(e.getField("bbox")).alias("page")))
-    return F.array_sort(shaped)
+def _sorted_elements(elements: Column, located: bool) -> Column:
+    """Non-null elements ordered by id, ties by content, as (id, content, type, page), and
+    with (confidence, box) if ``located``."""
+    def shape(e: Column) -> Column:
+        place = [e.getField("confidence").alias("confidence"),
+                 F.get(e.getField("bbox"), 0).getField("coord").alias("box")] if located else []
+        return F.struct(e.getField("id").alias("id"), e.getField("content").alias("content"),
+                        e.getField("type").alias("type"), first_page(e.getField("bbox")).alias("page"), *place)
+
+    return F.array_sort(F.transform(F.filter(elements, lambda e: e.isNotNull()), shape))
 
 
 def _kept(drop_types: tuple[str, ...]):
@@ -48,14 +50,15 @@ def _kept(drop_types: tuple[str, ...]):
 
 def record_groups(parsed: DataFrame, marker: RecordMarker,
                   drop_types: tuple[str, ...] = DEFAULT_DROP_TYPES,
-                  column: str = "parsed") -> DataFrame:
+                  column: str = "parsed", located: bool = False) -> DataFrame:
     """One row per (path, number) with the record's kept elements in order.
 
-    Output: ``path, number, elems ARRAY<STRUCT<id, content, type, page>>``.
+    Output: ``path, number, elems ARRAY<STRUCT<id, content, type, page>>``; ``located`` adds
+    each element's confidence and first box.
     """
     keep = _kept(drop_types)
     step1 = evaluate_once(parsed.select("path", element_array(parsed, column).alias("_e")),
-                          s=_sorted_elements(F.col("_e"))).drop("_e")
+                          s=_sorted_elements(F.col("_e"), located)).drop("_e")
     s = F.col("s")
     # Positions of marker elements, ascending.
     step2 = evaluate_once(step1, m=F.filter(F.transform(s, lambda e, i: F.when(
@@ -96,6 +99,32 @@ def chunk_records(parsed: DataFrame, marker: RecordMarker,
         .alias(content_column))
 
 
+def trace_fields(parsed: DataFrame, marker: RecordMarker, fields, number_column: str = "ro_number",
+                 drop_types: tuple[str, ...] = DEFAULT_DROP_TYPES) -> DataFrame:
+    """Where each of a record's ``fields`` was read: the element with its page, box and confidence.
+
+    One row per record and field whose label the record has, from its first cell with that
+    label; ``value`` is the cell's text.  Runs inside each file's row.
+    """
+    text = F.array_join(F.transform("elems", lambda e: e.getField("content")), LINE_SEP)
+    # The element that each line of the record's text comes from.
+    owner = F.flatten(F.transform("elems", lambda e: F.array_repeat(
+        F.struct(*[e.getField(c).alias(c) for c in ("id", "confidence", "page", "box")]),
+        F.size(F.split(e.getField("content"), LINE_SEP)))))
+    records = evaluate_once(record_groups(parsed, marker, drop_types, located=True), _text=text, _owner=owner)
+    cells = with_layout(records.drop("elems"), "_text")
+
+    def found(field) -> Column:
+        at = F.array_position("_labels", field.label).cast("int") - 1
+        source = F.get("_owner", F.get("_cell_lines", at))
+        return F.when(at >= 0, F.struct(
+            F.lit(field.name).alias("field"), F.get("_values", at).alias("value"), source["id"].alias("element_id"),
+            source["confidence"].alias("confidence"), source["page"].alias("page_id"), source["box"].alias("box")))
+
+    every = F.filter(F.array(*[found(f) for f in fields]), lambda x: x.isNotNull())
+    return cells.select("path", F.col("number").alias(number_column), F.inline(every))
+
+
 def record_page_spans(parsed: DataFrame, marker: RecordMarker,
                       number_column: str = "ro_number",
                       drop_types: tuple[str, ...] = DEFAULT_DROP_TYPES) -> DataFrame:

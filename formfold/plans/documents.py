@@ -98,6 +98,12 @@ def order_page_spans(spark, tables_dir):
     return chunking.record_page_spans(parsed, REPAIR_ORDERS.marker)
 
 
+def trace_fields_to_page(spark, tables_dir):
+    """The page, box and confidence behind each header field, for reviewers."""
+    return chunking.trace_fields(_t(spark, tables_dir).spread("parsed_docs"), REPAIR_ORDERS.marker,
+                                 REPAIR_ORDERS.header)
+
+
 def extract_invoice_items(spark, tables_dir):
     chunks = chunk_invoices(spark, tables_dir)
     return extraction.extract_items(chunks, INVOICES)

@@ -152,3 +152,29 @@ def test_element_type_profile(spark, odd):
     got = {(r.path, r.element_type): (r.n_elements, r.n_null_content, r.n_pages)
            for r in elements.element_type_profile(tables.parsed_docs).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["odd", "medium"])
+def test_fields_are_traced_to_their_element(spark, which, request):
+    parsed = Tables(spark, request.getfixturevalue(which)).parsed_docs
+    expected = {}
+    for key, elems in plain.assigned_elements([r.asDict(recursive=True) for r in parsed.collect()]).items():
+        for name, label, _ in plain.HEADER:
+            for e in elems:
+                value = plain.first([c for ln in e["content"].split("\n") for c in plain.cells(ln)], label)
+                if value is not None:
+                    box = e["bbox"][0] if e["bbox"] else {}
+                    expected[*key, name] = (value, e["id"], e["confidence"], box.get("page_id"), box.get("coord"))
+                    break
+    rows = chunking.trace_fields(parsed, REPAIR_ORDERS.marker, REPAIR_ORDERS.header).collect()
+    got = {(r.path, r.ro_number, r.field): (r.value, r.element_id, r.confidence, r.page_id, r.box) for r in rows}
+    assert got == expected and len(rows) == len(got) > 1000
+
+
+def test_tracing_made_up_elements(spark):
+    parsed = _parsed(spark, {"a": [(1, "text", "RO 1", 0), (5, "text", "VIN: \nMake: B | VIN: late", 1),
+                                   (3, "table", "Total Due:  9 ", None), (7, "text", "RO 2 | Color: red", 2)],
+                             "b": None, "c": []})
+    got = sorted(tuple(r) for r in chunking.trace_fields(parsed, REPAIR_ORDERS.marker, REPAIR_ORDERS.header).collect())
+    assert got == [("a", "1", "make", "B", 5, 0.9, 1, [0, 0, 1, 1]), ("a", "1", "total_due", "9", 3, 0.9, None, None),
+                   ("a", "1", "vin", "", 5, 0.9, 1, [0, 0, 1, 1]), ("a", "2", "color", "red", 7, 0.9, 2, [0, 0, 1, 1])]
