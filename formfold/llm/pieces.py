@@ -1,15 +1,14 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
 Texts are cut into words at places that no piece of the vocabulary spans, so each distinct
-word is encoded once.  Its substrings are exploded, joined to the piece table and grouped
-into the word's lattice: every piece that could stand at every position.  A higher-order fold
-then walks through the lattice.  For a byte-pair model, whose pieces are ranked by merge
-order, each step of the fold applies the best merge that is left; a best path by summed
-scores would give other ids than the model's own.  Encoded words go back to the blocks of
-documents that asked for them.
-
-Very long words and words with characters outside the vocabulary are merged by
-:meth:`PieceModel.encode_word` to the same result.
+word of a slice of documents is encoded once.  Its substrings are joined to the piece table and
+grouped into the word's lattice: every piece that could stand at every position.  A Spark
+``aggregate`` then folds the lattice.  For a byte-pair model, whose pieces are ranked by merge
+order, the fold applies the merges by rank; a best path by summed scores would give other ids
+than the model's own.
+
+All of it stays within the partition that holds the documents: nothing is shuffled or stored,
+however often a word occurs.
 """
 
 from __future__ import annotations
@@ -26,19 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formfold.functions.columns import evaluate_once
-from formfold.llm.blocks import pack, unpack
-from formfold.session import Stored, ship_package
+from formfold.session import ship_package
 from formfold.sources.tables import read_table
 
 SPACE = "▁"
-#: Longest word, in characters, whose boundaries fit the fold's bit mask.
+#: Longest word, in characters, whose boundaries fit the fold's bit mask.  Longer ones are merged
+#: by :meth:`PieceModel.encode_word`, to the same result.
 LATTICE_CHARS = 60
-#: Tasks that encode words, for each block of documents.  A word's lattice has some fifty times
-#: the rows of its word, so tasks take few words.
-TASKS_PER_BLOCK = 8
-#: Blocks that share one encoding of a word; bounds the list of those that asked for it.
-SECTION_BLOCKS = 4_096
+#: Bytes of text that share one encoding of a word.
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +56,10 @@ class PieceModel:
         pieces = {sp.id_to_piece(i): (i, rank) for rank, i in enumerate(ranked)}
         if len(byte_ids) != 256 or any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("the model must fall back to bytes and keep pieces within words")
-        return cls(pieces, byte_ids)
+        model = cls(pieces, byte_ids)
+        for piece in pieces:
+            model.encode_word(piece)  # raises if merges don't follow the ranks
+        return model
 
     @cached_property
     def word_pattern(self) -> re.Pattern:
@@ -75,7 +73,12 @@ class PieceModel:
         return self.word_pattern.findall(" " + text.replace(SPACE, " ")) if text else []
 
     def encode_word(self, word: str) -> list[int]:
-        """Merge neighbours, best piece first and leftmost among equals, until none is left."""
+        """Merge neighbours, best piece first and leftmost among equals, until none is left.
+
+        Merges must come in the order of their ranks, which lets a single pass over a lattice
+        find them.  What is merged into a piece lies within it, so a model whose pieces all
+        keep that order keeps it for every word.
+        """
         parts = list(word.replace(" ", SPACE))
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap: list[tuple[int, int, str]] = []
@@ -88,10 +91,14 @@ class PieceModel:
 
         for i in range(len(parts) - 1):
             offer(i)
+        last = 0
         while heap:
-            _, i, both = heapq.heappop(heap)
+            rank, i, both = heapq.heappop(heap)
             if not parts[i] or after[i] >= len(parts) or parts[i] + parts[after[i]] != both:
                 continue
+            if rank < last:
+                raise ValueError(f"the model merges {both!r} after a piece of lower rank")
+            last = rank
             gone = after[i]
             parts[i], parts[gone], after[i] = both, "", after[gone]
             if after[i] < len(parts):
@@ -101,6 +108,55 @@ class PieceModel:
         return [i for p in parts if p for i in (
             [self.pieces[p][0]] if p in self.pieces else [self.byte_ids[b] for b in p.encode()])]
 
+    @cached_property
+    def _prefixes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The piece table by prefix: sorted keys (prefix number, next character), the number of
+        the prefix each key leads to, and the rank and id of each prefix that is a piece."""
+        number = {"": 0}
+        for size in range(1, max(map(len, self.pieces), default=0) + 1):
+            for piece in self.pieces:
+                if len(piece) >= size:
+                    number.setdefault(piece[:size], len(number))
+        rank, ids = np.full((2, len(number)), -1, np.int64)
+        for piece, (id_, at) in self.pieces.items():
+            rank[number[piece]], ids[number[piece]] = at, id_
+        space = {ord(SPACE): " "}
+        keys = np.array([number[p[:-1]] << 21 | ord(p[-1].translate(space)) for p in number if p], np.int64)
+        order = np.argsort(keys)
+        return keys[order], order + 1, rank, ids
+
+    def _longer(self, prefix: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """Join prefixes and their next characters to the piece table; 0 where nothing matches."""
+        keys, leads_to, *_ = self._prefixes
+        wanted = prefix << 21 | char
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, leads_to[at], 0)
+
+    def edges(self, chars: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of two or more characters in words that stand end to end in ``chars``.
+
+        Gives each edge's word, first character in ``chars``, length and piece id, by word,
+        then rank, then place.  Substrings grow by one character per join and drop out as soon
+        as no piece begins with them.
+        """
+        *_, ranks, ids = self._prefixes
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        stop = np.cumsum(sizes)[word]
+        start = np.arange(len(chars))
+        prefix = self._longer(np.zeros(len(chars), np.int64), chars)
+        found, size = [np.empty((4, 0), np.int64)], 1
+        while len(start):
+            more = (prefix > 0) & (start + size < stop[start])
+            start = start[more]
+            prefix = self._longer(prefix[more], chars[start + size])
+            size += 1
+            piece = ranks[prefix] >= 0
+            at, own = start[piece], prefix[piece]
+            found.append(np.array([at, np.full(len(at), size), ranks[own], ids[own]]))
+        at, length, rank, id_ = np.concatenate(found, axis=1)
+        order = np.lexsort((at, rank, word[at]))
+        return word[at][order], at[order], length[order], id_[order]
+
     @cached_property
     def _bytes(self) -> tuple[np.ndarray, np.ndarray]:
         texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
@@ -116,168 +172,120 @@ class PieceModel:
         return data[offset + np.arange(len(offset))].tobytes()[1:]
 
 
-def lattices(words: DataFrame, model: PieceModel, keep: str) -> DataFrame:
-    """``keep`` and the piece ``edges`` of every row of ``words`` (``word, section, keep``).
-
-    An edge holds the piece's rank, its start, and bit masks of the boundaries at its ends and
-    inside it.  Edges are sorted by rank, then start.
-    """
-    longest = max(map(len, model.pieces))
-    table = words.sparkSession.createDataFrame(
-        [("", -1)] + [(p.replace(SPACE, " "), rank) for p, (_, rank) in model.pieces.items()],
-        "piece string, rank int")
-    # The empty substring matches the table's empty row, so no word is lost in the join.
-    parts = words \
-        .selectExpr("*", "explode(sequence(0, char_length(word) - 1)) as start") \
-        .selectExpr("*", f"""explode(sequence(if(start = 0, 0, 1),
-                                 least({longest}, char_length(word) - start))) as size""") \
-        .selectExpr("word", "section", f"if(size = 0, {keep}, null) as {keep}",
-                    "start * 64 + size as span", "substring(word, start + 1, size) as piece")
-    # Rank, start and size of an edge in one number, which groups and sorts at little cost.
-    return parts.join(F.broadcast(table), "piece") \
-        .selectExpr("word", "section", keep, "if(span = 0, null, rank * 4096L + span) as edge") \
-        .groupBy(F.xxhash64("word").alias("hash"), "word", "section") \
-        .agg(F.first(keep, ignorenulls=True).alias(keep),
-             F.sort_array(F.collect_list("edge")).alias("edges")) \
-        .withColumn("edges", F.expr("""transform(edges, e -> named_struct(
-            'rank', cast(shiftright(e, 12) as int), 'start', cast(shiftright(e, 6) & 63 as int),
-            'ends', shiftleft(1L, cast(shiftright(e, 6) & 63 as int))
-                    | shiftleft(1L, cast((shiftright(e, 6) & 63) + (e & 63) as int)),
-            'inner', shiftleft(1L, cast((shiftright(e, 6) & 63) + (e & 63) as int))
-                     - shiftleft(2L, cast(shiftright(e, 6) & 63 as int))))"""))
-
-
-def merged_ranks(edges: str, word: str) -> str:
-    """SQL of the ranks of the pieces of ``word``; null if a character is in no piece.
-
-    The state holds the boundaries that are left, as bits.  An edge with both ends and one
-    boundary inside is a merge that can be done next; the first of them is the best.
-    """
-    folded = f"""aggregate(sequence(1, least(char_length({word}), size({edges}))),
-        shiftleft(cast(1 as bigint), char_length({word}) + 1) - 1,
-        (cuts, i) -> cuts & ~coalesce(get(filter({edges}, e ->
-            bit_count(cuts & e.inner) = 1 and (cuts & e.ends) = e.ends), 0).inner, 0L))"""
-    return f"""get(transform(array({folded}), cuts -> get(transform(array(
-        sort_array(transform(filter({edges}, e -> (cuts & e.inner) = 0 and (cuts & e.ends) = e.ends),
-                             e -> named_struct('start', e.start, 'rank', e.rank)))),
-        t -> if(size(t) = bit_count(cuts) - 1, transform(t, x -> x.rank), null)), 0)), 0)"""
+#: Boundaries left in each word of ``lattices``, as bits.  An edge is the mask of the boundaries
+#: inside its piece.  With both ends and one boundary inside still there, it is the next merge.
+FOLD = """transform(lattices, edges -> aggregate(edges, -1L, (cuts, inner) ->
+    if(bit_count(cuts & inner) = 1
+       and (~cuts & (shiftleft(inner, 1) | shiftright(inner, 1)) & ~inner) = 0,
+       cuts & ~inner, cuts)))"""
+
+
+def _ints(values: np.ndarray) -> pa.Array:
+    return pa.array([values.astype(np.int32).tobytes()], pa.binary())
+
+
+def _lattice_row(model: PieceModel, ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
+    """One slice of documents: its texts, which word stands where, and the words' lattices."""
+    number: dict[str, int] = {}
+    uses = [[number.setdefault(w, len(number)) for w in model.words(t.decode(errors="replace"))]
+            for t in texts]
+    words = [w if len(w) <= LATTICE_CHARS else "" for w in number]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    word, at, length, piece = model.edges(chars, sizes)
+    place = at - (np.cumsum(sizes) - sizes)[word]
+    inner = ((1 << (length - 1)) - 1) << (place + 1)
+    ends = np.cumsum([0, *np.bincount(word, minlength=len(words))]).astype(np.int32)
+    lattices = pa.ListArray.from_arrays(pa.array(ends), pa.array(inner))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary())),
+         _ints(np.array([len(u) for u in uses])), _ints(np.array([w for u in uses for w in u])),
+         pa.array([[w for w in number if len(w) > LATTICE_CHARS]], pa.list_(pa.string())),
+         _ints(chars), _ints(sizes), _ints(at), _ints(piece),
+         pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), lattices)],
+        names=["ids", "texts", "n_words", "words", "long_words", "chars", "sizes", "starts", "pieces",
+               "lattices"])
+
+
+def _word_ids(model: PieceModel, row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words of a slice, end to end, and how many each word has."""
+    chars, sizes, starts, pieces = (np.frombuffer(row[c].as_buffer(), np.int32).astype(np.int64)
+                                    for c in ("chars", "sizes", "starts", "pieces"))
+    cuts = row["cuts"].values.to_numpy()
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(chars)) - (np.cumsum(sizes) - sizes)[word]
+    begins = (cuts[word] >> place & 1).astype(bool)
+    # A piece stands where its first boundary is left and none inside it.
+    inner = row["lattices"].values.flatten().to_numpy()
+    own = cuts[word[starts]]
+    stands = begins[starts] & (own & inner == 0) & (~own & (inner << 1) & ~inner == 0)
+    *_, single = model._prefixes
+    token = single[model._longer(np.zeros(len(chars), np.int64), chars)]
+    token[starts[stands]] = pieces[stands]
+    unknown = begins & (token < 0)
+    n_ids = np.where(unknown, 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), begins)
+    flat = np.repeat(token, n_ids)
+    raw = "".join(map(chr, chars[unknown])).encode()
+    flat[np.repeat(unknown, n_ids)] = np.array(model.byte_ids)[np.frombuffer(raw, np.uint8)]
+    counts = np.bincount(word, n_ids, len(sizes)).astype(np.int64)
+    merged = [np.array(model.encode_word(w)) for w in row["long_words"].as_py()]
+    if merged:
+        longer = np.flatnonzero(sizes == 0)
+        flat = np.insert(flat, np.repeat(np.cumsum(counts)[longer], [len(m) for m in merged]),
+                         np.concatenate(merged))
+        counts[longer] = [len(m) for m in merged]
+    return flat, counts
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """``doc_id, ids, exact`` for every row of ``docs``.
 
-    ``exact`` tells that decoding ``ids`` gives the text back; it is false only for texts
-    that hold the model's own space mark.  A null or empty text has no ids.  Repeated rows
-    are encoded alike.
+    ``exact`` tells that decoding ``ids`` gives the text back; it is false only for texts that
+    hold the model's own space mark or bytes that are not UTF-8.  A null or empty text has no
+    ids.  Repeated rows are encoded alike, an empty table gives an empty one, and other columns
+    of ``docs`` play no part, whatever their names.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    id_of = np.array([i for i, _ in model.pieces.values()], dtype=np.int32)  # by rank
-    blocks = Stored(spark, "pieces")(pack(docs, id_col, text_col))
-    count = blocks.count()
-    sections, tasks = -(-count // SECTION_BLOCKS) or 1, TASKS_PER_BLOCK * count or 1
-
-    def texts(batch: pa.RecordBatch | pa.Table, row: int) -> Iterator[str]:
-        data, begin = unpack(batch["data"][row]), 0
-        for end in batch["ends"][row].as_py():
-            yield data[begin:end].tobytes().decode()
-            begin = end
-
-    def distinct_words(batch: pa.RecordBatch | pa.Table, row: int) -> list[str]:
-        found: set[str] = set()
-        for text in texts(batch, row):
-            found.update(model.words(text))
-        return sorted(found)
-
-    def to_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = batch["block"][row].as_py()
-                words = [w for w in distinct_words(batch, row) if len(w) <= LATTICE_CHARS]
-                for at in range(0, len(words), 50_000):
-                    part = words[at:at + 50_000]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(part), pa.array(np.full(len(part), block % sections, np.int32)),
-                         pa.array(np.full(len(part), block)),
-                         pa.array(np.arange(at, at + len(part), dtype=np.int32))],
-                        names=["word", "section", "block", "place"])
-
-    def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Answers of many words for one block in one compressed row."""
-        import zstandard
-
-        squeeze = zstandard.ZstdCompressor(level=3).compress
-
-        def flush(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held).combine_chunks()
-            blocks_, places = table["block"].to_numpy(), table["place"].to_numpy()
-            ranks = table["ranks"].combine_chunks()
-            sizes = np.nan_to_num(ranks.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            flat, begin = id_of[ranks.flatten().to_numpy()], np.cumsum(sizes) - sizes
-            order = np.lexsort((places, blocks_))
-            cuts = np.flatnonzero(np.append(True, np.diff(blocks_[order]) != 0))
-            for own in np.split(order, cuts[1:]):
-                size = sizes[own]
-                offset = np.repeat(begin[own] - (np.cumsum(size) - size), size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(blocks_[own[:1]]), pa.array([squeeze(places[own].astype(np.int32).tobytes())]),
-                     pa.array([squeeze(size.astype(np.uint8).tobytes())]),
-                     pa.array([squeeze(flat[offset + np.arange(len(offset))].tobytes())])],
-                    names=["block", "places", "sizes", "ids"])
+    ship_package(docs.sparkSession)
 
-        held, rows = [], 0
+    def to_lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= 1_000_000:
-                yield from flush(held)
-                held, rows = [], 0
-        if rows:
-            yield from flush(held)
-
-    def to_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
-        every = distinct_words(block, 0)
-        words = [w for w in every if len(w) <= LATTICE_CHARS]
-        read = lambda name, kind: np.concatenate(
-            [np.empty(0, kind), *(unpack(x).view(kind) for x in answers[name])])
-        places, size, flat = read("places", np.int32), read("sizes", np.uint8).astype(np.int64), \
-            read("ids", np.int32)
-        sizes, begins = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        sizes[places], begins[places] = size, np.cumsum(size) - size
-        # Words that the lattice left out are merged here and stand after the others.
-        number = {w: i for i, w in enumerate(words)}
-        rest = dict.fromkeys(words[i] for i in np.flatnonzero(sizes == 0))
-        rest |= dict.fromkeys(w for w in every if len(w) > LATTICE_CHARS)
-        more = [model.encode_word(w) for w in rest]
-        number |= {w: len(words) + i for i, w in enumerate(rest)}
-        added = np.array([len(m) for m in more], dtype=np.int64)
-        begins = np.concatenate([begins, len(flat) + np.cumsum(added) - added])
-        sizes = np.concatenate([sizes, added])
-        flat = np.concatenate([flat, np.array([i for m in more for i in m], dtype=np.int32)])
-        out, exact = [], []
-        for text in texts(block, 0):
-            own = np.fromiter(map(number.__getitem__, model.words(text)), np.int64)
-            size = sizes[own]
-            offset = np.repeat(begins[own] - (np.cumsum(size) - size), size)
-            ids = flat[offset + np.arange(len(offset))]
-            out.append(ids)
-            exact.append(model.decode(ids) == text.encode())
-        ends = pa.array(np.cumsum([0, *map(len, out)]).astype(np.int32))
-        return pa.table({"doc_id": block["ids"].combine_chunks().flatten(),
-                         "ids": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(out))),
-                         "exact": pa.array(exact)})
-
-    askers = blocks.select("block", "ends", "data") \
-        .mapInArrow(to_words, "word string, section int, block long, place int") \
-        .repartition(tasks, "word", "section").groupBy(F.xxhash64("word").alias("hash"), "word", "section") \
-        .agg(F.collect_list(F.struct("block", "place")).alias("askers"))
-    encoded = evaluate_once(lattices(askers, model, "askers"),
-                            ranks=F.expr(merged_ranks("edges", "word")))
-    answers = encoded.select("ranks", F.inline("askers")).select("block", "place", "ranks") \
-        .mapInArrow(bundled, "block long, places binary, sizes binary, ids binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")) \
-        .applyInArrow(to_ids, "doc_id long, ids array<int>, exact boolean")
+            ids, texts, size = [], [], 0
+            for id_, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+                ids.append(id_)
+                texts.append(text.as_py())
+                size += len(texts[-1])
+                if size >= SLICE_BYTES:
+                    yield _lattice_row(model, ids, texts)
+                    ids, texts, size = [], [], 0
+            if ids:
+                yield _lattice_row(model, ids, texts)
+
+    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {c: batch[c][at] for c in batch.schema.names}
+                flat, counts = _word_ids(model, row)
+                words = np.frombuffer(row["words"].as_buffer(), np.int32)
+                n_words = np.frombuffer(row["n_words"].as_buffer(), np.int32)
+                size = counts[words]
+                skipped = (np.cumsum(counts) - counts)[words] - (np.cumsum(size) - size)
+                ids = flat[np.repeat(skipped, size) + np.arange(size.sum())]
+                ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(n_words))]
+                exact = [model.decode(ids[a:b]) == text.as_py()
+                         for a, b, text in zip(ends[:-1], ends[1:], row["texts"].values, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [row["ids"].values, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                                                 pa.array(ids.astype(np.int32))),
+                     pa.array(exact, pa.bool_())], names=["doc_id", "ids", "exact"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"),
+                       F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    return rows.mapInArrow(to_lattices, """ids array<long>, texts array<binary>, n_words binary,
+            words binary, long_words array<string>, chars binary, sizes binary, starts binary,
+            pieces binary, lattices array<array<long>>""") \
+        .withColumn("cuts", F.expr(FOLD)) \
+        .mapInArrow(to_ids, "doc_id long, ids array<int>, exact boolean")
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFrame:
