@@ -33,7 +33,9 @@ SPACE = "▁"
 #: by :meth:`PieceModel.encode_word`, to the same result.
 LATTICE_CHARS = 60
 #: Bytes of text that share one encoding of a word.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
+#: Characters of distinct words whose substrings are joined to the piece table at a time.
+JOINED_CHARS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -132,30 +134,37 @@ class PieceModel:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return np.where(keys[at] == wanted, leads_to[at], 0)
 
-    def edges(self, chars: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def edges(self, chars: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces of two or more characters in words that stand end to end in ``chars``.
 
-        Gives each edge's word, first character in ``chars``, length and piece id, by word,
-        then rank, then place.  Substrings grow by one character per join and drop out as soon
-        as no piece begins with them.
+        Gives each edge's word, first character in ``chars`` and length, by word, then rank,
+        then place.  Substrings grow by one character per join and drop out as soon as no piece
+        begins with them.
         """
-        *_, ranks, ids = self._prefixes
+        ranks = self._prefixes[2]
         word = np.repeat(np.arange(len(sizes)), sizes)
         stop = np.cumsum(sizes)[word]
         start = np.arange(len(chars))
         prefix = self._longer(np.zeros(len(chars), np.int64), chars)
-        found, size = [np.empty((4, 0), np.int64)], 1
+        found, size = [np.empty((3, 0), np.int64)], 1
         while len(start):
             more = (prefix > 0) & (start + size < stop[start])
             start = start[more]
             prefix = self._longer(prefix[more], chars[start + size])
             size += 1
-            piece = ranks[prefix] >= 0
-            at, own = start[piece], prefix[piece]
-            found.append(np.array([at, np.full(len(at), size), ranks[own], ids[own]]))
-        at, length, rank, id_ = np.concatenate(found, axis=1)
+            at = start[ranks[prefix] >= 0]
+            found.append(np.array([at, np.full(len(at), size), ranks[prefix][ranks[prefix] >= 0]]))
+        at, length, rank = np.concatenate(found, axis=1)
         order = np.lexsort((at, rank, word[at]))
-        return word[at][order], at[order], length[order], id_[order]
+        return word[at][order], at[order], length[order]
+
+    def ids_of(self, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The ids of the pieces at ``starts``; -1 for a character outside the vocabulary."""
+        prefix = np.zeros(len(starts), np.int64)
+        for size in range(lengths.max(initial=0)):
+            longer = np.flatnonzero(lengths > size)
+            prefix[longer] = self._longer(prefix[longer], chars[starts[longer] + size])
+        return self._prefixes[3][prefix]
 
     @cached_property
     def _bytes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -180,60 +189,56 @@ FOLD = """transform(lattices, edges -> aggregate(edges, -1L, (cuts, inner) ->
        cuts & ~inner, cuts)))"""
 
 
-def _ints(values: np.ndarray) -> pa.Array:
-    return pa.array([values.astype(np.int32).tobytes()], pa.binary())
-
-
 def _lattice_row(model: PieceModel, ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
     """One slice of documents: its texts, which word stands where, and the words' lattices."""
     number: dict[str, int] = {}
-    uses = [[number.setdefault(w, len(number)) for w in model.words(t.decode(errors="replace"))]
-            for t in texts]
+    uses = [np.array([number.setdefault(w, len(number)) for w in model.words(t.decode(errors="replace"))],
+                     np.int32) for t in texts]
     words = [w if len(w) <= LATTICE_CHARS else "" for w in number]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    word, at, length, piece = model.edges(chars, sizes)
-    place = at - (np.cumsum(sizes) - sizes)[word]
-    inner = ((1 << (length - 1)) - 1) << (place + 1)
-    ends = np.cumsum([0, *np.bincount(word, minlength=len(words))]).astype(np.int32)
-    lattices = pa.ListArray.from_arrays(pa.array(ends), pa.array(inner))
+    chars = code_points("".join(words))
+    begins = np.cumsum(sizes) - sizes
+    counts, inner = [], []
+    for own in np.split(np.arange(len(words)), np.flatnonzero(np.diff(begins // JOINED_CHARS)) + 1):
+        first, last = (begins[own[0]], begins[own[-1]] + sizes[own[-1]]) if len(own) else (0, 0)
+        word, at, length = model.edges(chars[first:last], sizes[own])
+        counts.append(np.bincount(word, minlength=len(own)))
+        inner.append(((1 << (length - 1)) - 1) << (at + first - begins[own][word] + 1))
+    ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+    lattices = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(inner)))
     return pa.RecordBatch.from_arrays(
         [pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.binary())),
-         _ints(np.array([len(u) for u in uses])), _ints(np.array([w for u in uses for w in u])),
+         pa.array([[u.tobytes() for u in uses]], pa.list_(pa.binary())),
+         pa.array(["".join(words)]), pa.array([sizes.astype(np.uint8).tobytes()]),
          pa.array([[w for w in number if len(w) > LATTICE_CHARS]], pa.list_(pa.string())),
-         _ints(chars), _ints(sizes), _ints(at), _ints(piece),
          pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), lattices)],
-        names=["ids", "texts", "n_words", "words", "long_words", "chars", "sizes", "starts", "pieces",
-               "lattices"])
+        names=["ids", "texts", "uses", "words", "sizes", "long_words", "lattices"])
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
 
 
 def _word_ids(model: PieceModel, row: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words of a slice, end to end, and how many each word has."""
-    chars, sizes, starts, pieces = (np.frombuffer(row[c].as_buffer(), np.int32).astype(np.int64)
-                                    for c in ("chars", "sizes", "starts", "pieces"))
-    cuts = row["cuts"].values.to_numpy()
+    chars = code_points(row["words"].as_py())
+    sizes = np.frombuffer(row["sizes"].as_buffer(), np.uint8).astype(np.int64)
     word = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(chars)) - (np.cumsum(sizes) - sizes)[word]
-    begins = (cuts[word] >> place & 1).astype(bool)
-    # A piece stands where its first boundary is left and none inside it.
-    inner = row["lattices"].values.flatten().to_numpy()
-    own = cuts[word[starts]]
-    stands = begins[starts] & (own & inner == 0) & (~own & (inner << 1) & ~inner == 0)
-    *_, single = model._prefixes
-    token = single[model._longer(np.zeros(len(chars), np.int64), chars)]
-    token[starts[stands]] = pieces[stands]
-    unknown = begins & (token < 0)
-    n_ids = np.where(unknown, 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), begins)
-    flat = np.repeat(token, n_ids)
-    raw = "".join(map(chr, chars[unknown])).encode()
-    flat[np.repeat(unknown, n_ids)] = np.array(model.byte_ids)[np.frombuffer(raw, np.uint8)]
-    counts = np.bincount(word, n_ids, len(sizes)).astype(np.int64)
-    merged = [np.array(model.encode_word(w)) for w in row["long_words"].as_py()]
+    starts = np.flatnonzero(row["cuts"].values.to_numpy()[word] >> place & 1)
+    ids = model.ids_of(chars, starts, np.diff(starts, append=len(chars)))
+    # A character outside the vocabulary becomes its UTF-8 bytes.
+    other = chars[starts]
+    n_ids = np.where(ids < 0, 1 + (other > 0x7F) + (other > 0x7FF) + (other > 0xFFFF), 1)
+    flat = np.repeat(ids, n_ids)
+    raw = "".join(map(chr, other[ids < 0])).encode()
+    flat[flat < 0] = np.array(model.byte_ids)[np.frombuffer(raw, np.uint8)]
+    counts = np.bincount(word[starts], n_ids, len(sizes)).astype(np.int64)
+    merged = [model.encode_word(w) for w in row["long_words"].as_py()]
     if merged:
-        longer = np.flatnonzero(sizes == 0)
-        flat = np.insert(flat, np.repeat(np.cumsum(counts)[longer], [len(m) for m in merged]),
-                         np.concatenate(merged))
-        counts[longer] = [len(m) for m in merged]
+        longer, more = np.flatnonzero(sizes == 0), list(map(len, merged))
+        flat = np.insert(flat, np.repeat(np.cumsum(counts)[longer], more), np.concatenate(merged))
+        counts[longer] = more
     return flat, counts
 
 
@@ -266,25 +271,25 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
             for at in range(batch.num_rows):
                 row = {c: batch[c][at] for c in batch.schema.names}
                 flat, counts = _word_ids(model, row)
-                words = np.frombuffer(row["words"].as_buffer(), np.int32)
-                n_words = np.frombuffer(row["n_words"].as_buffer(), np.int32)
-                size = counts[words]
-                skipped = (np.cumsum(counts) - counts)[words] - (np.cumsum(size) - size)
-                ids = flat[np.repeat(skipped, size) + np.arange(size.sum())]
-                ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(n_words))]
-                exact = [model.decode(ids[a:b]) == text.as_py()
-                         for a, b, text in zip(ends[:-1], ends[1:], row["texts"].values, strict=True)]
+                begins = np.cumsum(counts) - counts
+                out, exact = [], []
+                for text, use in zip(row["texts"].values, row["uses"].values, strict=True):
+                    own = np.frombuffer(use.as_buffer(), np.int32)
+                    size = counts[own]
+                    skipped = np.repeat(begins[own] - (np.cumsum(size) - size), size)
+                    ids = flat[skipped + np.arange(len(skipped))]
+                    out.append(ids.astype(np.int32))
+                    exact.append(model.decode(ids) == text.as_py())
+                ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [row["ids"].values, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                                                 pa.array(ids.astype(np.int32))),
-                     pa.array(exact, pa.bool_())], names=["doc_id", "ids", "exact"])
+                    [row["ids"].values, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out))),
+                     pa.array(exact)], names=["doc_id", "ids", "exact"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    return rows.mapInArrow(to_lattices, """ids array<long>, texts array<binary>, n_words binary,
-            words binary, long_words array<string>, chars binary, sizes binary, starts binary,
-            pieces binary, lattices array<array<long>>""") \
-        .withColumn("cuts", F.expr(FOLD)) \
+    return rows.mapInArrow(to_lattices, """ids array<long>, texts array<binary>, uses array<binary>,
+            words string, sizes binary, long_words array<string>, lattices array<array<long>>""") \
+        .withColumn("cuts", F.expr(FOLD)).drop("lattices") \
         .mapInArrow(to_ids, "doc_id long, ids array<int>, exact boolean")
 
 
