@@ -13,12 +13,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from formfold.operators import (backends, chunking, continuation, duplicates, elements, envelopes,
-                                extraction, parsing)
+                                extraction, parsing, redaction)
 from formfold.plans.pipeline import TABLE_DESCRIPTIONS
 from formfold.presets import INVOICES, REPAIR_ORDERS, label_guide
 from formfold.session import new_run_dir
 from formfold.sources.tables import Tables, refresh_table, table_path
 
+#: Labels of the cells whose values identify a vehicle's owner.
+PERSONAL_LABELS = ("VIN", "Plate")
+
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
@@ -47,6 +50,18 @@ def quarantine_unreadable_files(spark, tables_dir, output_dir=None):
     return parsing.quarantined(stored)
 
 
+def redact_document_folder(spark, tables_dir, output_dir=None):
+    """Copy the readable files without vehicle numbers and licence plates, wherever they occur.
+
+    Stores the copies as ``redacted_files`` and the files left out, with the reason, as
+    ``unshared_files``; returns the copies.
+    """
+    out = _out(spark, output_dir, "redact")
+    files = _t(spark, tables_dir).spread("doc_files")
+    refresh_table(parsing.quarantined(parsing.parse_documents(files)), table_path(out, "unshared_files"))
+    return refresh_table(redaction.redact_files(files, PERSONAL_LABELS), table_path(out, "redacted_files"))
+
+
 def duplicate_file_content(spark, tables_dir):
     return duplicates.duplicate_file_content(_t(spark, tables_dir).spread("doc_files"))
 
