@@ -139,7 +139,7 @@ class PieceModel:
 
         Gives each edge's word, first character in ``chars`` and length, by word, then rank,
         then place.  Substrings grow by one character per join and drop out as soon as no piece
-        begins with them.
+        begins with them.  Words have up to 63 characters, and ``chars`` fewer than 131,072.
         """
         ranks = self._prefixes[2]
         word = np.repeat(np.arange(len(sizes)), sizes)
@@ -155,8 +155,10 @@ class PieceModel:
             at = start[ranks[prefix] >= 0]
             found.append(np.array([at, np.full(len(at), size), ranks[prefix][ranks[prefix] >= 0]]))
         at, length, rank = np.concatenate(found, axis=1)
-        order = np.lexsort((at, rank, word[at]))
-        return word[at][order], at[order], length[order]
+        # Word (by its end), rank, place and length in one number sort much faster than apart.
+        edge = np.sort(stop[at] << 44 | rank << 23 | at << 6 | length)
+        at = edge >> 6 & (1 << 17) - 1
+        return word[at], at, edge & 63
 
     def ids_of(self, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The ids of the pieces at ``starts``; -1 for a character outside the vocabulary."""
@@ -252,6 +254,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
     of ``docs`` play no part, whatever their names.
     """
     ship_package(docs.sparkSession)
+    model._prefixes  # built here once, and sent to the tasks with the model
 
     def to_lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -123,7 +123,8 @@ def test_tokens_match_the_library(spark):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = [None, "", " ", "   a  b\n\n c\t", "Übergrößen 漢字 🙂 12345", "x" * 500, "naïve re-reading, isn't it?" * 3]
+    texts = [None, "", " ", "   a  b\n\n c\t", "Übergrößen 漢字 🙂 12345", "x" * 500, "naïve re-reading, isn't it?" * 3,
+             " ".join(f"{i:070d} word{i} 漢{i}" for i in range(20_000)), "a" * 61 + " b " + "c" * 60 + "🙂"]
     model = pieces.PieceModel.load(path)
     df = spark.createDataFrame([(i, t, "x", "x", "x") for i, t in enumerate(texts)], DOCS)
     got = pieces.decode(pieces.encode(df, model), model).collect()
