@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,16 @@ def test_empty_files_of_any_name_are_read(spark, tmp_path):
         assert r.length == len(r.content) and round(r.modificationTime.timestamp() * 1000) == written
 
 
+def test_many_files_are_listed_without_a_lookup_for_each(spark, tmp_path):
+    for i in range(1500):
+        (tmp_path / f"{i}.txt").write_bytes(b"x" if i % 500 else b"")
+    start = time.perf_counter()
+    files = read_documents(spark, str(tmp_path))
+    # Looking up the permissions of each file took over 40 seconds here.
+    assert time.perf_counter() - start < 12
+    assert {r.length: r["count"] for r in files.groupBy("length").count().collect()} == {0: 3, 1: 1497}
+
+
 def test_pipeline_rerun_is_identical(spark, doc_rows, tmp_path):
     root = str(tmp_path / "folder")
     _write(doc_rows, root)
