@@ -98,7 +98,8 @@ def redact_files(files: DataFrame, labels: Sequence[str]) -> DataFrame:
     wanted = keys.join(values, "key").groupBy(F.col("path").alias("of_path")) \
         .agg(F.collect_set("value").alias("values"))
 
-    @F.udf("content string, num_values long", useArrow=True)
+    # Whole files are large: Arrow would hand Python thousands of them at a time.
+    @F.udf("content string, num_values long", useArrow=False)
     def redacted(text, values):
         return remove_values(text, [] if values is None else values)
 

@@ -57,6 +57,12 @@ def test_a_file_without_a_path_is_redacted_too(spark):
     assert [tuple(r) for r in redact_files(df, PERSONAL_LABELS).collect()] == [(None, "VIN: ", 1)] * 2
 
 
+def test_python_gets_few_files_at_a_time(spark):
+    df = spark.createDataFrame([("/a", b"VIN: 5")], "path string, content binary")
+    plan = redact_files(df, PERSONAL_LABELS)._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_overlapping_values():
     assert remove_values("x AB-12-cd y", ["ab-12", "12-cd", "b-12"]) == ("x  y", 2)
 
