@@ -35,9 +35,9 @@ from formfold.session import Stored
 from formfold.sources.tables import read_table
 
 #: Text whose keys go to one shard, and bytes that are sorted in one suffix array.
-SHARD_BYTES, ARRAY_BYTES = 24 << 20, 2 << 20
+SHARD_BYTES, ARRAY_BYTES = 24 << 20, 1 << 20
 _SEED = 16  # bytes of a hashed substring
-_PIECE = 1 << 20
+_PIECE, _RUNS = 1 << 20, 1 << 16  # bytes and runs that are looked at together
 #: Keys keep 48 bits, to move less; keys that agree by chance only cause some needless work.
 _KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _NO_ID = np.iinfo(np.int64).max
@@ -56,14 +56,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of windows with one key: first window, number of windows, document, key and a
-    hash of the bytes they span."""
+    """Runs of windows with one key: first window, number of windows, document and key."""
 
     start: np.ndarray
     count: np.ndarray
     doc: np.ndarray
     key: np.ndarray
-    digest: np.ndarray
 
 
 def window_runs(data: np.ndarray, ends: np.ndarray, window: int) -> Runs:
@@ -98,15 +96,20 @@ def window_runs(data: np.ndarray, ends: np.ndarray, window: int) -> Runs:
         keys.append(least[first])
     if not starts:
         none = np.empty(0, dtype=np.int64)
-        return Runs(none, none, none, none.view(np.uint64), none.view(np.uint64))
+        return Runs(none, none, none, none.view(np.uint64))
     start, count = np.concatenate(starts), np.concatenate(counts)
-    words, last = _words_at(data), start + count + window - 1
-    digest = count.astype(np.uint64)
+    key = _mix(np.concatenate(keys)) & _KEY_BITS
+    return Runs(start, count, np.searchsorted(ends, start, "right"), key)
+
+
+def run_digests(data: np.ndarray, start: np.ndarray, count: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the bytes that each run spans."""
+    words = _words_at(np.concatenate([data, np.zeros(window + 16, dtype=np.uint8)]))
+    last, digest = start + count + window - 1, count.astype(np.uint64)
     for k in range(0, window, 8):  # from both ends, which together reach every byte
         digest = _mix(digest * _A + words[start + k])
         digest = _mix(digest * _B + words[last - 8 - k])
-    key = _mix(np.concatenate(keys)) & _KEY_BITS
-    return Runs(start, count, np.searchsorted(ends, start, "right"), key, digest)
+    return digest
 
 
 def _bytes(*arrays: np.ndarray) -> list[pa.Array]:
@@ -204,15 +207,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             at = np.searchsorted(known, runs.key)
             pick = np.flatnonzero(np.append(known, 0)[at] == runs.key) if len(known) else at[:0]
             # Equal runs travel once, with the least document of this block that has them.
-            pick = pick[np.lexsort((ids[runs.doc[pick]], runs.digest[pick], runs.key[pick]))]
-            digest = runs.digest[pick]
-            pick = pick[np.append(True, digest[1:] != digest[:-1])[:len(pick)]]
+            digest = run_digests(data, runs.start[pick], runs.count[pick], window)
+            order = np.lexsort((ids[runs.doc[pick]], digest, runs.key[pick]))
+            pick, digest = pick[order], digest[order]
+            new = np.append(True, digest[1:] != digest[:-1])[:len(pick)]
+            pick, digest = pick[new], digest[new]
             for shard, part in _groups(shard_of(runs.key[pick])):
                 own = pick[part]
                 length = runs.count[own] + window - 1
                 offset = np.repeat(runs.start[own] - np.append(0, np.cumsum(length)[:-1]), length)
                 text = data[offset + np.arange(len(offset))]
-                out.append((shard, block["block"][0].as_py(), runs.digest[own].tobytes(),
+                out.append((shard, block["block"][0].as_py(), digest[part].tobytes(),
                             _pack_keys(runs.key[own]).tobytes(), ids[runs.doc[own]].tobytes(),
                             length.astype(np.uint8).tobytes(), squeeze(text.tobytes())))
         names = ["shard", "block", "digests", "keys", "owners", "lengths", "strings"]
@@ -265,13 +270,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             windows = _joined(answers["lengths"], np.uint8).astype(np.int64) - window + 1
             first = np.concatenate([unpack(f).view(np.int64) for f in answers["firsts"]])
             at, order = np.cumsum(windows) - windows, np.argsort(digest)
-            place = np.minimum(np.searchsorted(digest[order], runs.digest), len(order) - 1)
+            wanted = run_digests(data, runs.start, runs.count, window)
+            place = np.minimum(np.searchsorted(digest[order], wanted), len(order) - 1)
             own = order[place]
-            known = np.flatnonzero(digest[own] == runs.digest)
-            count, own = runs.count[known], own[known]
-            inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            earlier = first[np.repeat(at[own], count) + inner] < np.repeat(ids[runs.doc[known]], count)
-            hit[(np.repeat(runs.start[known], count) + inner)[earlier]] = True
+            every = np.flatnonzero(digest[own] == wanted)
+            for low in range(0, len(every), _RUNS):
+                known = every[low:low + _RUNS]
+                count, found = runs.count[known], at[own[known]]
+                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                earlier = first[np.repeat(found, count) + inner] < np.repeat(ids[runs.doc[known]], count)
+                hit[(np.repeat(runs.start[known], count) + inner)[earlier]] = True
         out = {"doc_id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [],
                "kept_text": []}
         for id_, begin, end in zip(ids.tolist(), np.append(0, ends), ends, strict=False):

@@ -5,8 +5,9 @@
    recursively, doubling the length that a name stands for.
 3. The order of all other suffixes is induced from these in two linear passes over the
    character buckets.
-4. Common prefixes of neighbours are computed in text order (permuted), where most of them
-   follow from the position before.
+4. Equal windows are then neighbours, which one comparison for each window tells.
+
+Positions take 32 bits wherever the text allows it, which halves the memory to move.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ import numpy as np
 END, SEPARATOR, SHIFT = 0, 1, 2
 
 
+def _positions(text: np.ndarray) -> type:
+    """The smallest integers that hold every position in ``text``."""
+    return np.int32 if len(text) < 2 ** 31 - 1 else np.int64
+
+
 def joined(strings: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all strings with their separators, and where each string starts."""
     starts = np.concatenate([[0], np.cumsum(lengths + 1)])
@@ -30,10 +36,10 @@ def joined(strings: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def smaller_than_next(text: np.ndarray) -> np.ndarray:
     """True for S suffixes: the next differing symbol is larger."""
-    step = np.sign(np.diff(text.astype(np.int32)))
-    at = np.where(step != 0, np.arange(len(step)), len(step))
+    kind = _positions(text)
+    at = np.where(text[1:] != text[:-1], np.arange(len(text) - 1, dtype=kind), kind(len(text) - 1))
     following = np.minimum.accumulate(at[::-1])[::-1]
-    return np.append(np.append(step, -1)[following] > 0, True)
+    return np.append(np.append(text[1:] > text[:-1], False)[following], True)
 
 
 def _deal(lists: list[list], text: np.ndarray, found: np.ndarray) -> None:
@@ -55,7 +61,7 @@ def induce(text: np.ndarray, is_s: np.ndarray, sorted_s: np.ndarray) -> np.ndarr
     settles the order of the ones before its members.
     """
     size = int(text.max()) + 1
-    none = np.empty(0, dtype=np.int64)
+    none = np.empty(0, dtype=sorted_s.dtype)
 
     def spread(order: range, wanted: bool, seeds: list[list], other: list[np.ndarray] | None):
         lists: list[list] = [[] for _ in range(size)]
@@ -80,7 +86,7 @@ def induce(text: np.ndarray, is_s: np.ndarray, sorted_s: np.ndarray) -> np.ndarr
     larger = spread(range(size), False, seeds, None)
     smaller = spread(range(size - 1, -1, -1), True, seeds, [part[::-1] for part in larger])
     # The end suffix precedes all; nothing induces it.
-    smaller[END] = np.array([len(text) - 1])
+    smaller[END] = np.array([len(text) - 1], dtype=sorted_s.dtype)
     return np.concatenate([x for c in range(size) for x in (larger[c], smaller[c][::-1])])
 
 
@@ -118,10 +124,10 @@ def rank_names(ranks: np.ndarray, reach: int, length: int = 1) -> np.ndarray:
 def suffix_array(text: np.ndarray, longest: int) -> np.ndarray:
     """Suffixes of ``text`` in order; ties beyond ``longest`` symbols may stand in any order."""
     is_s = smaller_than_next(text)
-    leftmost = np.flatnonzero(is_s & ~np.concatenate([[True], is_s[:-1]]))
+    leftmost = np.flatnonzero(is_s & ~np.concatenate([[True], is_s[:-1]])).astype(_positions(text))
     rough = induce(text, is_s, leftmost)
-    place = np.full(len(text), -1)
-    place[leftmost] = np.arange(len(leftmost))
+    place = np.full(len(text), -1, dtype=leftmost.dtype)
+    place[leftmost] = np.arange(len(leftmost), dtype=leftmost.dtype)
     order = place[rough]
     order = order[order >= 0]
     length = np.append(np.diff(leftmost) + 1, 1)
@@ -132,49 +138,24 @@ def suffix_array(text: np.ndarray, longest: int) -> np.ndarray:
     return induce(text, is_s, leftmost[np.argsort(ranks, kind="stable")])
 
 
-def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray,
-                             cap: int) -> np.ndarray:
-    """Common prefix of each suffix with its predecessor in ``order``, at text positions.
-
-    Where both are preceded by the same symbol, the prefix is one shorter than at the
-    position before.  Only the others are compared, up to ``cap`` symbols; string starts
-    always are, so that lengths never carry over from another string.
-    """
-    before = np.empty(len(text), dtype=np.int64)
-    before[order[1:]], before[order[0]] = order[:-1], order[0]
-    left = np.append(text[-1:], text[:-1])
-    compare = left != left[before]
-    compare[starts] = compare[0] = compare[order[0]] = True
-    at = np.flatnonzero(compare)
-    padded = np.concatenate([text, np.full(cap + 4, END, dtype=np.uint16)])
-    fours = np.lib.stride_tricks.as_strided(padded, (len(padded) - 3, 4), (2, 2))
-    found, active, offset = np.zeros(len(at), dtype=np.int64), np.arange(len(at)), 0
-    while len(active) and offset < cap:
-        a, b = at[active] + offset, np.minimum(before[at[active]] + offset, len(fours) - 1)
-        equal = (fours[np.minimum(a, len(fours) - 1)] == fours[b])
-        run = np.where(equal.all(axis=1), 4, np.argmin(equal, axis=1))
-        found[active] += run
-        active, offset = active[run == 4], offset + 4
-    last = np.maximum.accumulate(np.where(compare, np.arange(len(text)), 0))
-    values = np.zeros(len(text), dtype=np.int64)
-    values[at] = found
-    values[order[0]] = 0
-    return np.maximum(values[last] - (np.arange(len(text)) - last), 0)
-
-
 def first_owner(strings: bytes, lengths: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
     """For each window of each string, in order, the least owner of a string that has it."""
     text, starts = joined(strings, lengths)
-    longest = int(lengths.max()) + 1
-    order = suffix_array(text, longest)
-    prefix = permuted_common_prefixes(text, order, starts, longest + 3)[order]
-    string = np.repeat(np.arange(len(lengths)), lengths + 1)
-    within = np.arange(len(string)) - starts[string]
-    is_window = np.append(within + window <= lengths[string], False)
-    owner = np.append(owners[string], np.iinfo(np.int64).max)
-    owner = np.where(is_window, owner, np.iinfo(np.int64).max)[order]
-    group = np.flatnonzero(np.concatenate([[True], prefix[1:] < window]))
-    least = np.minimum.reduceat(owner, group)
-    out = np.empty(len(text), dtype=np.int64)
+    order = suffix_array(text, window)
+    counts = np.maximum(lengths - window + 1, 0)
+    string = np.repeat(np.arange(len(lengths), dtype=order.dtype), counts)
+    number = np.full(len(text), -1, dtype=order.dtype)  # of the window that starts at a position
+    begin = np.cumsum(counts) - counts
+    number[np.arange(len(string)) + np.repeat(starts - begin, counts)] = np.arange(len(string), dtype=order.dtype)
+    order = number[order]
+    order = order[order >= 0]
+    if not len(order):
+        return np.empty(0, dtype=np.int64)
+    own = string[order]
+    at = order + (starts - np.arange(len(lengths)) - begin)[own]  # in ``strings``, without separators
+    cut = np.ndarray((len(strings) - window + 1,), dtype=f"V{window}", buffer=strings, strides=(1,))[at]
+    group = np.flatnonzero(np.append(True, cut[1:] != cut[:-1]))
+    least = np.minimum.reduceat(owners[own], group)
+    out = np.empty(len(order), dtype=np.int64)
     out[order] = np.repeat(least, np.diff(np.append(group, len(order))))
-    return out[is_window]
+    return out

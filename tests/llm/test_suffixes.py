@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -38,3 +39,15 @@ def test_first_owner_matches_a_dictionary(alphabet, seed):
     got = suffixes.first_owner(b"".join(strings), np.array([len(s) for s in strings]),
                                np.array(owners), window)
     assert got.tolist() == [least[part] for parts in cut for part in parts]
+
+
+def test_memory_stays_small():
+    """Made-up strings: sorting takes a bounded number of bytes for each byte of text."""
+    rng = np.random.default_rng(3)
+    lengths = np.full(4000, 70)
+    strings = rng.integers(97, 101, lengths.sum(), dtype=np.uint8).tobytes()
+    tracemalloc.start()
+    suffixes.first_owner(strings, lengths, np.arange(len(lengths)), 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 65 * len(strings)
