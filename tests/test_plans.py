@@ -72,3 +72,10 @@ def test_model_backend_calls_once_per_chunk(spark, odd):
     rows = out.collect()
     assert calls.value == len(rows) == chunks.count()
     assert all(json.loads(r.extracted).keys() == {"error_message", "response"} for r in rows)
+
+
+def test_envelopes_are_read_once(spark, odd):
+    """An envelope is read twice at most, as a whole and to see its end, and each item once."""
+    extracted = Tables(spark, odd).ro_extractions
+    for df, reads in ((envelopes.flatten_orders(extracted), 2), (envelopes.flatten_parts(extracted), 4)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == reads
