@@ -19,7 +19,7 @@ from formfold.plans.pipeline import FILE_KEY
 from formfold.presets import REPAIR_ORDERS, LayoutPreset
 from formfold.session import Stored, new_run_dir
 from formfold.sources import versions
-from formfold.sources.files import is_hidden, read_documents, relative_to
+from formfold.sources.files import empty_files, is_hidden, read_documents, relative_to
 from formfold.sources.tables import read_table, spread
 
 #: The table of a synchronised root that holds the digest of every file it was made from.
@@ -57,23 +57,33 @@ def sync_with_folder(spark: SparkSession, folder: str, root: str,
     """Bring the tables below ``root`` in line with ``folder`` and return what changed.
 
     One row per file, ``path, change, orders_before, orders_after``, also for removed files.
-    Files are compared by the digest of their bytes.  Only added and changed ones are parsed
+    Files are read once and compared by the digest of their bytes.  Only added and changed ones are parsed
     and extracted, and only the buckets that hold rows of changed or removed files are
     rewritten.  A run on an unchanged folder writes nothing.
     """
     store = Stored(spark, "sync")
     base = versions.current(spark, root)
-    found = store(files_of(spark, folder).select(
-        F.col("path").alias(FILE_KEY), F.sha2("content", 256).alias("sha256")))
-    known = base.table(MANIFEST) if MANIFEST in base.tables else found.limit(0)
-    new, old = F.col("new.sha256"), F.col("old.sha256")
-    compared = store(found.alias("new").join(known.alias("old"), FILE_KEY, "full").select(
-        FILE_KEY, new.alias("sha256"), F.when(old.isNull(), "added").when(new.isNull(), "removed")
-        .when(new != old, "changed").otherwise("unchanged").alias("change")))
+    known = base.table(MANIFEST) if MANIFEST in base.tables \
+        else spark.range(0).select(*[F.lit("").alias(c) for c in (FILE_KEY, "sha256")])
+    new, old = F.col("sha256"), F.col("old")
+
+    def compare(files: DataFrame) -> DataFrame:
+        """Each file with its digest and change, and with its content unless it is unchanged."""
+        change = F.when(old.isNull(), "added").when(new != old, "changed").otherwise("unchanged")
+        rows = files.select(F.col("path").alias(FILE_KEY), "content", F.sha2("content", 256).alias("sha256"))
+        return rows.join(known.select(FILE_KEY, F.col("sha256").alias("old")), FILE_KEY, "left").select(
+            FILE_KEY, "sha256", change.alias("change"), F.when(change != "unchanged", F.col("content")).alias("content"))
+
+    files, path = read_documents(spark, folder, include_empty=False), relative_to(F.col("path"), folder)
+    found = store(compare(files.withColumn("path", path).where(~is_hidden(F.col("path")))))
+    found = found.unionByName(store(compare(empty_files(files, found.withColumnRenamed(FILE_KEY, "path"), path))))
+    removed = known.join(found, FILE_KEY, "left_anti").select(
+        FILE_KEY, F.lit(None).cast("string").alias("sha256"), F.lit("removed").alias("change"))
+    compared = found.drop("content").unionByName(store(removed))
     differs = compared.where(F.col("change") != "unchanged")
     wanted = differs.where(F.col("sha256").isNotNull()).select(FILE_KEY, "sha256")
-    files = files_of(spark, folder).join(wanted.select(F.col(FILE_KEY).alias("path")), "path", "left_semi")
-    extracted = store(extract_files(files, preset))
+    changed = found.where(F.col("change") != "unchanged").select(F.col(FILE_KEY).alias("path"), "content")
+    extracted = store(extract_files(changed, preset))
     tables = envelopes.published_tables(extracted, naming_files(preset)) | {MANIFEST: wanted}
     after = versions.merge_tables(base, tables, differs.select(FILE_KEY), FILE_KEY)
 

@@ -68,6 +68,29 @@ def test_tables_follow_a_folder(spark, scratch, monkeypatch):
     assert versions.current(spark, root).number == number
 
 
+def test_a_folder_is_read_once(spark, scratch, monkeypatch):
+    folder, root, extract = f"{scratch}/folder", f"{scratch}/root", publishing.extract_files
+    os.makedirs(folder)
+
+    def write(text):
+        with open(f"{folder}/a", "w") as fh:
+            fh.write(text)
+
+    def overwritten_meanwhile(files, preset):
+        write(_order(2))
+        return extract(files, preset)
+
+    def numbers():
+        publishing.sync_with_folder(spark, folder, root)
+        return [r.ro_number for r in versions.current(spark, root).table("repair_orders").collect()]
+
+    write(_order(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(publishing, "extract_files", overwritten_meanwhile)
+        assert numbers() == ["1"]  # what the stored digest stands for
+    assert numbers() == ["2"]
+
+
 def test_only_the_newest_good_version_is_published(spark, scratch):
     day = datetime.datetime(2026, 1, 1)
     files = [("/old", 0, _order(1, "OLD") + "\n" + _order(2, "ONLY")), ("/new", 5, _order(1, "NEW")),
