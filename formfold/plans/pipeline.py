@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from formfold.operators import chunking, envelopes, extraction, parsing
 from formfold.presets import REPAIR_ORDERS, LayoutPreset
 from formfold.sources import versions
-from formfold.sources.files import read_documents, relative_to
-from formfold.sources.tables import refresh_table, refresh_tables, spread, table_path
+from formfold.sources.files import empty_files, read_documents, relative_to
+from formfold.sources.tables import append_table, read_table, refresh_table, refresh_tables, spread, table_path
 
 
 def table_descriptions(preset: LayoutPreset) -> dict[str, str]:
@@ -96,10 +96,13 @@ def run_pipeline(spark: SparkSession, source_folder: str, output_dir: str,
                              f"{database}.{table}" if register else None,
                              notes[table])
 
-    files = read_documents(spark, source_folder)
-    if relative_paths:
-        files = files.withColumn("path", relative_to(F.col("path"), source_folder))
-    parsed = store(parsing.parse_documents(spread(files)), "parsed_docs")
+    files = read_documents(spark, source_folder, include_empty=False)
+    path = relative_to(F.col("path"), source_folder) if relative_paths else F.col("path")
+    parsed = store(parsing.parse_documents(spread(files.withColumn("path", path))), "parsed_docs")
+    # Empty files are those that gave no row, so they are known once the others are stored.
+    append_table(parsing.parse_documents(empty_files(files, parsed, path)), table_path(output_dir, "parsed_docs"))
+    spark.catalog.refreshByPath(table_path(output_dir, "parsed_docs"))
+    parsed = read_table(spark, output_dir, "parsed_docs")
     chunks = store(chunking.chunk_records(parsed.where(F.col("outcome") == "parsed"),
                                           preset.marker, preset.number_column,
                                           preset.content_column), f"{preset.table_prefix}_chunks")

@@ -56,6 +56,22 @@ def test_empty_files_of_any_name_are_read(spark, tmp_path):
         assert r.length == len(r.content) and round(r.modificationTime.timestamp() * 1000) == written
 
 
+def test_folder_run_opens_no_file_twice(spark, tmp_path, monkeypatch):
+    folder, parse = tmp_path / "folder", pipeline.parsing.parse_documents
+    folder.mkdir()
+    (folder / "a b").write_text("text")
+    (folder / "none+").touch()
+
+    def parse_once(files):
+        rows = parse(files).localCheckpoint()
+        (folder / "a b").unlink(missing_ok=True)  # a second look would fail
+        return rows
+
+    monkeypatch.setattr(pipeline.parsing, "parse_documents", parse_once)
+    tables = pipeline.run_pipeline(spark, str(folder), str(tmp_path / "out"), register=False)
+    assert sorted((r.path, r.outcome) for r in tables.parsed.collect()) == [("/a b", "parsed"), ("/none+", "empty")]
+
+
 def test_many_files_are_listed_without_a_lookup_for_each(spark, tmp_path):
     for i in range(1500):
         (tmp_path / f"{i}.txt").write_bytes(b"x" if i % 500 else b"")
