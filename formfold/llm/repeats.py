@@ -243,15 +243,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         per_key = np.add.reduceat(sizes, key_start)
         batch = np.repeat((np.cumsum(per_key) - per_key) // ARRAY_BYTES,
                           np.diff(np.append(key_start, len(ranked))))
-        found = []
+        windows = sizes - window + 1
+        at = np.cumsum(windows) - windows
+        found = np.empty(windows.sum(), dtype=np.int64)
         for _, part in _groups(batch):
             own = chosen[part]
             offset = np.repeat(begin[own] - np.append(0, np.cumsum(length[own])[:-1]), length[own])
             text = data[offset + np.arange(len(offset))]
-            found.append(first_owner(text.tobytes(), length[own], owner[own], window))
-        found = np.concatenate(found)
-        windows = sizes - window + 1
-        at = np.cumsum(windows) - windows
+            found[at[part.start]:at[part.stop - 1] + windows[part.stop - 1]] = \
+                first_owner(text.tobytes(), length[own], owner[own], window)
         out, done = [], 0
         for sent in rows["lengths"].to_pylist():
             own = which[done:done + len(sent)]
@@ -261,25 +261,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.table({"block": rows["block"], "digests": rows["digests"],
                          "lengths": rows["lengths"], "firsts": pa.array(out, pa.binary())})
 
-    def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
-        data, ends, ids = _read(block)
+    def repeated(data: np.ndarray, ends: np.ndarray, ids: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Where windows start that an earlier document has."""
         hit = np.zeros(len(data) + 1, dtype=bool)
         if answers.num_rows:
             runs = window_runs(data, ends, window)
             digest = _joined(answers["digests"], np.uint64)
             windows = _joined(answers["lengths"], np.uint8).astype(np.int64) - window + 1
-            first = np.concatenate([unpack(f).view(np.int64) for f in answers["firsts"]])
             at, order = np.cumsum(windows) - windows, np.argsort(digest)
             wanted = run_digests(data, runs.start, runs.count, window)
             place = np.minimum(np.searchsorted(digest[order], wanted), len(order) - 1)
             own = order[place]
             every = np.flatnonzero(digest[own] == wanted)
-            for low in range(0, len(every), _RUNS):
-                known = every[low:low + _RUNS]
-                count, found = runs.count[known], at[own[known]]
-                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                earlier = first[np.repeat(found, count) + inner] < np.repeat(ids[runs.doc[known]], count)
-                hit[(np.repeat(runs.start[known], count) + inner)[earlier]] = True
+            # One answer is unpacked at a time: together they take eight bytes for each byte of text.
+            last = np.cumsum([len(sent) for sent in answers["lengths"].to_pylist()])
+            answer = np.searchsorted(last, own[every], "right")
+            order = np.argsort(answer, kind="stable")
+            every = every[order]
+            for number, part in _groups(answer[order]):
+                first = unpack(answers["firsts"][number]).view(np.int64)
+                begin = at[last[number - 1]] if number else 0
+                for low in range(part.start, part.stop, _RUNS):
+                    known = every[low:min(low + _RUNS, part.stop)]
+                    count, found = runs.count[known], at[own[known]] - begin
+                    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    earlier = first[np.repeat(found, count) + inner] < np.repeat(ids[runs.doc[known]], count)
+                    hit[(np.repeat(runs.start[known], count) + inner)[earlier]] = True
+        return hit
+
+    def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
+        data, ends, ids = _read(block)
+        hit = repeated(data, ends, ids, answers)
         out = {"doc_id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [],
                "kept_text": []}
         for id_, begin, end in zip(ids.tolist(), np.append(0, ends), ends, strict=False):
