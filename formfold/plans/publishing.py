@@ -57,9 +57,9 @@ def sync_with_folder(spark: SparkSession, folder: str, root: str,
     """Bring the tables below ``root`` in line with ``folder`` and return what changed.
 
     One row per file, ``path, change, orders_before, orders_after``, also for removed files.
-    Files are read once and compared by the digest of their bytes.  Only added and changed ones are parsed
-    and extracted, and only the buckets that hold rows of changed or removed files are
-    rewritten.  A run on an unchanged folder writes nothing.
+    Files are read once and compared by the digest of their bytes.  Only added and changed ones
+    are parsed and extracted, and only the buckets that hold rows of changed or removed files
+    are rewritten.  A run on an unchanged folder leaves the tables as they are.
     """
     store = Stored(spark, "sync")
     base = versions.current(spark, root)
