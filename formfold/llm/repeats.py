@@ -20,8 +20,8 @@ A passage that a third of all documents share is thus sent once per block.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ from formfold.sources.tables import read_table
 #: Text whose keys go to one shard, and bytes that are sorted in one suffix array.
 SHARD_BYTES, ARRAY_BYTES = 24 << 20, 1 << 20
 _SEED = 16  # bytes of a hashed substring
-_PIECE, _RUNS = 1 << 20, 1 << 16  # bytes and runs that are looked at together
+_PIECE, _RUNS = 1 << 18, 1 << 16  # bytes and runs that are looked at together
 #: Keys keep 48 bits, to move less; keys that agree by chance only cause some needless work.
 _KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _NO_ID = np.iinfo(np.int64).max
@@ -63,18 +63,24 @@ class Runs:
     doc: np.ndarray
     key: np.ndarray
 
+    def __getitem__(self, which: np.ndarray) -> Runs:
+        return Runs(self.start[which], self.count[which], self.doc[which], self.key[which])
 
-def window_runs(data: np.ndarray, ends: np.ndarray, window: int) -> Runs:
-    """All runs of the texts that end at ``ends`` in ``data``.
 
-    A run has at most as many windows as one substring can be part of.
+def window_runs(data: np.ndarray, ends: np.ndarray, window: int,
+                wanted: Callable[[Runs], np.ndarray] | None = None) -> Runs:
+    """The runs of the texts that end at ``ends`` in ``data``, or those that ``wanted`` marks.
+
+    A run has at most as many windows as one substring can be part of.  ``wanted`` sees the runs
+    of one piece of the data at a time, and no others are held.
     """
     most = window - _SEED + 1
-    data = np.concatenate([data, np.zeros(window + 16, dtype=np.uint8)])
-    starts, counts, keys = [], [], []
+    none = np.empty(0, dtype=np.int64)
+    found = [Runs(none, none, none, none.view(np.uint64))]
     for at in range(0, int(ends[-1]) if len(ends) else 0, _PIECE):
         size = min(_PIECE, int(ends[-1]) - at)
-        eight = _words_at(data[at:at + size + window + 7]).copy()
+        piece = data[at:at + size + window + 7]
+        eight = _words_at(np.append(piece, np.zeros(size + window + 7 - len(piece), dtype=np.uint8))).copy()
         least = _mix(eight[:-8] * _A + eight[8:] * _B)
         reach = 1
         while reach < most:  # the least of 1, 2, 4, ... and at last ``most`` neighbours
@@ -91,25 +97,33 @@ def window_runs(data: np.ndarray, ends: np.ndarray, window: int) -> Runs:
         since = place - np.maximum.accumulate(np.where(new, place, 0))
         first = np.flatnonzero((new | (since % most == 0)) & valid)
         stop = np.flatnonzero(np.append(new | (since % most == 0) | ~valid, True))
-        starts.append(first + at)
-        counts.append(stop[np.searchsorted(stop, first, "right")] - first)
-        keys.append(least[first])
-    if not starts:
-        none = np.empty(0, dtype=np.int64)
-        return Runs(none, none, none, none.view(np.uint64))
-    start, count = np.concatenate(starts), np.concatenate(counts)
-    key = _mix(np.concatenate(keys)) & _KEY_BITS
-    return Runs(start, count, np.searchsorted(ends, start, "right"), key)
-
-
-def run_digests(data: np.ndarray, start: np.ndarray, count: np.ndarray, window: int) -> np.ndarray:
-    """A hash of the bytes that each run spans."""
-    words = _words_at(np.concatenate([data, np.zeros(window + 16, dtype=np.uint8)]))
-    last, digest = start + count + window - 1, count.astype(np.uint64)
-    for k in range(0, window, 8):  # from both ends, which together reach every byte
-        digest = _mix(digest * _A + words[start + k])
-        digest = _mix(digest * _B + words[last - 8 - k])
-    return digest
+        start = first + at
+        runs = Runs(start, stop[np.searchsorted(stop, first, "right")] - first,
+                    np.searchsorted(ends, start, "right"), _mix(least[first]) & _KEY_BITS)
+        found.append(runs[wanted(runs)] if wanted else runs)
+    return Runs(*(np.concatenate([getattr(r, f.name) for r in found]) for f in fields(Runs)))
+
+
+def run_digests(data: np.ndarray, runs: Runs, window: int) -> np.ndarray:
+    """A hash of the bytes that each run spans, and of no others."""
+    digests = runs.count.astype(np.uint64)
+    words = _words_at(data) if len(digests) else digests
+    for low in range(0, len(digests), _RUNS):
+        start, digest = runs.start[low:low + _RUNS], digests[low:low + _RUNS]
+        last = start + runs.count[low:low + _RUNS] + window - 1
+        for k in range(0, window - 7, 8):  # from both ends, which together reach every byte
+            digest = _mix(digest * _A + words[start + k])
+            digest = _mix(digest * _B + words[last - 8 - k])
+        digests[low:low + _RUNS] = digest
+    return digests
+
+
+def _place(values: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in the sorted array ``ranked``, and whether it does."""
+    if not len(ranked):
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    at = np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)
+    return at, ranked[at] == values
 
 
 def _bytes(*arrays: np.ndarray) -> list[pa.Array]:
@@ -202,16 +216,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         squeeze, out = zstandard.ZstdCompressor(level=3).compress, []
         if block.num_rows and found.num_rows:
             data, ends, ids = _read(block)
-            runs = window_runs(data, ends, window)
             known = np.sort(_joined_keys(found["keys"]))
-            at = np.searchsorted(known, runs.key)
-            pick = np.flatnonzero(np.append(known, 0)[at] == runs.key) if len(known) else at[:0]
+            runs = window_runs(data, ends, window, lambda some: _place(some.key, known)[1])
             # Equal runs travel once, with the least document of this block that has them.
-            digest = run_digests(data, runs.start[pick], runs.count[pick], window)
-            order = np.lexsort((ids[runs.doc[pick]], digest, runs.key[pick]))
-            pick, digest = pick[order], digest[order]
-            new = np.append(True, digest[1:] != digest[:-1])[:len(pick)]
-            pick, digest = pick[new], digest[new]
+            digest = run_digests(data, runs, window)
+            order = np.lexsort((ids[runs.doc], digest, runs.key))
+            digest = digest[order]
+            new = np.append(True, digest[1:] != digest[:-1])[:len(order)]
+            pick, digest = order[new], digest[new]
             for shard, part in _groups(shard_of(runs.key[pick])):
                 own = pick[part]
                 length = runs.count[own] + window - 1
@@ -230,8 +242,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         squeeze = zstandard.ZstdCompressor(level=3).compress
         digest, key = _joined(rows["digests"], np.uint64), _joined_keys(rows["keys"])
         owner, length = _joined(rows["owners"], np.int64), _joined(rows["lengths"], np.uint8).astype(np.int64)
-        data = np.concatenate([unpack(s) for s in rows["strings"]])
         begin = np.append(0, np.cumsum(length))
+        data, filled = np.empty(begin[-1], dtype=np.uint8), 0
+        for strings in map(unpack, rows["strings"]):
+            data[filled:filled + len(strings)] = strings
+            filled += len(strings)
         order = np.lexsort((owner, digest, key))
         new = np.append(True, digest[order][1:] != digest[order][:-1])
         chosen = order[new]  # one of each string, with its least owner
@@ -265,20 +280,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         """Where windows start that an earlier document has."""
         hit = np.zeros(len(data) + 1, dtype=bool)
         if answers.num_rows:
-            runs = window_runs(data, ends, window)
             digest = _joined(answers["digests"], np.uint64)
             windows = _joined(answers["lengths"], np.uint8).astype(np.int64) - window + 1
             at, order = np.cumsum(windows) - windows, np.argsort(digest)
-            wanted = run_digests(data, runs.start, runs.count, window)
-            place = np.minimum(np.searchsorted(digest[order], wanted), len(order) - 1)
-            own = order[place]
-            every = np.flatnonzero(digest[own] == wanted)
+            digest = digest[order]
+            runs = window_runs(data, ends, window,
+                               lambda some: _place(run_digests(data, some, window), digest)[1])
+            own = order[_place(run_digests(data, runs, window), digest)[0]]
             # One answer is unpacked at a time: together they take eight bytes for each byte of text.
             last = np.cumsum([len(sent) for sent in answers["lengths"].to_pylist()])
-            answer = np.searchsorted(last, own[every], "right")
-            order = np.argsort(answer, kind="stable")
-            every = every[order]
-            for number, part in _groups(answer[order]):
+            answer = np.searchsorted(last, own, "right")
+            every = np.argsort(answer, kind="stable")
+            for number, part in _groups(answer[every]):
                 first = unpack(answers["firsts"][number]).view(np.int64)
                 begin = at[last[number - 1]] if number else 0
                 for low in range(part.start, part.stop, _RUNS):

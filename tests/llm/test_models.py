@@ -1,6 +1,7 @@
 """Classifiers, passages and tokens on small made-up rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -117,6 +118,27 @@ def test_passages(spark):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_runs_are_found_in_little_memory():
+    data = np.random.default_rng(1).integers(0, 256, 16 << 20, dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        runs = repeats.window_runs(data, np.array([len(data)]), 50, lambda some: some.key == 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert not len(runs.key) and peak < 2 * len(data)
+
+
+def test_equal_runs_have_equal_digests():
+    rng = random.Random(8)
+    same = rng.randbytes(56)
+    data = np.frombuffer(rng.randbytes(9) + same + rng.randbytes(9) + same, dtype=np.uint8)
+    for count in range(1, 8):
+        start = np.array([9, 74])
+        runs = repeats.Runs(start, np.full(2, count), start, start)
+        assert len(set(repeats.run_digests(data, runs, 50).tolist())) == 1
+
+
 def test_tokens_match_the_library(spark):
     import os
 
