@@ -19,6 +19,7 @@ from formfold.sources import versions
 #: Answers that are stored at a time, and the most steps that one run takes.  A run that breaks
 #: off keeps the answers of its finished steps.
 ANSWERS_PER_STEP, MOST_STEPS = 10_000, 32
+_PART = "_part"
 
 
 def _setup(preset: LayoutPreset, instructions: str | None) -> str:
@@ -50,13 +51,16 @@ def extract_with_answers(chunks: DataFrame, answers_dir: str, preset: LayoutPres
     asked = store(chunks.select("path", number, request.alias("request")))
     known = _stored_answers(spark, answers_dir, setup).select("request")
     texts = chunks.withColumn("request", request).join(known, "request", "left_anti")
-    # One row for each text, under its digest instead of a path.
+    # One row for each text, under its digest instead of a path.  Texts are stored by part, so that
+    # a step reads only its own.
+    parts = max(1, min(MOST_STEPS, -(-asked.count() // ANSWERS_PER_STEP)))
     missing = store(texts.groupBy(F.col("request").alias("path"))
-                    .agg(F.min(number).alias(number), F.any_value(content).alias(content)))
+                    .agg(F.min(number).alias(number), F.any_value(content).alias(content))
+                    .withColumn(_PART, F.pmod(F.xxhash64("path"), F.lit(parts)).cast("int")), by=_PART)
     count = missing.count()
-    steps = min(MOST_STEPS, -(-count // ANSWERS_PER_STEP))
+    steps = min(parts, -(-count // ANSWERS_PER_STEP))
     for step in range(steps):
-        part = missing.where(F.pmod(F.xxhash64("path"), F.lit(steps)) == step)
+        part = missing.where(F.col(_PART) % steps == step).drop(_PART)
         extract_fields(part, preset, backend, instructions) \
             .select(F.col("path").alias("request"), "extracted", F.current_timestamp().alias("stored_at")) \
             .write.mode("append").parquet(f"{answers_dir.rstrip('/')}/setup={setup}")
